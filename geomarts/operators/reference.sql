@@ -1,0 +1,400 @@
+-- Reference SQL (DuckDB) for the operators, one named relation per block.
+-- "-- name: <relation>" starts a block; blocks read earlier blocks and the
+-- source-layer relations.  Used by tests to check the Spark jobs.
+
+-- name: events_dedupe
+SELECT DISTINCT * FROM current_events
+
+-- name: events_flatten_all
+SELECT event_type, date,
+  CASE WHEN event_type = 'message' THEN message_from
+       WHEN event_type = 'reaction' THEN
+         CASE WHEN regexp_full_match(reaction_from, '[ \t\n\r\f\x0B]*[0-9]{1,18}[ \t\n\r\f\x0B]*')
+              THEN CAST(regexp_extract(reaction_from, '[0-9]{1,18}') AS BIGINT) END
+       ELSE
+         CASE WHEN regexp_full_match("user", '[ \t\n\r\f\x0B]*[0-9]{1,18}[ \t\n\r\f\x0B]*')
+              THEN CAST(regexp_extract("user", '[0-9]{1,18}') AS BIGINT) END
+  END AS user_id,
+  CASE WHEN regexp_full_match(CASE WHEN event_type = 'message' THEN message_ts ELSE datetime END,
+                              '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
+       THEN TRY_CAST(substr(CASE WHEN event_type = 'message' THEN message_ts ELSE datetime END, 1, 26) AS TIMESTAMP)
+  END AS event_ts,
+  CASE WHEN event_type IN ('message', 'reaction') THEN message_id END AS message_id,
+  CASE WHEN event_type = 'message' THEN message_to END AS peer_id,
+  CASE WHEN event_type = 'message' THEN message_group END AS group_id,
+  CASE WHEN event_type = 'subscription' THEN subscription_channel END AS channel_id,
+  lat, lon, reaction_type
+FROM events_dedupe
+WHERE event_type IN ('message', 'reaction', 'subscription')
+
+-- name: events_flatten
+SELECT event_type, date, user_id, event_ts, message_id, peer_id, group_id, channel_id, lat, lon
+FROM events_flatten_all
+
+-- name: flat_numbered
+SELECT *, row_number() OVER () AS rid,
+       (lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) AS located
+FROM events_flatten_all
+
+-- name: zone_distances
+SELECT f.rid, z.city, z.timezone,
+       2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(z.lat) - radians(f.lat)) / 2), 2)
+           + cos(radians(f.lat)) * cos(radians(z.lat)) * pow(sin((radians(z.lon) - radians(f.lon)) / 2), 2)))) AS km
+FROM flat_numbered f JOIN zones z ON f.located AND z.lat IS NOT NULL AND z.lon IS NOT NULL
+
+-- name: zone_best
+SELECT rid, first(city ORDER BY km, city) AS city, first(timezone ORDER BY km, city) AS timezone, min(km) AS distance_km
+FROM zone_distances GROUP BY rid
+
+-- name: nearest_all
+SELECT f.event_type, f.date, f.user_id, f.event_ts, f.message_id, f.peer_id, f.group_id, f.channel_id, f.lat, f.lon,
+       b.city, b.distance_km, b.timezone, f.reaction_type, f.rid
+FROM flat_numbered f LEFT JOIN zone_best b USING (rid)
+
+-- name: nearest_zone
+SELECT event_type, date, user_id, event_ts, message_id, peer_id, group_id, channel_id, lat, lon, city, distance_km
+FROM nearest_all
+
+-- name: geocoded_all
+SELECT user_id, message_id, date, event_ts, coalesce(event_ts, CAST(date AS TIMESTAMP)) AS effective_ts,
+       lat, lon, city, timezone
+FROM nearest_all
+WHERE event_type = 'message' AND user_id IS NOT NULL AND city IS NOT NULL
+
+-- name: geocoded_messages
+SELECT user_id, message_id, date, event_ts, effective_ts, lat, lon, city FROM geocoded_all
+
+-- name: geocoded_ranked
+SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY effective_ts NULLS FIRST, message_id NULLS FIRST,
+                                  date NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST) AS seq,
+          row_number() OVER (PARTITION BY user_id ORDER BY effective_ts DESC NULLS LAST, message_id DESC NULLS LAST,
+                                  date DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST) AS rseq
+FROM geocoded_all
+
+-- name: last_location_all
+SELECT user_id, message_id, date, event_ts, effective_ts, lat, lon, city, timezone
+FROM geocoded_ranked WHERE rseq = 1
+
+-- name: last_location
+SELECT user_id, message_id, date, event_ts, effective_ts, lat, lon, city FROM last_location_all
+
+-- name: current_city
+SELECT user_id, city AS act_city, event_ts AS time_utc FROM last_location_all
+
+-- name: message_local_time
+SELECT user_id, message_id, date, city, event_ts, timezone,
+       CAST(timezone(timezone, timezone('UTC', event_ts)) AS TIMESTAMP) AS local_time
+FROM geocoded_all WHERE event_ts IS NOT NULL
+
+-- name: presence_days
+SELECT DISTINCT user_id, date, city FROM geocoded_all
+
+-- name: presence_streaks
+SELECT user_id, city, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS INTEGER) AS days
+FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY user_id, city ORDER BY date) AS INTEGER) AS island
+      FROM presence_days)
+GROUP BY user_id, city, island
+
+-- name: home_city
+SELECT user_id, city AS home_city, days AS streak_days, last_date AS streak_last_date
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY last_date DESC, city) AS rn
+      FROM presence_streaks WHERE days >= 27)
+WHERE rn = 1
+
+-- name: route_rows
+SELECT user_id, seq, city,
+       CASE WHEN lag(city) OVER (PARTITION BY user_id ORDER BY seq) IS DISTINCT FROM city THEN 1 ELSE 0 END AS change,
+       lat, lon,
+       lag(lat) OVER (PARTITION BY user_id ORDER BY seq) AS plat,
+       lag(lon) OVER (PARTITION BY user_id ORDER BY seq) AS plon,
+       lag(city) OVER (PARTITION BY user_id ORDER BY seq) AS pcity
+FROM geocoded_ranked
+
+-- name: travel_route_all
+SELECT user_id, CAST(count(*) AS BIGINT) AS travel_count, list(city ORDER BY seq) AS travel_array
+FROM route_rows WHERE change = 1 GROUP BY user_id
+
+-- name: travel_route
+SELECT user_id, travel_count, travel_array FROM travel_route_all
+
+-- name: user_travel_distance
+SELECT user_id, CAST(count(*) AS BIGINT) AS messages,
+       coalesce(sum(2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(lat) - radians(plat)) / 2), 2)
+           + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2))))), 0.0) AS travel_km,
+       CAST(sum(CASE WHEN pcity IS NOT NULL AND pcity <> city THEN 1 ELSE 0 END) AS BIGINT) AS town_changes
+FROM route_rows GROUP BY user_id
+
+-- name: user_geo_mart_all
+SELECT l.user_id, l.city AS act_city, h.home_city, r.travel_count, r.travel_array,
+       CAST(timezone(l.timezone, timezone('UTC', l.event_ts)) AS TIMESTAMP) AS local_time,
+       l.event_ts AS time_utc, l.timezone
+FROM last_location_all l JOIN travel_route_all r USING (user_id) LEFT JOIN home_city h USING (user_id)
+
+-- name: user_geo_mart
+SELECT user_id, act_city, home_city, travel_count, travel_array, local_time, time_utc, timezone
+FROM user_geo_mart_all
+
+-- name: user_timeline
+SELECT g.user_id, g.message_id, g.date, g.event_ts, g.city,
+       CAST(timezone(g.timezone, timezone('UTC', g.event_ts)) AS TIMESTAMP) AS local_time,
+       m.act_city, m.home_city, m.travel_count
+FROM geocoded_all g JOIN user_geo_mart_all m USING (user_id)
+
+-- name: registrations
+SELECT user_id, message_id, event_ts AS registration_ts, date, city AS zone_id
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY coalesce(event_ts, CAST(date AS TIMESTAMP)) NULLS FIRST,
+                     message_id NULLS FIRST, date NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST) AS rn
+      FROM nearest_all WHERE event_type = 'message' AND user_id IS NOT NULL)
+WHERE rn = 1
+
+-- name: activity_feed
+SELECT event_type, user_id, date, city AS zone_id FROM nearest_all
+UNION ALL
+SELECT 'registration', user_id, date, zone_id FROM registrations
+
+-- name: zone_weekly
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, CAST(date_trunc('week', date) AS DATE) AS week, zone_id,
+       CAST(count(*) FILTER (WHERE event_type = 'message') AS BIGINT) AS week_message,
+       CAST(count(*) FILTER (WHERE event_type = 'reaction') AS BIGINT) AS week_reaction,
+       CAST(count(*) FILTER (WHERE event_type = 'subscription') AS BIGINT) AS week_subscription,
+       CAST(count(*) FILTER (WHERE event_type = 'registration') AS BIGINT) AS week_user
+FROM activity_feed GROUP BY ALL
+
+-- name: zone_geo_mart
+SELECT month, week, zone_id, week_message, week_reaction, week_subscription, week_user,
+       CAST(sum(week_message) OVER m AS BIGINT) AS month_message,
+       CAST(sum(week_reaction) OVER m AS BIGINT) AS month_reaction,
+       CAST(sum(week_subscription) OVER m AS BIGINT) AS month_subscription,
+       CAST(sum(week_user) OVER m AS BIGINT) AS month_user
+FROM zone_weekly
+WINDOW m AS (PARTITION BY month, zone_id)
+
+-- name: contact_pairs
+SELECT DISTINCT least(user_id, peer_id) AS user_left, greatest(user_id, peer_id) AS user_right
+FROM events_flatten_all
+WHERE event_type = 'message' AND user_id IS NOT NULL AND peer_id IS NOT NULL AND user_id <> peer_id
+
+-- name: memberships
+SELECT DISTINCT user_id, channel_id FROM events_flatten_all
+WHERE event_type = 'subscription' AND user_id IS NOT NULL AND channel_id IS NOT NULL
+
+-- name: co_subscriber_pairs
+SELECT a.user_id AS user_left, b.user_id AS user_right, CAST(count(*) AS BIGINT) AS shared_channels
+FROM memberships a JOIN memberships b ON a.channel_id = b.channel_id AND a.user_id < b.user_id
+GROUP BY ALL
+
+-- name: uncontacted_pairs
+SELECT p.* FROM co_subscriber_pairs p ANTI JOIN contact_pairs c USING (user_left, user_right)
+
+-- name: located_pairs
+SELECT a.user_id AS user_left, b.user_id AS user_right, a.city AS city_left, b.city AS city_right,
+       a.event_ts AS ts_left, a.timezone AS tz_left,
+       2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))) AS distance_km
+FROM last_location_all a JOIN last_location_all b ON a.user_id < b.user_id
+
+-- name: nearby_pairs
+SELECT user_left, user_right, city_left AS zone_id, distance_km
+FROM located_pairs WHERE city_left = city_right AND distance_km <= 1.0
+
+-- name: nearby_pairs_any_zone
+SELECT user_left, user_right, city_left, city_right, distance_km
+FROM located_pairs WHERE distance_km <= 1.0
+
+-- name: run_stamp
+SELECT CAST(max(date) + INTERVAL 1 DAY AS TIMESTAMP) AS processed_at
+FROM (SELECT date FROM raw_events UNION ALL SELECT date FROM resent_events UNION ALL SELECT date FROM event_lines)
+
+-- name: friend_candidates
+SELECT p.user_left, p.user_right, p.city_left, p.city_right, p.distance_km, p.ts_left, p.tz_left
+FROM located_pairs p
+WHERE p.distance_km <= 1.0
+  AND EXISTS (SELECT 1 FROM memberships a JOIN memberships b ON a.channel_id = b.channel_id
+              WHERE a.user_id = p.user_left AND b.user_id = p.user_right)
+  AND NOT EXISTS (SELECT 1 FROM contact_pairs c WHERE c.user_left = p.user_left AND c.user_right = p.user_right)
+
+-- name: friend_recommendations
+SELECT user_left, user_right, (SELECT processed_at FROM run_stamp) AS processed_dttm, city_left AS zone_id,
+       CAST(timezone(tz_left, timezone('UTC', ts_left)) AS TIMESTAMP) AS local_time
+FROM friend_candidates WHERE city_left = city_right
+
+-- name: friend_recommendations_any_zone
+SELECT user_left, user_right, (SELECT processed_at FROM run_stamp) AS processed_dttm, city_left AS zone_id,
+       CAST(timezone(tz_left, timezone('UTC', ts_left)) AS TIMESTAMP) AS local_time
+FROM friend_candidates
+
+-- name: nearest_friend_suggestions
+SELECT user_id, CAST(rn AS INTEGER) AS rank, partner_id, distance_km
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY distance_km, partner_id) AS rn
+      FROM (SELECT user_left AS user_id, user_right AS partner_id, distance_km FROM friend_candidates WHERE city_left = city_right
+            UNION ALL
+            SELECT user_right, user_left, distance_km FROM friend_candidates WHERE city_left = city_right))
+WHERE rn <= 3
+
+-- name: contact_degree
+SELECT user_id, CAST(count(*) AS BIGINT) AS contacts
+FROM (SELECT user_left AS user_id FROM contact_pairs UNION ALL SELECT user_right FROM contact_pairs)
+GROUP BY user_id
+
+-- name: channel_audience
+SELECT channel_id, CAST(count(DISTINCT user_id) AS BIGINT) AS subscribers, CAST(count(*) AS BIGINT) AS subscription_rows,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM events_flatten_all WHERE event_type = 'subscription' AND channel_id IS NOT NULL
+GROUP BY channel_id
+
+-- name: channel_zone_reach
+SELECT m.channel_id, u.act_city AS zone_id, CAST(count(DISTINCT m.user_id) AS BIGINT) AS subscribers
+FROM memberships m JOIN user_geo_mart_all u USING (user_id)
+GROUP BY ALL
+
+-- name: top_active_zones
+SELECT zone_id, CAST(row_number() OVER (ORDER BY activity DESC, zone_id) AS INTEGER) AS rank,
+       activity, messages, reactions, subscriptions
+FROM (SELECT zone_id, CAST(sum(week_message) AS BIGINT) AS messages, CAST(sum(week_reaction) AS BIGINT) AS reactions,
+             CAST(sum(week_subscription) AS BIGINT) AS subscriptions,
+             CAST(sum(week_message) + sum(week_reaction) + sum(week_subscription) AS BIGINT) AS activity
+      FROM zone_geo_mart WHERE zone_id IS NOT NULL GROUP BY zone_id)
+QUALIFY rank <= 10
+
+-- name: top_registration_zones
+SELECT zone_id, CAST(row_number() OVER (ORDER BY registrations DESC, zone_id) AS INTEGER) AS rank, registrations
+FROM (SELECT zone_id, CAST(sum(week_user) AS BIGINT) AS registrations
+      FROM zone_geo_mart WHERE zone_id IS NOT NULL GROUP BY zone_id HAVING sum(week_user) > 0)
+QUALIFY rank <= 10
+
+-- name: zone_monthly_rank
+SELECT month, zone_id, messages, CAST(rank() OVER (PARTITION BY month ORDER BY messages DESC) AS INTEGER) AS rank
+FROM (SELECT DISTINCT month, zone_id, month_message AS messages FROM zone_geo_mart WHERE zone_id IS NOT NULL)
+
+-- name: zone_daily_activity
+SELECT date, city AS zone_id,
+       CAST(count(*) FILTER (WHERE event_type = 'message') AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE event_type = 'reaction') AS BIGINT) AS reactions,
+       CAST(count(*) FILTER (WHERE event_type = 'subscription') AS BIGINT) AS subscriptions,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
+FROM nearest_all GROUP BY date, city
+
+-- name: zone_week_messages
+SELECT CAST(date_trunc('week', date) AS DATE) AS week, city AS zone_id, CAST(count(*) AS BIGINT) AS messages
+FROM nearest_all WHERE event_type = 'message' AND city IS NOT NULL GROUP BY ALL
+
+-- name: zone_weekly_growth
+SELECT w.week, w.zone_id, w.messages, CAST(coalesce(p.messages, 0) AS BIGINT) AS prev_messages,
+       CAST(w.messages - coalesce(p.messages, 0) AS BIGINT) AS change
+FROM zone_week_messages w LEFT JOIN zone_week_messages p ON p.zone_id = w.zone_id AND p.week = w.week - INTERVAL 7 DAY
+
+-- name: zone_local_hour_activity
+SELECT city, CAST(hour(local_time) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM message_local_time GROUP BY ALL
+
+-- name: hotspot_points
+SELECT city, CAST(rn AS INTEGER) AS rank, lat, lon, users, messages
+FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY users DESC, messages DESC, lat, lon) AS rn
+      FROM (SELECT city, lat, lon, CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS messages
+            FROM geocoded_all GROUP BY ALL))
+WHERE rn <= 10
+
+-- name: group_chat_activity
+SELECT g.group_id, g.messages, g.senders, g.first_ts, g.last_ts, c.main_city
+FROM (SELECT group_id, CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT user_id) AS BIGINT) AS senders,
+             min(event_ts) AS first_ts, max(event_ts) AS last_ts
+      FROM nearest_all WHERE event_type = 'message' AND group_id IS NOT NULL GROUP BY group_id) g
+LEFT JOIN (SELECT group_id, first(city ORDER BY n DESC, city) AS main_city
+           FROM (SELECT group_id, city, count(*) AS n FROM nearest_all
+                 WHERE event_type = 'message' AND group_id IS NOT NULL AND city IS NOT NULL GROUP BY ALL)
+           GROUP BY group_id) c USING (group_id)
+
+-- name: user_activity_summary
+SELECT user_id,
+       CAST(count(*) FILTER (WHERE event_type = 'message') AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE event_type = 'reaction') AS BIGINT) AS reactions,
+       CAST(count(*) FILTER (WHERE event_type = 'subscription') AS BIGINT) AS subscriptions,
+       CAST(count(*) FILTER (WHERE event_type = 'message' AND located) AS BIGINT) AS located_messages,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts, CAST(count(DISTINCT date) AS BIGINT) AS active_days
+FROM flat_numbered WHERE user_id IS NOT NULL GROUP BY user_id
+
+-- name: dormant_users
+SELECT user_id, last_day, CAST(as_of - last_day AS INTEGER) AS idle_days
+FROM (SELECT user_id, max(coalesce(CAST(event_ts AS DATE), date)) AS last_day FROM events_flatten_all
+      WHERE user_id IS NOT NULL GROUP BY user_id),
+     (SELECT max(date) AS as_of FROM events_flatten_all WHERE user_id IS NOT NULL)
+WHERE as_of - last_day > 30
+
+-- name: message_reactions
+SELECT r.message_id, r.reactions, r.reactors, t.top_type, (k.message_id IS NOT NULL) AS known
+FROM (SELECT message_id, CAST(count(*) AS BIGINT) AS reactions, CAST(count(DISTINCT user_id) AS BIGINT) AS reactors
+      FROM events_flatten_all WHERE event_type = 'reaction' AND message_id IS NOT NULL GROUP BY message_id) r
+LEFT JOIN (SELECT message_id, first(reaction_type ORDER BY n DESC, reaction_type) AS top_type
+           FROM (SELECT message_id, reaction_type, count(*) AS n FROM events_flatten_all
+                 WHERE event_type = 'reaction' AND message_id IS NOT NULL AND reaction_type IS NOT NULL GROUP BY ALL)
+           GROUP BY message_id) t USING (message_id)
+LEFT JOIN (SELECT DISTINCT message_id FROM events_flatten_all WHERE event_type = 'message' AND message_id IS NOT NULL) k
+  USING (message_id)
+
+-- name: message_reaction_zones
+SELECT t.zone_id, r.reaction_type, CAST(count(*) AS BIGINT) AS reactions, CAST(count(DISTINCT r.user_id) AS BIGINT) AS reactors
+FROM (SELECT * FROM events_flatten_all WHERE event_type = 'reaction') r
+LEFT JOIN (SELECT message_id, city AS zone_id FROM
+             (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY effective_ts NULLS FIRST, message_id NULLS FIRST,
+                      date NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST) AS rn FROM geocoded_all WHERE message_id IS NOT NULL)
+           WHERE rn = 1) t USING (message_id)
+GROUP BY ALL
+
+-- name: zone_attribution_asof
+SELECT e.event_type, e.user_id, e.event_ts, e.date, e.message_id, e.channel_id,
+       (SELECT g.city FROM geocoded_all g WHERE g.user_id = e.user_id AND g.event_ts IS NOT NULL AND g.event_ts <= e.event_ts
+        ORDER BY g.event_ts DESC, g.message_id DESC NULLS LAST, g.date DESC, g.lat DESC, g.lon DESC LIMIT 1) AS zone_id
+FROM events_flatten_all e
+WHERE e.event_type IN ('reaction', 'subscription') AND e.user_id IS NOT NULL AND e.event_ts IS NOT NULL
+
+-- name: late_arrivals
+SELECT date, event_type, CAST(count(*) AS BIGINT) AS all_rows,
+       CAST(count(*) FILTER (WHERE event_ts IS NOT NULL AND CAST(event_ts AS DATE) < date) AS BIGINT) AS late_rows,
+       CAST(max(date - CAST(event_ts AS DATE)) FILTER (WHERE event_ts IS NOT NULL AND CAST(event_ts AS DATE) < date) AS INTEGER) AS max_days_late
+FROM events_flatten_all GROUP BY date, event_type
+
+-- name: travel_destinations
+SELECT city, CAST(count(*) AS BIGINT) AS arrivals, CAST(count(DISTINCT user_id) AS BIGINT) AS travellers,
+       count(DISTINCT user_id) / (SELECT count(*) FROM user_geo_mart_all WHERE travel_count > 1) AS share_of_travellers
+FROM (SELECT user_id, unnest(travel_array[2:]) AS city FROM user_geo_mart_all)
+GROUP BY city
+
+-- name: city_transitions
+SELECT from_city, to_city, CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM (SELECT user_id, unnest(travel_array[1:len(travel_array) - 1]) AS from_city, unnest(travel_array[2:]) AS to_city
+      FROM travel_route_all WHERE travel_count > 1)
+GROUP BY ALL
+
+-- name: zone_current_users
+SELECT act_city AS zone_id, CAST(count(*) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE home_city = act_city) AS BIGINT) AS locals,
+       CAST(count(*) FILTER (WHERE home_city IS NOT NULL AND home_city <> act_city) AS BIGINT) AS visitors,
+       CAST(count(*) FILTER (WHERE home_city IS NULL) AS BIGINT) AS no_home
+FROM user_geo_mart_all GROUP BY act_city
+
+-- name: users_away_from_home
+SELECT home_city, CAST(count(*) AS BIGINT) AS residents,
+       CAST(count(*) FILTER (WHERE act_city <> home_city) AS BIGINT) AS away,
+       count(*) FILTER (WHERE act_city <> home_city) / count(*) AS away_share
+FROM user_geo_mart_all WHERE home_city IS NOT NULL GROUP BY home_city
+
+-- name: registration_grid
+SELECT r.user_id, CAST(date_trunc('week', r.date) AS DATE) AS cohort_week, r.zone_id FROM registrations r
+
+-- name: registration_cohort_retention
+WITH last AS (SELECT CAST(date_trunc('week', max(date)) AS DATE) AS last_week FROM events_flatten_all
+              WHERE event_type = 'message' AND user_id IS NOT NULL),
+     sizes AS (SELECT cohort_week, zone_id, count(*) AS cohort_users FROM registration_grid GROUP BY ALL),
+     weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', date) AS DATE) AS week FROM events_flatten_all
+               WHERE event_type = 'message' AND user_id IS NOT NULL),
+     act AS (SELECT g.cohort_week, g.zone_id, CAST((w.week - g.cohort_week) / 7 AS INTEGER) AS weeks_after, count(*) AS n
+             FROM registration_grid g JOIN weeks w USING (user_id) WHERE w.week >= g.cohort_week GROUP BY ALL)
+SELECT s.cohort_week, s.zone_id, CAST(k.weeks_after AS INTEGER) AS weeks_after, CAST(s.cohort_users AS BIGINT) AS cohort_users,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS active_users
+FROM sizes s, last,
+     LATERAL (SELECT unnest(range(0, CAST((last.last_week - s.cohort_week) / 7 AS INTEGER) + 1)) AS weeks_after) k
+LEFT JOIN act a ON a.cohort_week = s.cohort_week AND a.zone_id IS NOT DISTINCT FROM s.zone_id AND a.weeks_after = k.weeks_after

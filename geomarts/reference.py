@@ -1,0 +1,48 @@
+"""Reference SQL for DuckDB, kept beside the code in ``*.sql`` files.
+
+Each file is a list of named relations (``-- name: <relation>`` followed by a
+SELECT).  ``statement(name)`` returns one runnable statement: every relation
+up to and including ``name`` as a WITH chain, then ``SELECT * FROM name``.
+The inputs are the delivered tables registered as views under their names
+(raw_events, resent_events, event_lines, cities).  Tests run these
+statements to check the Spark jobs row for row.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import lru_cache
+from pathlib import Path
+
+_FILES = [
+    Path(__file__).parent / "sources" / "reference.sql",
+    Path(__file__).parent / "operators" / "reference.sql",
+]
+_MARK = re.compile(r"^-- name: (\w+)\s*$", re.M)
+
+
+@lru_cache(maxsize=1)
+def relations() -> dict[str, str]:
+    """All named relations in definition order."""
+    out: dict[str, str] = {}
+    for f in _FILES:
+        text = f.read_text()
+        parts = _MARK.split(text)
+        for name, body in zip(parts[1::2], parts[2::2]):
+            lines = [ln for ln in body.strip().splitlines() if not ln.startswith("--")]
+            out[name] = "\n".join(lines).strip()
+    return out
+
+
+def statement(name: str, where: str | None = None) -> str:
+    """A runnable DuckDB statement for relation ``name`` (optionally filtered)."""
+    rels = relations()
+    if name not in rels:
+        raise KeyError(name)
+    chain = []
+    for rel, body in rels.items():
+        chain.append(f"{rel} AS (\n{body}\n)")
+        if rel == name:
+            break
+    tail = f"SELECT * FROM {name}" + (f" WHERE {where}" if where else "")
+    return "WITH " + ",\n".join(chain) + "\n" + tail
