@@ -120,9 +120,9 @@ SELECT user_id, travel_count, travel_array FROM travel_route_all
 
 -- name: user_travel_distance
 SELECT user_id, CAST(count(*) AS BIGINT) AS messages,
-       coalesce(sum(2 * 6371.0 * asin(least(1.0, sqrt(
+       coalesce(sum(CASE WHEN plat IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(
            pow(sin((radians(lat) - radians(plat)) / 2), 2)
-           + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2))))), 0.0) AS travel_km,
+           + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2)))) END), 0.0) AS travel_km,
        CAST(sum(CASE WHEN pcity IS NOT NULL AND pcity <> city THEN 1 ELSE 0 END) AS BIGINT) AS town_changes
 FROM route_rows GROUP BY user_id
 
@@ -398,3 +398,69 @@ SELECT s.cohort_week, s.zone_id, CAST(k.weeks_after AS INTEGER) AS weeks_after,
 FROM sizes s, last,
      LATERAL (SELECT unnest(range(0, CAST((last.last_week - s.cohort_week) / 7 AS INTEGER) + 1)) AS weeks_after) k
 LEFT JOIN act a ON a.cohort_week = s.cohort_week AND a.zone_id IS NOT DISTINCT FROM s.zone_id AND a.weeks_after = k.weeks_after
+
+-- name: current_checked
+SELECT date, event_type, lat, lon,
+  coalesce(event_type IN ('message', 'reaction', 'subscription'), false) AS known,
+  CASE WHEN event_type = 'message' THEN message_from
+       WHEN event_type = 'reaction' THEN
+         CASE WHEN regexp_full_match(reaction_from, '[ \t\n\r\f\x0B]*[0-9]{1,18}[ \t\n\r\f\x0B]*')
+              THEN CAST(regexp_extract(reaction_from, '[0-9]{1,18}') AS BIGINT) END
+       ELSE
+         CASE WHEN regexp_full_match("user", '[ \t\n\r\f\x0B]*[0-9]{1,18}[ \t\n\r\f\x0B]*')
+              THEN CAST(regexp_extract("user", '[0-9]{1,18}') AS BIGINT) END
+  END AS user_id,
+  CASE WHEN regexp_full_match(CASE WHEN event_type = 'message' THEN message_ts ELSE datetime END,
+                              '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
+       THEN TRY_CAST(substr(CASE WHEN event_type = 'message' THEN message_ts ELSE datetime END, 1, 26) AS TIMESTAMP)
+  END AS event_ts
+FROM current_events
+
+-- name: raw_event_validation
+SELECT date, event_type, 'unknown_type' AS problem, CAST(count(*) AS BIGINT) AS rows
+FROM current_checked WHERE NOT known GROUP BY ALL
+UNION ALL
+SELECT date, event_type, 'bad_user', CAST(count(*) AS BIGINT) FROM current_checked WHERE known AND user_id IS NULL GROUP BY ALL
+UNION ALL
+SELECT date, event_type, 'bad_time', CAST(count(*) AS BIGINT) FROM current_checked WHERE known AND event_ts IS NULL GROUP BY ALL
+UNION ALL
+SELECT date, event_type, 'no_position', CAST(count(*) AS BIGINT) FROM current_checked
+WHERE lat IS NULL AND lon IS NULL GROUP BY ALL
+UNION ALL
+SELECT date, event_type, 'bad_position', CAST(count(*) AS BIGINT) FROM current_checked
+WHERE NOT (lat IS NULL AND lon IS NULL)
+  AND NOT (lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+GROUP BY ALL
+UNION ALL
+SELECT date, event_type, 'duplicate', CAST(sum(n - 1) AS BIGINT)
+FROM (SELECT date, event_type, count(*) AS n FROM current_events
+      GROUP BY datetime, message, message_from, message_group, message_id, message_to, message_ts, reaction_from,
+               reaction_type, subscription_channel, "user", event_type, lat, lon, date
+      HAVING count(*) > 1)
+GROUP BY ALL
+UNION ALL
+SELECT date, NULL, 'unparsed_line', CAST(count(*) AS BIGINT) FROM feed_quarantine GROUP BY date
+
+-- name: mart_csv_export
+SELECT user_id, act_city, home_city, travel_count, CAST(to_json(travel_array) AS VARCHAR) AS travel_array,
+       local_time, time_utc, timezone
+FROM user_geo_mart_all
+
+-- name: contact_graph_components
+WITH RECURSIVE edges AS (
+       SELECT user_left AS src, user_right AS dst FROM contact_pairs
+       UNION SELECT user_right, user_left FROM contact_pairs),
+     reach(v, r) AS (
+       SELECT src, src FROM edges
+       UNION
+       SELECT e.dst, reach.r FROM reach JOIN edges e ON e.src = reach.v),
+     labels AS (SELECT v, min(r) AS component_id FROM reach GROUP BY v)
+SELECT v AS user_id, component_id, CAST(count(*) OVER (PARTITION BY component_id) AS BIGINT) AS component_size
+FROM labels
+
+-- name: zone_weekly_type_counts
+SELECT CAST(date_trunc('week', date) AS DATE) AS week, city AS zone_id,
+       CAST(count(*) FILTER (WHERE event_type = 'message') AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE event_type = 'reaction') AS BIGINT) AS reactions,
+       CAST(count(*) FILTER (WHERE event_type = 'subscription') AS BIGINT) AS subscriptions
+FROM nearest_all GROUP BY ALL

@@ -34,15 +34,25 @@ def relations() -> dict[str, str]:
     return out
 
 
-def statement(name: str, where: str | None = None) -> str:
-    """A runnable DuckDB statement for relation ``name`` (optionally filtered)."""
+def statement(name: str, where: str | None = None, overrides: dict[str, str] | None = None) -> str:
+    """A runnable DuckDB statement for relation ``name`` (optionally filtered).
+
+    ``overrides`` replaces the bodies of named relations, for example to run
+    the chain over first deliveries alone.
+    """
     rels = relations()
     if name not in rels:
         raise KeyError(name)
+    overrides = overrides or {}
     chain = []
     for rel, body in rels.items():
+        body = overrides.get(rel, body)
         chain.append(f"{rel} AS (\n{body}\n)")
         if rel == name:
             break
     tail = f"SELECT * FROM {name}" + (f" WHERE {where}" if where else "")
     return "WITH " + ",\n".join(chain) + "\n" + tail
+
+
+# The stream jobs read first deliveries only (no re-sent days, no JSON feed).
+FIRST_DELIVERIES = {"current_events": "SELECT * FROM raw_rows"}

@@ -74,3 +74,24 @@ SELECT id AS zone_key,
        TRY_CAST(replace(trim(geo_lon), ',', '.') AS DOUBLE) AS lon,
        timezone
 FROM cities
+
+-- name: cities_load
+SELECT zone_key, city, lat, lon, timezone FROM zones
+
+-- name: raw_day_scan
+SELECT * FROM raw_rows WHERE date = (SELECT min(date) FROM raw_rows)
+
+-- name: ods_daily_load
+SELECT * FROM raw_rows
+
+-- name: ods_day_replace
+SELECT * FROM day_replaced
+
+-- name: raw_json_ingest
+SELECT * FROM feed_rows
+
+-- name: raw_json_quarantine
+SELECT * FROM feed_quarantine
+
+-- name: ods_type_scan
+SELECT * FROM current_events WHERE event_type = 'reaction'
