@@ -68,12 +68,16 @@ def _as_double(v: Column) -> Column:
     return F.when(is_number, F.try_variant_get(v, "$", "double"))
 
 
+_EVENT_AS_VARIANTS = "struct<" + ", ".join(f"`{n}`: variant" for n in PAYLOAD_NAMES) + ">"
+_TOP_AS_VARIANTS = "struct<event: variant, event_type: variant, lat: variant, lon: variant>"
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines in event-store shape; ``date`` comes from the row.
 
-    Each line is parsed once; the parsed document and the payload object are
-    projected as columns before fields are read, so the parse is never
-    repeated per field.
+    Each line is parsed once.  The object is cast in one step to a struct
+    whose fields are still variants (so each keeps its JSON type), and the
+    payload object likewise; only then is each field checked and typed.
     """
     doc = lines.select("date", _wrapped(F.col("line")).alias("_doc"))
     ok = (
@@ -81,26 +85,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         & F.coalesce(F.schema_of_variant(_element(F.col("_doc"))).startswith("OBJECT"), F.lit(False))
         & F.try_variant_get("_doc", "$[1]", "variant").isNull()
     )
-    obj = doc.where(ok).select("date", _element(F.col("_doc")).alias("_obj"))
-    parts = obj.select(
-        "date",
-        F.try_variant_get("_obj", "$.event", "variant").alias("_ev"),
-        F.try_variant_get("_obj", "$.event_type", "variant").alias("_type"),
-        F.try_variant_get("_obj", "$.lat", "variant").alias("_lat"),
-        F.try_variant_get("_obj", "$.lon", "variant").alias("_lon"),
-    )
-    raw_fields = parts.select(
+    top = doc.where(ok).select("date", F.try_variant_get("_doc", "$[0]", _TOP_AS_VARIANTS).alias("_o"))
+    parts = top.select(
         "date",
-        "_type",
-        "_lat",
-        "_lon",
-        *[F.try_variant_get("_ev", f"$.{n}", "variant").alias(f"_f_{n}") for n in PAYLOAD_NAMES],
+        F.col("_o.event_type").alias("_type"),
+        F.col("_o.lat").alias("_lat"),
+        F.col("_o.lon").alias("_lon"),
+        F.try_variant_get("_o.event", "$", _EVENT_AS_VARIANTS).alias("_ev"),
     )
     fields = [
-        (_as_int(F.col(f"_f_{n}")) if n in INT_PAYLOAD_NAMES else _as_text(F.col(f"_f_{n}"))).alias(n)
+        (_as_int(F.col(f"_ev.{n}")) if n in INT_PAYLOAD_NAMES else _as_text(F.col(f"_ev.{n}"))).alias(n)
         for n in PAYLOAD_NAMES
     ]
-    return raw_fields.select(
+    return parts.select(
         *fields,
         _as_text(F.col("_type")).alias("event_type"),
         _as_double(F.col("_lat")).alias("lat"),
