@@ -24,8 +24,8 @@ from geomarts.sources.store import EventStore
 NEAREST_COLUMNS = FLAT_COLUMNS + ["city", "distance_km"]
 
 
-def _lake(spark: SparkSession, folder: str) -> Lake:
-    return Lake(spark, folder)
+def _lake(spark: SparkSession, folder: str, materialize: bool = True) -> Lake:
+    return Lake(spark, folder, materialize)
 
 
 def run_stamp(lake: Lake) -> dt.datetime:
@@ -391,3 +391,63 @@ def channel_zone_reach(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder)
     return social.channel_zone_reach(lake.members, marts.user_geo_mart(lake.geocoded))
 
+
+
+# --- runs that maintain the store and the marts ----------------------------------
+
+
+def _deliveries(lake: Lake):
+    """Each delivered day in date order as (day, rows); a re-sent day follows its
+    first delivery as a second run.  Both deliveries include the day's JSON
+    feed rows, so after the last run each day holds its current events."""
+    from geomarts.sources.store import distinct_days
+
+    days = distinct_days(lake.raw.select("date").unionByName(lake.feed.select("date")))
+    resent = set(distinct_days(lake.resent))
+    day = F.col("date")
+    for d in sorted(set(days) | resent):
+        feed = lake.feed.where(day == F.lit(d))
+        yield d, lake.raw.where(day == F.lit(d)).unionByName(feed)
+        if d in resent:
+            yield d, lake.resent.where(day == F.lit(d)).unionByName(feed)
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the store with every day but the last, then run the daily
+    refresh for the last delivered day and report what was published."""
+    from geomarts.plans import refresh
+    from geomarts.sources.store import distinct_days
+
+    lake = _lake(spark, folder)
+    root = work_dir(spark, "refresh")
+    current = lake.current
+    days = distinct_days(current)
+    store = EventStore(spark, f"{root}/store")
+    store.load(current, days[:-1])
+    return refresh.daily_refresh(
+        spark, current, days[-1], f"{root}/store", lake.zones, f"{root}/marts", run_stamp(lake), f"{root}/work"
+    )
+
+
+def user_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed every delivery day by day into the incremental user mart."""
+    from geomarts.plans import refresh
+
+    lake = _lake(spark, folder, materialize=False)
+    mart = refresh.IncrementalUserMart(spark, work_dir(spark, "user-inc"), lake.zones)
+    run = -1
+    for run, (day, rows) in enumerate(_deliveries(lake)):
+        mart.apply_day(rows, day, run)
+    return mart.read(run)
+
+
+def zone_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed every delivery day by day into the incremental zone mart."""
+    from geomarts.plans import refresh
+
+    lake = _lake(spark, folder, materialize=False)
+    mart = refresh.IncrementalZoneMart(spark, work_dir(spark, "zone-inc"), lake.zones)
+    run = -1
+    for run, (day, rows) in enumerate(_deliveries(lake)):
+        mart.apply_day(rows, day, run)
+    return mart.read(run)
