@@ -110,16 +110,34 @@ def _with_broadcast_nearest(df: DataFrame, usable: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(side)).select(*df.columns, best.alias("_best"))
 
 
-def nearest_zone(flat: DataFrame, zones: DataFrame, literal_limit: int = LITERAL_LIMIT) -> DataFrame:
+def zone_rows(zones: DataFrame, literal_limit: int = LITERAL_LIMIT):
+    """The usable towns as driver-side rows when there are at most
+    ``literal_limit`` of them, else None.  At most limit + 1 rows are read."""
+    rows = _usable(zones).limit(literal_limit + 1).collect()
+    return rows if len(rows) <= literal_limit else None
+
+
+class TownList:
+    """A town list read once, for jobs that geocode many small batches."""
+
+    def __init__(self, zones: DataFrame, literal_limit: int = LITERAL_LIMIT):
+        self.zones = zones
+        self.rows = zone_rows(zones, literal_limit)
+
+
+def nearest_zone(flat: DataFrame, zones, literal_limit: int = LITERAL_LIMIT) -> DataFrame:
     """Flat events with the nearest town (``city``), its ``timezone`` and ``distance_km``.
 
     Unlocated rows keep their place with NULL town and distance.  One row per
     input row; the result does not depend on partitioning or order.
     """
+    if isinstance(zones, TownList):
+        rows, zones = zones.rows, zones.zones
+    else:
+        rows = zone_rows(zones, literal_limit)
     usable = _usable(zones)
-    rows = usable.limit(literal_limit + 1).collect()
     cols = flat.columns
-    if len(rows) <= literal_limit:
+    if rows is not None:
         rows = sorted(rows, key=lambda r: r["city"].encode("utf-8"))
         df = _with_literal_nearest(flat, rows)
     else:
@@ -149,6 +167,25 @@ def geocoded_messages(nearest: DataFrame) -> DataFrame:
     ).select(*[c if c != "effective_ts" else effective_ts().alias(c) for c in GEOCODED_COLUMNS], "timezone")
 
 
+def geocode_messages(flat: DataFrame, zones) -> DataFrame:
+    """Geocoded messages straight from flat events.
+
+    Rows are narrowed to located messages of known senders before the town is
+    assigned, so no filter on the computed town is needed (such a filter
+    would be pushed below the assignment and copy its expression).
+    """
+    town_list = zones if isinstance(zones, TownList) else TownList(zones)
+    msgs = flat.where(
+        (F.col("event_type") == "message") & F.col("user_id").isNotNull() & is_located()
+    )
+    near = nearest_zone(msgs, town_list)
+    if not town_list.rows and town_list.rows is not None:
+        near = near.where(F.lit(False))
+    return near.select(
+        *[c if c != "effective_ts" else effective_ts().alias(c) for c in GEOCODED_COLUMNS], "timezone"
+    )
+
+
 def message_local_time(geocoded: DataFrame) -> DataFrame:
     """Each timed geocoded message with its send time as local wall-clock time."""
     return geocoded.where(F.col("event_ts").isNotNull()).select(

@@ -157,26 +157,40 @@ class IncrementalUserMart:
 
     def __init__(self, spark: SparkSession, root: str, zone_table: DataFrame, min_days: int = 27):
         self.spark = spark
-        self.zones = zone_table
+        self.zones = zn.TownList(zone_table)
         self.min_days = min_days
         self.geocoded = _DayTable(spark, f"{root}/geocoded", _GEO_SCHEMA)
         self.versions = _Versions(spark, f"{root}/mart")
 
     def apply_day(self, day_rows: DataFrame, day, run: int) -> None:
         """Replace ``day`` with ``day_rows`` (its complete current delivery) and
-        write mart version ``run`` from version ``run - 1``."""
+        write mart version ``run`` from version ``run - 1``.
+
+        The version is written before the day is replaced, from the old and
+        new rows of the day; a rerun whose version is already committed only
+        replaces the day, so a stop between the two writes is harmless.
+        """
         day = _as_date(day)
-        before = self.geocoded.read_day(day).select("user_id")
-        new_geo = zn.geocoded_messages(geocoded_base(day_rows, self.zones)).select(*GEOCODED_COLUMNS, "timezone")
-        # Affected users are read before the day is replaced.
-        staged = f"{self.versions.root}/_affected/run={run:06d}"
-        before.unionByName(new_geo.select("user_id")).distinct().write.mode("overwrite").parquet(staged)
+        staging = f"{self.versions.root}/_staging/run={run:06d}"
+        if not self.versions.committed(run):
+            rows = zn.geocode_messages(ev.flatten(ev.dedupe(day_rows)), self.zones)
+            rows.write.mode("overwrite").parquet(staging)
+        new_geo = self.spark.read.schema(_GEO_SCHEMA + ", date date").parquet(staging).select(
+            *GEOCODED_COLUMNS, "timezone"
+        )
+        if not self.versions.committed(run):
+            old_users = self.geocoded.read_day(day).select("user_id")
+            affected = old_users.unionByName(new_geo.select("user_id")).distinct()
+            others = self.geocoded.read().where(F.col("date") != F.lit(day))
+            history = (
+                others.select(*GEOCODED_COLUMNS, "timezone")
+                .unionByName(new_geo)
+                .join(affected, "user_id", "left_semi")
+            )
+            fresh = marts.user_geo_mart(history, self.min_days)
+            kept = self.versions.read(run - 1, _USER_MART_SCHEMA).join(affected, "user_id", "left_anti")
+            self.versions.write(kept.unionByName(fresh), run)
         self.geocoded.write_day(new_geo, day)
-        affected = self.spark.read.parquet(staged)
-        history = self.geocoded.read().join(affected, "user_id", "left_semi").select(*GEOCODED_COLUMNS, "timezone")
-        fresh = marts.user_geo_mart(history, self.min_days)
-        kept = self.versions.read(run - 1, _USER_MART_SCHEMA).join(affected, "user_id", "left_anti")
-        self.versions.write(kept.unionByName(fresh), run)
 
     def read(self, run: int) -> DataFrame:
         return self.versions.read(run, _USER_MART_SCHEMA)
@@ -207,40 +221,45 @@ class IncrementalZoneMart:
 
     def __init__(self, spark: SparkSession, root: str, zone_table: DataFrame):
         self.spark = spark
-        self.zones = zone_table
+        self.zones = zn.TownList(zone_table)
         self.events = _DayTable(spark, f"{root}/events", _NEAR_SCHEMA)
         self.regs = _Versions(spark, f"{root}/registrations")
         self.versions = _Versions(spark, f"{root}/mart")
 
     def apply_day(self, day_rows: DataFrame, day, run: int) -> None:
+        """Replace ``day`` with ``day_rows`` and write version ``run``.
+
+        Registrations, then the mart, are written before the day is
+        replaced; a rerun skips versions already committed.
+        """
         day = _as_date(day)
-        before = _senders(self.events.read_day(day))
-        near = geocoded_base(day_rows, self.zones).select(
-            "event_type", "user_id", "event_ts", "message_id", "lat", "lon", "city", "date"
-        )
-        staged = f"{self.versions.root}/_affected/run={run:06d}"
-        before.unionByName(_senders(near)).distinct().write.mode("overwrite").parquet(staged)
+        staging = f"{self.versions.root}/_staging/run={run:06d}"
+        if not self.versions.committed(run):
+            geocoded_base(day_rows, self.zones).select(
+                "event_type", "user_id", "event_ts", "message_id", "lat", "lon", "city", "date"
+            ).write.mode("overwrite").parquet(staging)
+        near = self.spark.read.schema(_NEAR_SCHEMA + ", date date").parquet(staging)
+        if not self.versions.committed(run):
+            affected = _senders(self.events.read_day(day)).unionByName(_senders(near)).distinct()
+            history = self.events.read().where(F.col("date") != F.lit(day)).unionByName(near)
+            prev_regs = self.regs.read(run - 1, _REG_SCHEMA)
+            if not self.regs.committed(run):
+                fresh_regs = activity.registrations(history.join(affected, "user_id", "left_semi"))
+                self.regs.write(prev_regs.join(affected, "user_id", "left_anti").unionByName(fresh_regs), run)
+            regs = self.regs.read(run, _REG_SCHEMA)
+            moved = prev_regs.join(affected, "user_id", "left_semi").select("date").unionByName(
+                regs.join(affected, "user_id", "left_semi").select("date")
+            )
+            # Touched months are bounded by the calendar, so they come to the driver.
+            months = {r[0] for r in moved.select(month_start("date")).distinct().collect() if r[0] is not None}
+            months.add(day.replace(day=1))
+            month_list = sorted(months)
+            in_months = month_start("date").isin(*month_list)
+            feed = activity.activity_feed(history.where(in_months), regs.where(in_months))
+            fresh = activity.zone_week_counts(feed).select(*marts.ZONE_MART_COLUMNS)
+            kept = self.versions.read(run - 1, _ZONE_MART_SCHEMA).where(~F.col("month").isin(*month_list))
+            self.versions.write(kept.unionByName(fresh), run)
         self.events.write_day(near, day)
-        affected = self.spark.read.parquet(staged)
-
-        history = self.events.read()
-        fresh_regs = activity.registrations(history.join(affected, "user_id", "left_semi"))
-        prev_regs = self.regs.read(run - 1, _REG_SCHEMA)
-        self.regs.write(prev_regs.join(affected, "user_id", "left_anti").unionByName(fresh_regs), run)
-        regs = self.regs.read(run, _REG_SCHEMA)
-
-        moved = prev_regs.join(affected, "user_id", "left_semi").select("date").unionByName(
-            regs.join(affected, "user_id", "left_semi").select("date")
-        )
-        # Touched months are bounded by the calendar, so they come to the driver.
-        months = {r[0] for r in moved.select(month_start("date")).distinct().collect() if r[0] is not None}
-        months.add(day.replace(day=1))
-        month_list = sorted(months)
-        in_months = month_start("date").isin(*month_list)
-        feed = activity.activity_feed(history.where(in_months), regs.where(in_months))
-        fresh = activity.zone_week_counts(feed).select(*marts.ZONE_MART_COLUMNS)
-        kept = self.versions.read(run - 1, _ZONE_MART_SCHEMA).where(~F.col("month").isin(*month_list))
-        self.versions.write(kept.unionByName(fresh), run)
 
     def read(self, run: int) -> DataFrame:
         return self.versions.read(run, _ZONE_MART_SCHEMA)
