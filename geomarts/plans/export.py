@@ -31,8 +31,8 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> N
 
     When ``order_by`` is given the rows are range-sorted in parallel first;
     the single writer task then only concatenates the sorted partitions.
-    NULL is written as an empty field and read back as NULL; an empty string
-    is written quoted and stays an empty string.
+    NULL is written as an empty field and reads back as NULL; empty text is
+    written quoted (``""``), so the file keeps the two apart.
     """
     out = csv_ready(df)
     if order_by:
