@@ -25,7 +25,7 @@ NEAREST_COLUMNS = FLAT_COLUMNS + ["city", "distance_km"]
 
 
 def _lake(spark: SparkSession, folder: str, materialize: bool = True) -> Lake:
-    return Lake(spark, folder, materialize)
+    return Lake.shared(spark, folder) if materialize else Lake(spark, folder, materialize=False)
 
 
 def run_stamp(lake: Lake) -> dt.datetime:

@@ -26,9 +26,28 @@ from geomarts.sources import json_lines
 from geomarts.sources.raw import read_raw_events, unnest_payload
 
 
+TABLES = ("raw_events", "resent_events", "event_lines", "cities")
+
+_SHARED: dict[tuple, "Lake"] = {}
+
+
 class Lake:
     """Delivered tables in ``folder`` and the current-event chain over them."""
 
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str) -> "Lake":
+        """One materializing Lake per session and unchanged input files.
+
+        Jobs over the same landing folder in one session then share one
+        geocoded base.  The key includes each table file's size and
+        modification time, so changed inputs get a fresh base.
+        """
+        key = (id(spark._jsparkSession), folder.rstrip("/"), _fingerprint(spark, folder))
+        lake = _SHARED.get(key)
+        if lake is None:
+            lake = _SHARED[key] = cls(spark, folder)
+        return lake
+
     def __init__(self, spark: SparkSession, folder: str, materialize: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -114,3 +133,21 @@ class Lake:
     @cached_property
     def contacts(self) -> DataFrame:
         return social.contact_pairs(self.flat)
+
+
+def _fingerprint(spark: SparkSession, folder: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for t in TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{t}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            out.append((t, None))
+            continue
+        total, newest = 0, 0
+        for st in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
+            total += st.getLen()
+            newest = max(newest, st.getModificationTime())
+        out.append((t, total, newest))
+    return tuple(out)
