@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.geo import chord_for_km, haversine_km, local_time, unit_xyz
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 
 
-def blocked_join(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def blocked_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    block_rows: int = BLOCK_ROWS,
+    tasks: int | None = None,
+) -> DataFrame:
     """Inner equi-join on ``keys`` whose per-key work is bounded.
 
     For each key with ``nl`` left and ``nr`` right rows, left rows are hashed
@@ -50,6 +56,12 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: list[str], block_rows:
         F.pmod(F.xxhash64(*rcols), F.col("_br")).cast("int").alias("_rb2"),
         F.explode(F.sequence(F.lit(0), F.col("_bl") - 1)).alias("_lb2"),
     )
+    # Both sides are hash-partitioned on (key, blocks) to an explicit task
+    # count.  The inputs are often tiny next to the pairs they produce, and
+    # adaptive execution would otherwise coalesce them into one task.
+    n = tasks if tasks is not None else int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lx = lx.repartition(n, *[F.col(k) for k in keys], F.col("_lb"), F.col("_rb"))
+    rx = rx.repartition(n, *[F.col(f"_rk_{k}") for k in keys], F.col("_lb2"), F.col("_rb2"))
     cond = [F.col(k) == F.col(f"_rk_{k}") for k in keys] + [
         F.col("_lb") == F.col("_lb2"),
         F.col("_rb") == F.col("_rb2"),

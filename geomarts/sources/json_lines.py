@@ -22,25 +22,38 @@ from geomarts.schemas import INT_PAYLOAD_NAMES, PAYLOAD_NAMES, STORE_COLUMNS
 _INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 _DECIMAL_NUMERAL = r"^-?[0-9]+$"
+_EVENT_AS_VARIANTS = "struct<" + ", ".join(f"`{n}`: variant" for n in PAYLOAD_NAMES) + ">"
+_TOP_AS_VARIANTS = "struct<event: variant, event_type: variant, lat: variant, lon: variant>"
 
 
 def _wrapped(line: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
 
 
-def _element(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$[0]", "variant")
+_LINE_AS_ARRAY = f"array<{_TOP_AS_VARIANTS}>"
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Lines with ``_a``: the line wrapped in brackets, parsed once and cast to
+    an array of objects whose fields are still variants.
+
+    The parse sits under an ``explode`` of a one-element array: filters on
+    its result cannot be pushed below a generator, so the line is parsed
+    once instead of once per reference.
+    """
+    arr = F.try_variant_get(_wrapped(F.col("line")), "$", _LINE_AS_ARRAY)
+    return lines.select("date", "line", F.explode(F.array(arr)).alias("_a"))
+
+
+def _accepted() -> Column:
+    # One element that is an object: a non-object element fails the cast.
+    return F.coalesce((F.size("_a") == 1) & F.col("_a")[0].isNotNull(), F.lit(False))
 
 
 def is_readable(line="line") -> Column:
     """True when the line is exactly one complete JSON object."""
-    doc = _wrapped(F.col(line) if isinstance(line, str) else line)
-    first = _element(doc)
-    return (
-        doc.isNotNull()
-        & F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-        & F.try_variant_get(doc, "$[1]", "variant").isNull()
-    )
+    arr = F.try_variant_get(_wrapped(F.col(line) if isinstance(line, str) else line), "$", _LINE_AS_ARRAY)
+    return F.coalesce((F.size(arr) == 1) & arr[0].isNotNull(), F.lit(False))
 
 
 def _kind(v: Column) -> Column:
@@ -68,8 +81,6 @@ def _as_double(v: Column) -> Column:
     return F.when(is_number, F.try_variant_get(v, "$", "double"))
 
 
-_EVENT_AS_VARIANTS = "struct<" + ", ".join(f"`{n}`: variant" for n in PAYLOAD_NAMES) + ">"
-_TOP_AS_VARIANTS = "struct<event: variant, event_type: variant, lat: variant, lon: variant>"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -79,13 +90,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     whose fields are still variants (so each keeps its JSON type), and the
     payload object likewise; only then is each field checked and typed.
     """
-    doc = lines.select("date", _wrapped(F.col("line")).alias("_doc"))
-    ok = (
-        F.col("_doc").isNotNull()
-        & F.coalesce(F.schema_of_variant(_element(F.col("_doc"))).startswith("OBJECT"), F.lit(False))
-        & F.try_variant_get("_doc", "$[1]", "variant").isNull()
-    )
-    top = doc.where(ok).select("date", F.try_variant_get("_doc", "$[0]", _TOP_AS_VARIANTS).alias("_o"))
+    top = _parsed(lines).where(_accepted()).select("date", F.col("_a")[0].alias("_o"))
     parts = top.select(
         "date",
         F.col("_o.event_type").alias("_type"),
@@ -108,4 +113,4 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, with their date and text."""
-    return lines.where(~is_readable("line")).select("date", "line")
+    return _parsed(lines).where(~_accepted()).select("date", "line")
