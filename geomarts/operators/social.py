@@ -178,6 +178,26 @@ def nearby_pairs(
     )
 
 
+def located_pairs(pairs: DataFrame, last_loc: DataFrame, radius_km: float, same_zone: bool) -> DataFrame:
+    """Pairs (user_left, user_right) with both users' last positions attached,
+    kept when within ``radius_km`` (and in the same town with ``same_zone``)."""
+    l = last_loc.select(
+        F.col("user_id").alias("user_left"), F.col("lat").alias("lat_left"), F.col("lon").alias("lon_left"),
+        F.col("city").alias("city_left"),
+    )
+    r = last_loc.select(
+        F.col("user_id").alias("user_right"), F.col("lat").alias("lat_right"), F.col("lon").alias("lon_right"),
+        F.col("city").alias("city_right"),
+    )
+    both = pairs.select("user_left", "user_right").join(l, "user_left").join(r, "user_right")
+    if same_zone:
+        both = both.where(F.col("city_left") == F.col("city_right"))
+    dist = haversine_km("lat_left", "lon_left", "lat_right", "lon_right")
+    return both.select("user_left", "user_right", "city_left", "city_right", dist.alias("distance_km")).where(
+        F.col("distance_km") <= F.lit(radius_km)
+    )
+
+
 def shared_channel_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs (user_left, user_right, ...) whose users share a channel.
 
@@ -200,19 +220,29 @@ def friend_recommendations(
     same_zone: bool = True,
     block_rows: int = BLOCK_ROWS,
     with_distance: bool = False,
+    order: str = "nearby_first",
 ) -> DataFrame:
     """Pairs last seen within ``radius_km`` who share a channel and never wrote
     to each other.
 
-    The spatial join runs first (it is the most selective), then the shared
-    channel test, then the anti-join with contacts; the conditions are a
-    conjunction, so the order does not change the answer.  ``zone_id`` is
+    By default the spatial join runs first (it is the most selective when
+    channels are large), then the shared channel test, then the anti-join
+    with contacts.  ``order="channel_first"`` starts from co-subscriber pairs
+    instead, which is cheaper when channels are small and crowds dense.  The
+    conditions are a conjunction, so both orders give the same answer.  ``zone_id`` is
     the left user's town; ``local_time`` is the left user's last event time
     in that town's zone.  ``last_loc`` must carry ``timezone``.
     """
-    near = nearby_pairs(last_loc, radius_km, same_zone, block_rows)
-    near = shared_channel_pairs(near, members)
-    near = near.join(contacts, ["user_left", "user_right"], "left_anti")
+    if order == "nearby_first":
+        near = nearby_pairs(last_loc, radius_km, same_zone, block_rows)
+        near = shared_channel_pairs(near, members)
+        near = near.join(contacts, ["user_left", "user_right"], "left_anti")
+    elif order == "channel_first":
+        near = located_pairs(
+            uncontacted_pairs(co_subscriber_pairs(members, block_rows), contacts), last_loc, radius_km, same_zone
+        )
+    else:
+        raise ValueError(f"unknown order {order!r}")
     ll = last_loc.select(
         F.col("user_id").alias("user_left"), F.col("event_ts").alias("_ts"), F.col("timezone").alias("_tz")
     )

@@ -8,9 +8,12 @@ types the new delivery no longer has, and leaves every other day untouched.
 disappears from a re-delivery.)  Rows with a NULL type land in Hive's default
 partition and read back as NULL.
 
-Each day directory gets Spark's ``_SUCCESS`` marker when its job commits;
-``load`` with ``resume=True`` skips committed days, so a stopped backfill
-restarts at the first day that was not fully written.
+Days not yet in the store are written together in one job partitioned by
+day and type (one scan of the source however many days it holds), and each
+gets a ``_SUCCESS`` marker once the job has committed; a day already in the
+store is rewritten on its own with overwrite mode, which also leaves the
+marker.  ``load`` with ``resume=True`` skips days with a marker, so a stopped
+backfill restarts at the first day that was not fully written.
 """
 
 from __future__ import annotations
@@ -62,12 +65,36 @@ class EventStore:
         fs, p = self._fs_path(self.root)
         return bool(fs.exists(p))
 
+    def has_day(self, day) -> bool:
+        fs, p = self._fs_path(self.day_path(day))
+        return bool(fs.exists(p))
+
+    def _mark(self, day) -> None:
+        fs, p = self._fs_path(self.day_path(day) + "/_SUCCESS")
+        fs.create(p, True).close()
+
+    def write_new_days(self, rows: DataFrame, days: list[dt.date]) -> None:
+        """Write days absent from the store in one partitioned job, then mark them."""
+        # Rebalancing groups rows by partition (few files per day and type)
+        # while adaptive execution splits any partition that is too large.
+        (
+            rows.where(F.col("date").isin(*days))
+            .select(*STORE_COLUMNS)
+            .hint("rebalance", "date", "event_type")
+            .write.partitionBy("date", "event_type")
+            .mode("append")
+            .parquet(self.root)
+        )
+        for d in days:
+            self._mark(d)
+
     def write_day(self, rows: DataFrame, day) -> None:
         """Replace one day with the given rows' rows of that day."""
         day = _as_date(day)
         (
             rows.where(F.col("date") == F.lit(day))
             .select(*[c for c in STORE_COLUMNS if c != "date"])
+            .hint("rebalance", "event_type")
             .write.partitionBy("event_type")
             .mode("overwrite")
             .parquet(self.day_path(day))
@@ -80,24 +107,29 @@ class EventStore:
         resume: bool = False,
         parallelism: int = 4,
     ) -> list[dt.date]:
-        """Load rows day by day, each day replacing what the store held for it.
+        """Load rows by day, each day replacing what the store held for it.
 
-        ``days`` defaults to every day present in rows.  Days are submitted in
-        date order, several at a time (Spark runs concurrent jobs from
-        separate threads).  With ``resume=True`` committed days are skipped.
-        Returns the days written.
+        ``days`` defaults to every day present in rows.  New days go in one
+        partitioned job; days already stored are rewritten one by one,
+        several at a time (Spark runs concurrent jobs from separate
+        threads).  With ``resume=True`` committed days are skipped.  Returns
+        the days written.
         """
         todo = sorted(_as_date(d) for d in days) if days is not None else distinct_days(rows)
         if resume:
             todo = [d for d in todo if not self.is_committed(d)]
         if not todo:
             return []
-        if parallelism <= 1 or len(todo) == 1:
-            for d in todo:
+        fresh = [d for d in todo if not self.has_day(d)]
+        again = [d for d in todo if d not in set(fresh)]
+        if fresh:
+            self.write_new_days(rows, fresh)
+        if parallelism <= 1 or len(again) <= 1:
+            for d in again:
                 self.write_day(rows, d)
         else:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                list(pool.map(lambda d: self.write_day(rows, d), todo))
+                list(pool.map(lambda d: self.write_day(rows, d), again))
         return todo
 
     def read(self, event_type: str | None = None) -> DataFrame:

@@ -250,3 +250,15 @@ def test_friend_recommendations_respect_every_condition(spark):
     assert got[(9, 11)]["local_time"] == dt.datetime(2024, 1, 1, 12)
     assert got[(10, 11)]["local_time"] is None
     assert {r["processed_dttm"] for r in got.values()} == {stamp}
+
+
+@pytest.mark.parametrize("same_zone", [True, False])
+def test_friend_orders_agree(spark, data_dir, same_zone):
+    from geomarts.plans.lake import Lake
+
+    lake = Lake(spark, f"{data_dir}/sf0.001")
+    stamp = dt.datetime(2022, 7, 1)
+    args = (lake.last_location, lake.contacts, lake.members, stamp)
+    a = {tuple(r) for r in social.friend_recommendations(*args, same_zone=same_zone).collect()}
+    b = {tuple(r) for r in social.friend_recommendations(*args, same_zone=same_zone, order="channel_first").collect()}
+    assert a == b and len(a) > 0
