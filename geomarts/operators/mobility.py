@@ -174,3 +174,23 @@ def user_travel_distance(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame
 
 def with_local_time(df: DataFrame, ts: str, tz: str, name: str = "local_time") -> DataFrame:
     return df.withColumn(name, local_time(ts, tz))
+
+
+def city_changes(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
+    """Each geocoded row with ``city_change``: 1 on a user's first row in event
+    order and on every row whose town differs from the previous row's, else 0.
+
+    Inside a bucket the previous row comes from a bucket-local ``lag``; a
+    bucket's first row is compared with the last town of the user's previous
+    active bucket, taken from one summary row per bucket.
+    """
+    w = _in_bucket_window()
+    b = _bucketed(geocoded, bucket).withColumn("_prev", F.lag("city").over(w))
+    ends = b.groupBy("user_id", "_bucket").agg(F.max(_order_struct("city")).alias("_last"))
+    wb = Window.partitionBy("user_id").orderBy("_bucket")
+    carried = ends.select("user_id", "_bucket", F.lag("_last.city").over(wb).alias("_carried"))
+    prev = F.coalesce(F.col("_prev"), F.col("_carried"))
+    return b.join(carried, ["user_id", "_bucket"]).select(
+        *GEOCODED_COLUMNS,
+        F.when(prev.isNull() | (prev != F.col("city")), F.lit(1)).otherwise(F.lit(0)).alias("city_change"),
+    )

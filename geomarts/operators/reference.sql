@@ -464,3 +464,8 @@ SELECT CAST(date_trunc('week', date) AS DATE) AS week, city AS zone_id,
        CAST(count(*) FILTER (WHERE event_type = 'reaction') AS BIGINT) AS reactions,
        CAST(count(*) FILTER (WHERE event_type = 'subscription') AS BIGINT) AS subscriptions
 FROM nearest_all GROUP BY ALL
+
+-- name: city_changes
+SELECT user_id, message_id, date, event_ts, effective_ts, lat, lon, city, change AS city_change
+FROM (SELECT *, CASE WHEN lag(city) OVER (PARTITION BY user_id ORDER BY seq) IS DISTINCT FROM city THEN 1 ELSE 0 END AS change
+      FROM geocoded_ranked)

@@ -164,6 +164,10 @@ def travel_route(spark: SparkSession, folder: str) -> DataFrame:
     return mobility.travel_route(_lake(spark, folder).geocoded)
 
 
+def city_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return mobility.city_changes(_lake(spark, folder).geocoded)
+
+
 def user_travel_distance(spark: SparkSession, folder: str) -> DataFrame:
     return mobility.user_travel_distance(_lake(spark, folder).geocoded)
 

@@ -262,3 +262,10 @@ def test_friend_orders_agree(spark, data_dir, same_zone):
     a = {tuple(r) for r in social.friend_recommendations(*args, same_zone=same_zone).collect()}
     b = {tuple(r) for r in social.friend_recommendations(*args, same_zone=same_zone, order="channel_first").collect()}
     assert a == b and len(a) > 0
+
+
+@pytest.mark.parametrize("hours_apart", [0, 1, 5, 30])
+def test_city_change_flags_follow_event_order(spark, hours_apart):
+    g = route_rows(spark, ["A", "A", "B", "B", "A", "C", "C"], hours_apart)
+    flags = [r["city_change"] for r in mobility.city_changes(g).orderBy("effective_ts", "message_id").collect()]
+    assert flags == [1, 0, 1, 0, 1, 1, 0]
