@@ -1,29 +1,3 @@
--- Reference SQL (DuckDB) for the source layer, one named relation per block.
--- Each block is "-- name: <relation>" followed by its SELECT; later blocks may
--- read earlier ones.  Used by tests to check the Spark jobs.
-
--- name: raw_rows
-SELECT event.datetime AS datetime, event.message AS message, event.message_from AS message_from,
-       event.message_group AS message_group, event.message_id AS message_id, event.message_to AS message_to,
-       event.message_ts AS message_ts, event.reaction_from AS reaction_from, event.reaction_type AS reaction_type,
-       event.subscription_channel AS subscription_channel, event."user" AS "user",
-       event_type, lat, lon, date
-FROM raw_events
-
--- name: resent_rows
-SELECT event.datetime AS datetime, event.message AS message, event.message_from AS message_from,
-       event.message_group AS message_group, event.message_id AS message_id, event.message_to AS message_to,
-       event.message_ts AS message_ts, event.reaction_from AS reaction_from, event.reaction_type AS reaction_type,
-       event.subscription_channel AS subscription_channel, event."user" AS "user",
-       event_type, lat, lon, date
-FROM resent_events
-
--- name: feed_docs
-SELECT date, line, CAST(line AS JSON) AS j
-FROM event_lines
-WHERE CASE WHEN json_valid(line) THEN json_type(CAST(line AS JSON)) = 'OBJECT' ELSE false END
-
--- name: feed_rows
 SELECT
   CASE WHEN json_type(j, '$.event.datetime') = 'VARCHAR' THEN json_extract_string(j, '$.event.datetime') END AS datetime,
   CASE WHEN json_type(j, '$.event.message') = 'VARCHAR' THEN json_extract_string(j, '$.event.message') END AS message,
@@ -51,47 +25,3 @@ SELECT
   CASE WHEN json_type(j, '$.lon') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(j, '$.lon') AS DOUBLE) END AS lon,
   date
 FROM feed_docs
-
--- name: feed_quarantine
-SELECT date, line
-FROM event_lines
-WHERE NOT CASE WHEN json_valid(line) THEN json_type(CAST(line AS JSON)) = 'OBJECT' ELSE false END
-
--- name: day_replaced
-SELECT * FROM raw_rows WHERE date NOT IN (SELECT DISTINCT date FROM resent_rows)
-UNION ALL
-SELECT * FROM resent_rows
-
--- name: current_events
-SELECT * FROM day_replaced
-UNION ALL
-SELECT * FROM feed_rows
-
--- name: zones
-SELECT id AS zone_key,
-       regexp_replace(city, '^\s+|\s+$', '', 'g') AS city,
-       TRY_CAST(replace(trim(geo_lat), ',', '.') AS DOUBLE) AS lat,
-       TRY_CAST(replace(trim(geo_lon), ',', '.') AS DOUBLE) AS lon,
-       timezone
-FROM cities
-
--- name: cities_load
-SELECT zone_key, city, lat, lon, timezone FROM zones
-
--- name: raw_day_scan
-SELECT * FROM raw_rows WHERE date = (SELECT min(date) FROM raw_rows)
-
--- name: ods_daily_load
-SELECT * FROM raw_rows
-
--- name: ods_day_replace
-SELECT * FROM day_replaced
-
--- name: raw_json_ingest
-SELECT * FROM feed_rows
-
--- name: raw_json_quarantine
-SELECT * FROM feed_quarantine
-
--- name: ods_type_scan
-SELECT * FROM current_events WHERE event_type = 'reaction'

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with reference rows."""
+"""Order-insensitive comparison of a Spark result with expected rows."""
 
 from __future__ import annotations
 
@@ -53,9 +53,9 @@ def assert_same(spark_df, ref_rows, columns: list[str] | None = None, digits: in
         assert spark_df.columns == columns, (spark_df.columns, columns)
     got = rows_of(spark_rows(spark_df), digits)
     want = rows_of(ref_rows, digits)
-    assert len(got) == len(want), f"row count {len(got)} != reference {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != expected {len(want)}"
     if got != want:
         gs, ws = set(got), set(want)
         only_g = [r for r in got if r not in ws][:5]
         only_w = [r for r in want if r not in gs][:5]
-        raise AssertionError(f"rows differ; only in Spark: {only_g}; only in reference: {only_w}")
+        raise AssertionError(f"rows differ; only in Spark: {only_g}; only expected: {only_w}")
