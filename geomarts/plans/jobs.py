@@ -31,14 +31,7 @@ def _lake(spark: SparkSession, folder: str, materialize: bool = True) -> Lake:
 def run_stamp(lake: Lake) -> dt.datetime:
     """The logical time of a rebuild over the lake: midnight after the last
     delivered day.  Reruns over the same deliveries get the same stamp."""
-    last = (
-        lake.raw.select("date")
-        .unionByName(lake.resent.select("date"))
-        .unionByName(lake.lines.select("date"))
-        .agg(F.max("date"))
-        .first()[0]
-    )
-    return dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    return lake.run_stamp
 
 
 # --- sources and the event store -------------------------------------------------

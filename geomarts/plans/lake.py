@@ -84,6 +84,23 @@ class Lake:
     def zones(self) -> DataFrame:
         return city_src.zones_from_cities(city_src.read_cities_parquet(self.spark, self.path("cities")))
 
+    @cached_property
+    def run_stamp(self):
+        """Midnight after the last delivered day: the logical time of a
+        rebuild over these deliveries, the same for every rerun."""
+        import datetime as dt
+
+        from pyspark.sql import functions as F
+
+        last = (
+            self.raw.select("date")
+            .unionByName(self.resent.select("date"))
+            .unionByName(self.lines.select("date"))
+            .agg(F.max("date"))
+            .first()[0]
+        )
+        return dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+
     # --- the shared chain --------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
