@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import haversine_km, local_time
+from geomarts.functions.geo import haversine_km
 from geomarts.schemas import EVENT_ORDER, GEOCODED_COLUMNS
 
 BUCKET = "hour"
@@ -172,10 +172,6 @@ def user_travel_distance(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame
     )
 
 
-def with_local_time(df: DataFrame, ts: str, tz: str, name: str = "local_time") -> DataFrame:
-    return df.withColumn(name, local_time(ts, tz))
-
-
 def city_changes(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
     """Each geocoded row with ``city_change``: 1 on a user's first row in event
     order and on every row whose town differs from the previous row's, else 0.

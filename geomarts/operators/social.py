@@ -276,7 +276,7 @@ def nearest_friend_suggestions(recs_with_distance: DataFrame, k: int = 3) -> Dat
 
 def contact_degree(contacts: DataFrame) -> DataFrame:
     """Distinct contacts per user (pairs are already distinct)."""
-    ends = contacts.select(F.col("user_left").alias("user_id")).unionAll(
+    ends = contacts.select(F.col("user_left").alias("user_id")).union(
         contacts.select(F.col("user_right").alias("user_id"))
     )
     return ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("contacts"))

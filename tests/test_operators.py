@@ -7,7 +7,6 @@ import random
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from geomarts.functions.geo import EARTH_RADIUS_KM
 from geomarts.operators import mobility, social, zones
