@@ -147,3 +147,20 @@ def test_approximations_within_tolerance(spark, data_dir, name):
             for q, est in ((0.5, r["median_km"]), (0.9, r["p90_km"])):
                 exact = vals[max(0, math.ceil(q * len(vals)) - 1)]
                 assert abs(est - exact) <= 0.02 * exact + 1e-12
+
+
+def test_shared_base_is_rebuilt_when_inputs_change(spark, data_dir, tmp_path):
+    import shutil
+    import time
+
+    from geomarts.plans.lake import TABLES, Lake
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for t in TABLES:
+        shutil.copy(f"{data_dir}/sf0.001/{t}.parquet", folder / f"{t}.parquet")
+    first = Lake.shared(spark, str(folder))
+    assert Lake.shared(spark, str(folder)) is first
+    time.sleep(1.1)
+    shutil.copy(f"{data_dir}/sf0.01/cities.parquet", folder / "cities.parquet")
+    assert Lake.shared(spark, str(folder)) is not first
