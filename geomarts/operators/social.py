@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import chord_for_km, haversine_km, local_time, unit_xyz
+from geomarts.operators.components import component_labels
 
 BLOCK_ROWS = 1024
 
@@ -282,56 +283,16 @@ def contact_degree(contacts: DataFrame) -> DataFrame:
     return ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("contacts"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
-    """Connected components of an undirected graph given as (user_left, user_right).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Circles of an undirected contact graph given as (user_left, user_right).
 
-    Min-label propagation with pointer jumping: every round, a vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label.  Labels only shrink and stay inside the component, so the fixed
-    point is the component's smallest id; pointer jumping makes the number of
-    rounds grow with the log of the diameter rather than the diameter.  Each
-    round's labels are checkpointed to the shared checkpoint folder, which
-    cuts the lineage and survives lost executors.
-    Output: user_id, component_id, component_size.
+    Output: user_id, component_id (the smallest user id of the circle),
+    component_size.
     """
-    e = (
-        edges.select(F.col("user_left").alias("src"), F.col("user_right").alias("dst"))
-        .unionByName(edges.select(F.col("user_right").alias("src"), F.col("user_left").alias("dst")))
-        .distinct()
-    )
-    labels = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label")).withColumnRenamed(
-        "src", "v"
-    )
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        nb = (
-            e.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
-            .groupBy("src")
-            .agg(F.min("nl").alias("nl"))
-        )
-        step = labels.join(nb, labels["v"] == nb["src"], "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        hop = hop.checkpoint()
-        changed = (
-            hop.alias("n")
-            .join(labels.alias("o"), "v")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = hop
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("user_id"), F.col("label").alias("component_id"), "component_size"
+    labels = component_labels(edges.select("user_left", "user_right")).checkpoint()
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select(
+        F.col("id").alias("user_id"), "component_id", "component_size"
     )
 
 

@@ -208,8 +208,9 @@ def test_connected_components_match_union_find(spark):
         a, b = rnd.randrange(200), rnd.randrange(200)
         if a != b:
             edges.add((min(a, b), max(a, b)))
-    chain = [(1000 + i, 1001 + i) for i in range(40)]  # a long path needs many rounds
-    edges |= set(chain)
+    edges |= {(1000 + i, 1001 + i) for i in range(40)}
+    falling = [5000] + [4999 - i for i in range(300)]  # ids fall towards the far end
+    edges |= {(min(a, b), max(a, b)) for a, b in zip(falling, falling[1:], strict=False)}
     e = spark.createDataFrame(sorted(edges), "user_left bigint, user_right bigint")
     got = {r["user_id"]: (r["component_id"], r["component_size"]) for r in social.connected_components(e).collect()}
     parent = {}
