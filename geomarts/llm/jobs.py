@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import decontamination, language, simhash
+from geomarts.llm import decontamination, language, simhash, toxicity
+from geomarts.llm import repeated_bytes as byte_repeats
+from geomarts.llm import repeated_passages as passage_repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +44,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     samples = language.language_samples(docs.where(_fold(3) != 1))
     found = language.identify_language(docs, samples)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much is left without the 100-byte strings that occur earlier in the corpus."""
+    found = byte_repeats.without_repeated_bytes(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much is left without passages of 13 words and more from earlier documents."""
+    found = passage_repeats.without_repeated_passages(_table(spark, folder, "documents"))
+    kept = F.sha2(F.col("text").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, learnt from the labels of four fifths of the documents; the rest is held out."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train_toxicity(docs, _table(spark, folder, "labels").where(_fold(5) != 0))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -175,3 +175,14 @@ def runs(flags: np.ndarray, starts: np.ndarray | None = None) -> tuple[np.ndarra
         both = cuts[flags[cuts] & flags[cuts - 1]]
         opens[both] = closes[both] = True
     return np.flatnonzero(opens), np.flatnonzero(closes)
+
+
+def span_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of codes; ranges may overlap."""
+    inverse = pow(_BASE, -1, 1 << 64)
+    up, down = (np.full(len(codes) + 1, b, np.uint64) for b in (_BASE, inverse))
+    up[0] = down[0] = 1
+    up, down = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * up[:-1], out=total[1:])
+    return mixed((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
