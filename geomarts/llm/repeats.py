@@ -4,15 +4,16 @@ Comparing every window of every text would shuffle many times the corpus.  But e
 windows have equal *anchors* (the seed-long part with the smallest hash), and
 consecutive windows mostly share one, so a run of windows travels as one row:
 
-1. ``anchors`` sends one small row per run; runs whose anchor occurs nowhere
-   else cannot repeat and end here.
-2. ``contexts`` fetches the text under the remaining runs and brings runs with
-   equal anchors together, where the caller compares their windows.
-3. ``spans`` joins what repeats to the documents.
+1. Every run sends one small row with the hashes of its anchor and of its whole text to where
+   equal anchors meet.  A run whose whole text occurs earlier repeats as a whole.  A
+   run whose anchor occurs under no other text repeats nothing.
+2. What is left, the runs at the edges of repeated passages, fetches its text, and the caller
+   compares single windows under equal anchors.
+3. The ranges found are joined to the documents.
 
 Frequent passages stay cheap: a task settles what its own texts decide and sends on
-one row per distinct anchor or text, so a passage that a third of the corpus
-holds gives each task one row and no task a crowd.
+one row per distinct text, so a passage that a third of the corpus holds gives each
+task one row, and no task a crowd.
 """
 
 from __future__ import annotations
@@ -22,13 +23,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.llm.text import NOT_SPACE, Chunk, byte_codes, chunks, rolling, sliding_minimum, span_hashes, window_rows, words
+from geomarts.llm.text import (
+    NOT_SPACE,
+    Chunk,
+    byte_codes,
+    chunks,
+    mixed,
+    rolling,
+    sliding_minimum,
+    span_hashes,
+    window_rows,
+    words,
+)
 
 NO_ID = (1 << 63) - 1
-BLOCK_TOKENS = 2 << 20
+BLOCK_BYTES = 2 << 20
+
+Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -53,38 +68,49 @@ class Windows:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Documents under a key that tells rows apart: the id (NULL last) and a checksum of the text.
+    """Documents under a key that tells rows apart: the id (NULL last) and, if ids repeat, a checksum of the text.
 
     Rows that repeat both are the same document twice and get the same result.
     """
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.hash("text").alias("tie"), "text"
-    )
+    ids = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
+    unique = ids.groupBy("id").count().where("count > 1").isEmpty()
+    return ids.withColumn("tie", F.lit(0) if unique else F.hash("text"))
 
 
-def spans(docs: DataFrame, windows: Windows, compare: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+def spans(docs: DataFrame, windows: Windows, compare: Compare) -> DataFrame:
     """``keyed`` documents with ``begins`` and ``ends``, token ranges covered by repeated windows (NULL: none).
 
     ``compare(codes, starts, seeds, ids)`` gets runs of windows in corpus order, end to end,
     with the token where each run's anchor stands and the id of its document,
     and says for every window in turn whether it repeats an earlier one.
     """
-    places = "id bigint, tie int, start int, seed int, count int"
-    asked = docs.mapInArrow(_ask(windows), f"key bigint, kind tinyint, {places}")
-    repeated = asked.repartition("key").mapInArrow(_repeated_anchors, places)
-    by_doc = repeated.groupBy("id", "tie").agg(
-        F.collect_list("start").alias("start"), F.collect_list("seed").alias("seed"), F.collect_list("count").alias("count")
-    )
+    asked = docs.mapInArrow(_ask(windows), "key bigint, text bigint, id bigint, tie int, place bigint")
+    settled = asked.repartition("key").mapInArrow(_settle(windows), "id bigint, tie int, place bigint, known boolean")
+    by_doc = settled.where("NOT known").groupBy("id", "tie").agg(F.collect_list("place").alias("places"))
     fetched = docs.join(by_doc, ["id", "tie"], "left").mapInArrow(
-        _contexts(windows), "key bigint, id bigint, tie int, start int, seed int, context binary, length int"
+        _contexts(windows), "key bigint, id bigint, tie int, place bigint, context binary"
     )
-    found = fetched.repartition("key").mapInArrow(
-        _compared(windows, compare), "id bigint, tie int, begin int, end int"
+    found = fetched.repartition("key").mapInArrow(_compared(windows, compare), "id bigint, tie int, begin int, end int")
+    start, _, count = _unpacked(F.col("place"))
+    whole = settled.where("known").select(
+        "id", "tie", start.cast("int").alias("begin"), (start + count + (windows.length - 1)).cast("int").alias("end")
     )
-    ranges = found.groupBy("id", "tie").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
+    ranges = found.union(whole).groupBy("id", "tie")
+    ranges = ranges.agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     return docs.join(ranges, ["id", "tie"], "left")
 
 
+def _packed(start: np.ndarray, seed: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A run's first token, its anchor's distance from there and its number of windows in one number."""
+    return start * (1 << 24) + seed * (1 << 12) + count
+
+
+def _unpacked(place):
+    """``_packed`` undone, for arrays and columns alike."""
+    start = (place - place % (1 << 24)) / (1 << 24)
+    return start, (place % (1 << 24) - place % (1 << 12)) / (1 << 12), place % (1 << 12)
+
+
 def _rows(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
 
@@ -119,141 +145,138 @@ def _anchors(codes: np.ndarray, starts: np.ndarray, windows: Windows) -> tuple[n
     return at[first], np.diff(np.append(first, len(at))), place[first], hashes[place[first]]
 
 
-_QUESTION, _SURE, _WITNESS = 0, 1, 2
+def _repeated_texts(windows: Windows, text: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which runs, in corpus order, have the text of an earlier one as a whole."""
+    _, first, inverse = np.unique(text, return_index=True, return_inverse=True)
+    first = first[inverse]
+    return first != np.arange(len(text)) if windows.within else doc[first] < doc
 
 
 def _ask(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per run: does its anchor occur elsewhere?
-
-    An anchor that repeats within a chunk is sure to; its runs go on under a key
-    that spreads them, and a single witness tells the other tasks.
-    """
+    """One row per run; those that repeat a text of their own chunk are settled and travel, marked by text 0, under a key that spreads them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, ties = _rows(batch, "id", "tie")
             for chunk in chunks(batch.column("text")):
                 codes, starts, _, _ = windows.tokens(chunk)
-                at, count, place, hashes = _anchors(codes, starts, windows)
+                at, count, place, anchor = _anchors(codes, starts, windows)
                 row = np.searchsorted(starts, at, "right") - 1
-                _, first, inverse, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-                sure, witness = times[inverse] > 1, first[times > 1]
-                key = np.where(sure, at * 0x9E3779B1 + chunk.first, hashes.view(np.int64))
-                kind = np.where(sure, _SURE, _QUESTION)
-                pick = np.concatenate([np.arange(len(at)), witness])
-                key, kind = np.append(key, hashes[witness].view(np.int64)), np.append(kind, np.full(len(witness), _WITNESS))
-                row = row[pick]
+                doc, tie, start = ids[chunk.first + row], ties[chunk.first + row], at - starts[row]
+                text = span_hashes(codes, at, at + count - 1 + windows.length) | np.uint64(1)
+                order = np.lexsort((start, tie, doc))
+                order = order[_distinct(doc[order], tie[order], start[order])]
+                known = _repeated_texts(windows, text[order], doc[order])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(key),
-                        pa.array(kind.astype(np.int8)),
-                        pa.array(ids[chunk.first + row]),
-                        pa.array(ties[chunk.first + row]),
-                        pa.array((at[pick] - starts[row]).astype(np.int32)),
-                        pa.array((place - at)[pick].astype(np.int32)),
-                        pa.array(count[pick].astype(np.int32)),
+                        pa.array(np.where(known, (doc + start)[order], anchor[order].view(np.int64))),
+                        pa.array(np.where(known, 0, text[order].view(np.int64))),
+                        pa.array(doc[order]),
+                        pa.array(tie[order]),
+                        pa.array(_packed(start, place - at, count)[order]),
                     ],
-                    names=["key", "kind", "id", "tie", "start", "seed", "count"],
+                    names=["key", "text", "id", "tie", "place"],
                 )
 
     return ask
 
 
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs whose anchor occurs at least twice."""
-    table = _whole(batches)
-    if table is None:
-        return
-    key, kind = table["key"].to_numpy(), table["kind"].to_numpy()
-    asked = np.flatnonzero(kind != _SURE)
-    _, inverse = np.unique(key[asked], return_inverse=True)
-    times = np.bincount(inverse, weights=np.where(kind[asked] == _WITNESS, 2, 1))
-    keep = kind == _SURE
-    keep[asked] = (times[inverse] > 1) & (kind[asked] == _QUESTION)
-    yield from table.filter(pa.array(keep)).select(["id", "tie", "start", "seed", "count"]).to_batches(1 << 16)
+def _settle(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Runs that repeat as a whole (known), and runs whose anchor also occurs under another text."""
 
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _whole(batches)
+        if table is None:
+            return
+        key, text, doc, tie, place = (table[n].to_numpy() for n in ("key", "text", "id", "tie", "place"))
+        known = text == 0
+        asked = np.flatnonzero(~known)
+        _, group, size = np.unique(key[asked], return_inverse=True, return_counts=True)
+        asked, group = asked[size[group] > 1], group[size[group] > 1]
+        order = np.lexsort((place[asked], tie[asked], doc[asked]))
+        order = order[_distinct(doc[asked[order]], tie[asked[order]], place[asked[order]])]
+        asked, group = asked[order], group[order]
+        both = mixed(text[asked].view(np.uint64) + key[asked].view(np.uint64) * np.uint64(3))
+        again = _repeated_texts(windows, both, doc[asked])
+        known[asked[again]] = True
+        texts = np.bincount(group[np.unique(both, return_index=True)[1]], minlength=len(size))
+        pick = np.concatenate([np.flatnonzero(known), asked[~again & (texts[group] > 1)]])
+        out = pa.table({"id": doc[pick], "tie": tie[pick], "place": place[pick], "known": known[pick]})
+        yield from out.to_batches(1 << 16)
+
+    return settle
 
-def _contexts(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The text under each run whose anchor repeats, keyed by the anchor.
 
-    Of runs with equal texts in a chunk only the first is sent; the others repeat it as a
-    whole.  They go on as ranges without a text, under a key that spreads them.
-    """
+def _contexts(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The text under each run that is still open, keyed by its anchor."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, ties = _rows(batch, "id", "tie")
-            runs = [batch.column(n) for n in ("start", "seed", "count")]
+            places = batch.column("places")
             for chunk in chunks(batch.column("text")):
-                own = [r.slice(chunk.first, chunk.rows) for r in runs]
-                size = np.array([len(x) if x.is_valid else 0 for x in own[0]], np.int64)
+                own = places.slice(chunk.first, chunk.rows)
+                size = pa.compute.fill_null(pa.compute.list_value_length(own), 0).to_numpy()
                 if not size.sum():
                     continue
-                start, seed, count = (r.flatten().to_numpy(zero_copy_only=False).astype(np.int64) for r in own)
+                place = own.flatten().to_numpy()
+                start, seed, count = (x.astype(np.int64) for x in _unpacked(place))
                 codes, starts, begin, end = windows.tokens(chunk)
                 row = np.repeat(np.arange(chunk.rows), size)
                 at = starts[row] + start
                 last = at + count - 1 + windows.length
-                order = np.lexsort((start, ties[chunk.first + row], ids[chunk.first + row]))
-                order = order[_distinct(ids[chunk.first + row][order], ties[chunk.first + row][order], start[order])]
-                row, start, seed, at, last = (x[order] for x in (row, start, seed, at, last))
-                doc = ids[chunk.first + row]
-                text = span_hashes(codes, at, last)
-                _, first, inverse = np.unique(text, return_index=True, return_inverse=True)
-                first = first[inverse]
-                known = (first != np.arange(len(first))) if windows.within else doc[first] < doc
                 anchor = span_hashes(codes, at + seed, at + seed + windows.seed).view(np.int64)
                 raw = chunk.data.tobytes()
+                texts = [raw[a:b] for a, b in zip(begin[at].tolist(), end[last - 1].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.where(known, at * 0x9E3779B1 + chunk.first, anchor)),
-                        pa.array(doc),
+                        pa.array(anchor),
+                        pa.array(ids[chunk.first + row]),
                         pa.array(ties[chunk.first + row]),
-                        pa.array(start.astype(np.int32)),
-                        pa.array(seed.astype(np.int32)),
-                        pa.array(
-                            [None if k else raw[a:b] for k, a, b in zip(known.tolist(), begin[at].tolist(), end[last - 1].tolist(), strict=True)],
-                            pa.binary(),
-                        ),
-                        pa.array((last - at).astype(np.int32)),
+                        pa.array(place),
+                        pa.array(texts, pa.binary()),
                     ],
-                    names=["key", "id", "tie", "start", "seed", "context", "length"],
+                    names=["key", "id", "tie", "place", "context"],
                 )
 
     return fetch
 
 
-def _compared(windows: Windows, compare: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Ranges of tokens covered by repeated windows, from the texts under equal anchors."""
+def _compared(windows: Windows, compare: Compare) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Ranges of tokens covered by repeated windows, from the texts under equal anchors, some groups at a time."""
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _whole(batches)
         if table is None:
             return
-        known = table["context"].is_null()
-        whole = table.filter(known)
-        start = whole["start"].to_numpy()
-        yield from _out(whole["id"].to_numpy(), whole["tie"].to_numpy(), start, start + whole["length"].to_numpy())
-        table = table.filter(pa.compute.invert(known)).combine_chunks()
-        table = table.take(pa.compute.sort_indices(table, [(n, "ascending") for n in ("key", "id", "tie", "start")]))
-        table = table.filter(pa.array(_distinct(*(table[n].to_numpy() for n in ("key", "id", "tie", "start")))))
-        key, doc, tie, start, seed, length = (
-            table[n].to_numpy() for n in ("key", "id", "tie", "start", "seed", "length")
-        )
-        ends = np.cumsum(length, dtype=np.int64)
-        groups = np.append(np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else [], len(key)).astype(int)
+        names = ("key", "id", "tie", "place")
+        table = table.take(pa.compute.sort_indices(table, [(n, "ascending") for n in names]))
+        table = table.filter(pa.array(_distinct(*(table[n].to_numpy() for n in names))))
+        key, doc, tie, place = (table[n].to_numpy() for n in names)
+        start, seed, _ = (x.astype(np.int64) for x in _unpacked(place))
+        ends = np.cumsum(pa.compute.binary_length(table["context"]).to_numpy(), dtype=np.int64)
+        groups = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
         low = 0
         while low < len(key):
-            done = ends[low] - length[low]
-            high = max(np.searchsorted(groups, low, "right"), np.searchsorted(groups, np.searchsorted(ends, done + BLOCK_TOKENS), "right") - 1)
-            high = int(groups[high])
-            yield from _block(windows, compare, table["context"][low:high], doc[low:high], tie[low:high], start[low:high], seed[low:high])
+            full = np.searchsorted(ends, (ends[low - 1] if low else 0) + BLOCK_BYTES)
+            next_ = np.searchsorted(groups, low, "right")
+            high = int(groups[max(next_, np.searchsorted(groups, full, "right") - 1)])
+            part = slice(low, high)
+            yield from _block(windows, compare, table["context"][part], doc[part], tie[part], start[part], seed[part])
             low = high
 
     return ranges
 
 
-def _block(windows, compare, contexts, doc, tie, start, seed) -> Iterator[pa.RecordBatch]:
+def _block(
+    windows: Windows,
+    compare: Compare,
+    contexts: pa.ChunkedArray,
+    doc: np.ndarray,
+    tie: np.ndarray,
+    start: np.ndarray,
+    seed: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
     """The ranges found among some groups of runs."""
     data = np.frombuffer(b"".join(contexts.to_pylist()), np.uint8)
     bounds = np.concatenate([[0], np.cumsum(pa.compute.binary_length(contexts).to_numpy(), dtype=np.int64)])
@@ -267,12 +290,8 @@ def _block(windows, compare, contexts, doc, tie, start, seed) -> Iterator[pa.Rec
     first, last = first[flags[first]], last[flags[first]]
     run = row[first]
     begin = start[run] + at[first] - starts[run]
-    yield from _out(doc[run], tie[run], begin, begin + last - first + windows.length)
-
-
-def _out(doc: np.ndarray, tie: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if len(doc):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(tie), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))],
-            names=["id", "tie", "begin", "end"],
-        )
+    end = begin + last - first + windows.length
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(doc[run]), pa.array(tie[run]), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))],
+        names=["id", "tie", "begin", "end"],
+    )

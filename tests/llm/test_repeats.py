@@ -53,7 +53,7 @@ def brute_words(rows, length):
 
 @pytest.mark.parametrize("block", [2 << 20, 50])
 def test_repeated_bytes_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(repeats, "BLOCK_TOKENS", block)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
     rows = corpus(block)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'x' AS begins").repartition(5)
     got = without_repeated_bytes(docs, 30).collect()
