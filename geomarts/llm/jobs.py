@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import decontamination, language, simhash, toxicity
+from geomarts.llm import boilerplate, decontamination, language, mixing, simhash, toxicity
 from geomarts.llm import repeated_bytes as byte_repeats
 from geomarts.llm import repeated_passages as passage_repeats
 
@@ -67,3 +67,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without the lines that their source repeats on many of its pages."""
+    return boilerplate.without_boilerplate(_table(spark, folder, "documents"))
+
+
+# Shares of the training mix: by language, and hardly any text of low quality.
+TARGET_SHARES = {"en": 0.54, "de": 0.17, "fr": 0.16, "es": 0.12, "low quality": 0.01}
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of labelled documents with their domain: the language, or ``low quality``."""
+    graded = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    domain = F.when(F.col("quality") == 0, "low quality").otherwise(F.col("lang"))
+    return docs.join(graded, "doc_id").select("text", domain.alias("domain"))
+
+
+def target_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with the rates that bring the corpus to its target shares."""
+    docs = _table(spark, folder, "documents")
+    return mixing.mix_to_targets(docs, labelled_domains(docs, _table(spark, folder, "labels")), TARGET_SHARES)
