@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import boilerplate, decontamination, language, mixing, simhash, toxicity
+from geomarts.llm import boilerplate, cover_tree, decontamination, language, mixing, simhash, toxicity
 from geomarts.llm import repeated_bytes as byte_repeats
 from geomarts.llm import repeated_passages as passage_repeats
 
@@ -89,3 +89,8 @@ def target_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with the rates that bring the corpus to its target shares."""
     docs = _table(spark, folder, "documents")
     return mixing.mix_to_targets(docs, labelled_domains(docs, _table(spark, folder, "labels")), TARGET_SHARES)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, its links to near-duplicates of the same label and the group it belongs to."""
+    return cover_tree.near_duplicate_vectors(_table(spark, folder, "embeddings"))
