@@ -1,153 +1,99 @@
 """Nearest-town assignment, geocoded messages and local time.
 
-Towns are a small dimension (tens of rows), so the nearest town is found
-without a join: each town's centre becomes literal constants in one compact
-expression evaluated inside generated code, and events are never shuffled.  Above ``literal_limit`` towns, the list is
-broadcast as one array and reduced with ``array_min``; the list's size is
-checked before it is broadcast.
+The surface of the Earth is cut into cells of one degree.  For each cell a
+small table lists the towns that can be nearest to some point in it; events
+join that table on their cell and compare a handful of towns exactly.  The
+method is the same for any number of towns.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.calendar import effective_ts
-from geomarts.functions.geo import haversine_km, is_located, local_time, unit_xyz
+from geomarts.functions.geo import haversine_km, is_located, local_time
 from geomarts.schemas import GEOCODED_COLUMNS
 
-LITERAL_LIMIT = 256
-BROADCAST_LIMIT = 100_000
-
-
-def _usable(zones: DataFrame) -> DataFrame:
-    return zones.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "city", "lat", "lon", "timezone"
-    )
-
-
-def _sql_double(v: float) -> str:
-    return f"CAST('{float(v)!r}' AS DOUBLE)"
-
-
-def _sql_text(v: str) -> str:
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+# Half the diagonal of a one-degree cell, in radians, with room for rounding.
+CELL_RADIUS = np.radians(np.sqrt(0.5)) + 1e-9
+BROADCAST_BYTES = 256 << 20
+_CELLS_AT_ONCE = 1 << 22
 
 
-def _with_literal_nearest(df: DataFrame, rows) -> DataFrame:
-    """Adds ``_best`` = struct(km, city, timezone) of the nearest literal town.
+class TownList:
+    """The towns with usable centres, and the towns that can be nearest in each cell.
 
-    Towns are compared by squared chord length between unit vectors, which
-    orders exactly like great-circle distance and costs a few multiplications
-    per town (the row's trigonometry is computed once).  Candidates are
-    ``(chord, position)`` pairs in binary name order, so among equal
-    distances the smaller name wins.  The reported distance is the haversine
-    to the chosen town.  The per-town terms are generated as one SQL
-    expression, parsed once by Spark, and each stage is its own projection
-    so the optimizer does not inline them into every later reference.
+    A town qualifies for a cell if it is no farther from the cell's centre than the
+    nearest town plus twice the cell's radius; no other town can be nearest anywhere in the cell.
+    The list of towns is read to the driver once; the table has a row for each of the 64,800 cells.
     """
-    if not rows:
-        return df.withColumn(
-            "_best",
-            F.struct(
-                F.lit(None).cast("double").alias("km"),
-                F.lit(None).cast("string").alias("city"),
-                F.lit(None).cast("string").alias("timezone"),
-            ),
-        )
-    cols = df.columns
-    x, y, z = unit_xyz("lat", "lon")
-    staged = df.select(*cols, x.alias("_ux"), y.alias("_uy"), z.alias("_uz"))
-    terms = []
-    for i, r in enumerate(rows, start=1):
-        zx, zy, zz = (_sql_double(v) for v in _unit(r["lat"], r["lon"]))
-        d = f"(_ux - {zx}) * (_ux - {zx}) + (_uy - {zy}) * (_uy - {zy}) + (_uz - {zz}) * (_uz - {zz})"
-        terms.append(f"named_struct('d', {d}, 'i', {i})")
-    best = f"least({', '.join(terms)})" if len(terms) > 1 else terms[0]
-    staged = staged.select(*cols, F.expr(f"{best}.i").alias("_zi"))
-
-    def pick(values: list[str]) -> Column:
-        return F.expr(f"element_at(array({', '.join(values)}), _zi)")
-
-    zlat = pick([_sql_double(r["lat"]) for r in rows])
-    zlon = pick([_sql_double(r["lon"]) for r in rows])
-    return staged.select(
-        *cols,
-        F.struct(
-            haversine_km("lat", "lon", zlat, zlon).alias("km"),
-            pick([_sql_text(r["city"]) for r in rows]).alias("city"),
-            pick([_sql_text(r["timezone"]) for r in rows]).alias("timezone"),
-        ).alias("_best"),
-    )
-
-
-def _unit(lat: float, lon: float) -> tuple[float, float, float]:
-    p, l = math.radians(lat), math.radians(lon)
-    return math.cos(p) * math.cos(l), math.cos(p) * math.sin(l), math.sin(p)
 
-
-def _with_broadcast_nearest(df: DataFrame, usable: DataFrame) -> DataFrame:
-    """Adds ``_best`` using the town list broadcast as one array (large lists)."""
-    n = usable.count()
-    if n > BROADCAST_LIMIT:
-        raise ValueError(
-            f"{n} towns exceed the broadcast limit of {BROADCAST_LIMIT}; "
-            "partition the town list spatially before assigning events"
-        )
-    side = usable.agg(F.collect_list(F.struct("city", "lat", "lon", "timezone")).alias("_zones"))
-    best = F.array_min(
-        F.transform(
-            "_zones",
-            lambda z: F.struct(
-                haversine_km("lat", "lon", z["lat"], z["lon"]).alias("km"),
-                z["city"].alias("city"),
-                z["timezone"].alias("timezone"),
-            ),
+    def __init__(self, zones: DataFrame):
+        usable = zones.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        towns = usable.select("city", "lat", "lon", "timezone").toArrow().combine_chunks()
+        self.empty = not len(towns)
+        at = _unit(towns["lat"].to_numpy().astype(float), towns["lon"].to_numpy().astype(float))
+        cells = np.arange(180 * 360 if len(towns) else 0)
+        step = max(1, _CELLS_AT_ONCE // max(1, len(towns)))
+        found = [_candidates(cells[i : i + step], at) for i in range(0, len(cells), step)]
+        cell = np.concatenate([np.zeros(0, int), *(c for c, _ in found)])
+        town = np.concatenate([np.zeros(0, int), *(t for _, t in found)])
+        rows = pa.StructArray.from_arrays(
+            [towns[n].combine_chunks().take(pa.array(town)) for n in towns.column_names], towns.column_names
         )
-    )
-    return df.crossJoin(F.broadcast(side)).select(*df.columns, best.alias("_best"))
+        starts = pa.array(np.searchsorted(cell, np.arange(len(cells) + 1)).astype(np.int32))
+        table = pa.table({"_cell": pa.array(cells.astype(np.int32)), "_towns": pa.ListArray.from_arrays(starts, rows)})
+        schema = "_cell int, _towns array<struct<city:string,lat:double,lon:double,timezone:string>>"
+        cells_table = zones.sparkSession.createDataFrame(table, schema)
+        self.cells = F.broadcast(cells_table) if table.nbytes <= BROADCAST_BYTES else cells_table
 
 
-def zone_rows(zones: DataFrame, literal_limit: int = LITERAL_LIMIT):
-    """The usable towns as driver-side rows when there are at most
-    ``literal_limit`` of them, else None.  At most limit + 1 rows are read."""
-    rows = _usable(zones).limit(literal_limit + 1).collect()
-    return rows if len(rows) <= literal_limit else None
+def _unit(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    p, l = np.radians(lat), np.radians(lon)
+    return np.column_stack([np.cos(p) * np.cos(l), np.cos(p) * np.sin(l), np.sin(p)])
 
 
-class TownList:
-    """A town list read once, for jobs that geocode many small batches."""
+def _candidates(cells: np.ndarray, towns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of cell and town where the town can be nearest."""
+    angle = np.arccos(np.clip(_unit(cells // 360 - 89.5, cells % 360 - 179.5) @ towns.T, -1, 1))
+    cell, town = np.nonzero(angle <= angle.min(axis=1, keepdims=True) + 2 * CELL_RADIUS)
+    return cells[cell], town
 
-    def __init__(self, zones: DataFrame, literal_limit: int = LITERAL_LIMIT):
-        self.zones = zones
-        self.rows = zone_rows(zones, literal_limit)
 
+def _cell(lat: str, lon: str) -> Column:
+    """The number of a located position's cell; the poles' and date line's far edges belong to the last cells."""
+    row, column = F.floor(F.col(lat)) + 90, F.floor(F.col(lon)) + 180
+    return (F.least(row, F.lit(179)) * 360 + F.least(column, F.lit(359))).cast("int")
 
-def nearest_zone(flat: DataFrame, zones, literal_limit: int = LITERAL_LIMIT) -> DataFrame:
+
+def nearest_zone(flat: DataFrame, zones: DataFrame | TownList) -> DataFrame:
     """Flat events with the nearest town (``city``), its ``timezone`` and ``distance_km``.
 
+    Distances that agree to the micrometre count as equal; the smaller name in binary order wins then.
     Unlocated rows keep their place with NULL town and distance.  One row per
     input row; the result does not depend on partitioning or order.
     """
-    if isinstance(zones, TownList):
-        rows, zones = zones.rows, zones.zones
-    else:
-        rows = zone_rows(zones, literal_limit)
-    usable = _usable(zones)
+    towns = zones if isinstance(zones, TownList) else TownList(zones)
     cols = flat.columns
-    if rows is not None:
-        rows = sorted(rows, key=lambda r: r["city"].encode("utf-8"))
-        df = _with_literal_nearest(flat, rows)
-    else:
-        df = _with_broadcast_nearest(flat, usable)
-    located = is_located()
-    return df.select(
+    placed = flat.withColumn("_cell", F.when(is_located(), _cell("lat", "lon")))
+    distance = lambda z: haversine_km("lat", "lon", z["lat"], z["lon"])
+    best = F.array_min(
+        F.transform(
+            "_towns",
+            lambda z: F.struct(
+                F.round(distance(z), 9).alias("rank"), z["city"].alias("city"), distance(z).alias("km"), z["timezone"].alias("timezone")
+            ),
+        )
+    )
+    found = placed.join(towns.cells, "_cell", "left").select(*cols, best.alias("_best"))
+    return found.select(
         *cols,
-        F.when(located, F.col("_best.city")).alias("city"),
-        F.when(located, F.col("_best.km")).alias("distance_km"),
-        F.when(located, F.col("_best.timezone")).alias("timezone"),
+        F.col("_best.city").alias("city"),
+        F.col("_best.km").alias("distance_km"),
+        F.col("_best.timezone").alias("timezone"),
     )
 
 
@@ -168,15 +114,14 @@ def geocode_messages(flat: DataFrame, zones) -> DataFrame:
     """Geocoded messages straight from flat events.
 
     Rows are narrowed to located messages of known senders before the town is
-    assigned, so no filter on the computed town is needed (such a filter
-    would be pushed below the assignment and copy its expression).
+    assigned; each of them gets a town if there is any.
     """
     town_list = zones if isinstance(zones, TownList) else TownList(zones)
     msgs = flat.where(
         (F.col("event_type") == "message") & F.col("user_id").isNotNull() & is_located()
     )
     near = nearest_zone(msgs, town_list)
-    if not town_list.rows and town_list.rows is not None:
+    if town_list.empty:
         near = near.where(F.lit(False))
     return near.select(
         *[c if c != "effective_ts" else effective_ts().alias(c) for c in GEOCODED_COLUMNS], "timezone"

@@ -17,11 +17,6 @@ RECOMMENDED_CONF = {
     # PySpark records a Python call site for every Column call by default;
     # plans here build thousands of expressions, so skip that bookkeeping.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The nearest-town expression compiles into a generated method larger
-    # than HotSpot's default JIT limit (8000 bytes of bytecode); without this
-    # flag that method stays interpreted and geocoding is about 8x slower.
-    "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
-    "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
 }
 
 

@@ -43,16 +43,19 @@ def test_nearest_zone_tie_goes_to_smaller_name_and_unlocated_rows_stay(spark):
     assert got[3][0] == "B"
 
 
-def test_nearest_zone_matches_brute_force_over_many_towns(spark):
-    rnd = random.Random(7)
-    towns = [(i, f"T{i:03d}", rnd.uniform(-60, 60), rnd.uniform(-180, 180), "UTC") for i in range(60)]
-    pts = [(rnd.uniform(-89, 89), rnd.uniform(-180, 180)) for _ in range(300)]
-    z = spark.createDataFrame(towns, ZONES_SCHEMA)
-    for limit in (256, 10):  # literal expression, then the broadcast array
-        out = {r["user_id"]: r["city"] for r in zones.nearest_zone(flat_rows(spark, pts), z, literal_limit=limit).collect()}
-        for i, p in enumerate(pts):
-            want = min(towns, key=lambda t: (hav(p, (t[2], t[3])), t[1]))[1]
-            assert out[i] == want
+@pytest.mark.parametrize("count", [0, 1, 60, 5000])
+def test_nearest_zone_matches_brute_force(spark, count):
+    rnd = random.Random(count)
+    towns = [(i, f"T{rnd.random():.9f}", rnd.uniform(-90, 90), rnd.uniform(-180, 180), "UTC") for i in range(count)]
+    pts = [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(150)]
+    pts += [(90.0, 180.0), (-90.0, -180.0), (0.0, 180.0), (0.0, -180.0), (90.0, 0.0)]
+    if count == 60:  # mirrored towns: every point between them is equally far from both
+        towns = [(i, f"T{rnd.random():.9f}", -18.0 + i // 10, 146.0 + 4 * (i % 10), "UTC") for i in range(60)]
+        pts += [(rnd.uniform(-40, 10), 148.0 + 4 * rnd.randrange(9)) for _ in range(200)]
+    out = zones.nearest_zone(flat_rows(spark, pts), spark.createDataFrame(towns, ZONES_SCHEMA)).collect()
+    got = {r["user_id"]: r["city"] for r in out}
+    for i, p in enumerate(pts):
+        assert got[i] == min(((round(hav(p, (t[2], t[3])), 9), t[1]) for t in towns), default=(0, None))[1]
 
 
 def geo(spark, rows):

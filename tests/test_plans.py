@@ -35,7 +35,7 @@ def test_geocoding_does_not_shuffle_events(spark, data_dir):
         "event.message_id", "event.message_to AS peer_id", "event.message_group AS group_id",
         "event.subscription_channel AS channel_id", "lat", "lon")
     p = plan(zones.nearest_zone(flat, lake.zones))
-    assert "Exchange" not in p and "Join" not in p
+    assert "BroadcastHashJoin" in p and "hashpartitioning" not in p and "SortMergeJoin" not in p
     assert "ReadSchema: struct<event:struct<message_from:bigint,message_group:bigint,message_id:bigint" in p
 
 

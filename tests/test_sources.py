@@ -158,9 +158,9 @@ def test_shared_base_is_rebuilt_when_inputs_change(spark, data_dir, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
     for t in TABLES:
-        shutil.copy(f"{data_dir}/sf0.001/{t}.parquet", folder / f"{t}.parquet")
+        shutil.copyfile(f"{data_dir}/sf0.001/{t}.parquet", folder / f"{t}.parquet")
     first = Lake.shared(spark, str(folder))
     assert Lake.shared(spark, str(folder)) is first
     time.sleep(1.1)
-    shutil.copy(f"{data_dir}/sf0.01/cities.parquet", folder / "cities.parquet")
+    shutil.copyfile(f"{data_dir}/sf0.01/cities.parquet", folder / "cities.parquet")
     assert Lake.shared(spark, str(folder)) is not first
