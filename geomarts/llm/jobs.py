@@ -74,15 +74,22 @@ def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return boilerplate.without_boilerplate(_table(spark, folder, "documents"))
 
 
+MAX_LABELLED = 20_000
+
 # Shares of the training mix: by language, and hardly any text of low quality.
 TARGET_SHARES = {"en": 0.54, "de": 0.17, "fr": 0.16, "es": 0.12, "low quality": 0.01}
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of labelled documents with their domain: the language, or ``low quality``."""
+def labelled_domains(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> DataFrame:
+    """Texts of at most ``limit`` labelled documents, chosen by a hash of their ids, with their domain.
+
+    The domain is the language, or ``low quality``.  The bound keeps the chosen ids small enough to
+    broadcast, so documents are read in place at any size.
+    """
     graded = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     domain = F.when(F.col("quality") == 0, "low quality").otherwise(F.col("lang"))
-    return docs.join(graded, "doc_id").select("text", domain.alias("domain"))
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", domain.alias("domain"))
 
 
 def target_mix(spark: SparkSession, folder: str) -> DataFrame:
