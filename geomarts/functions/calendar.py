@@ -23,3 +23,8 @@ def month_start(d) -> Column:
 def effective_ts(ts="event_ts", d="date") -> Column:
     """The event time, or midnight at the start of the delivery day when unknown."""
     return F.coalesce(_col(ts), _col(d).cast("timestamp_ntz"))
+
+
+def utc_stamp(moment) -> Column:
+    """A UTC ``datetime`` as a ``TIMESTAMP_NTZ`` literal, whatever the machine's time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

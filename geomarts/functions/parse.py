@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A user id held as text: 1 to 18 ASCII digits, blanks around it allowed.
-USER_ID_TEXT = r"^\s*([0-9]{1,18})\s*$"
+USER_ID_TEXT = r"^\s*([0-9]{1,18})\s*\z"
 
 # An event time held as text: date, blank, time, optional 1-9 fraction digits.
-EVENT_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+EVENT_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 
 
 def _col(c) -> Column:

@@ -196,3 +196,37 @@ def dormant_users(flat: DataFrame, days: int = 30) -> DataFrame:
         .where(F.col("idle_days") > days)
     )
 
+
+
+def resent_day_changes(first: DataFrame, resent: DataFrame) -> DataFrame:
+    """What re-delivered days change: rows unchanged, moved to another position, removed and added.
+
+    Equal rows are counted, not compared pairwise: the smaller of both counts is unchanged, and the rest is
+    matched again without the position.
+    """
+    days = F.broadcast(resent.select("date").distinct())
+    both = first.join(days, "date", "left_semi").select(*STORE_COLUMNS, F.lit(1).alias("a"), F.lit(0).alias("b"))
+    both = both.unionByName(resent.select(*STORE_COLUMNS, F.lit(0).alias("a"), F.lit(1).alias("b")))
+    rows = both.groupBy(*STORE_COLUMNS).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    rows = rows.withColumn("same", F.least("a", "b"))
+    placeless = rows.groupBy(*[c for c in STORE_COLUMNS if c not in ("lat", "lon")]).agg(
+        F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("same").alias("same")
+    )
+    placeless = placeless.withColumn("moved", F.least(F.col("a") - F.col("same"), F.col("b") - F.col("same")))
+    known = F.col("same") + F.col("moved")
+    return placeless.groupBy("date", "event_type").agg(
+        F.sum("a").alias("first_rows"),
+        F.sum("b").alias("resent_rows"),
+        F.sum("same").alias("unchanged_rows"),
+        F.sum("moved").alias("moved_rows"),
+        F.sum(F.col("a") - known).alias("removed_rows"),
+        F.sum(F.col("b") - known).alias("added_rows"),
+    )
+
+
+def store_audit(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows delivered and rows stored per day and event type."""
+    both = delivered.select("date", "event_type", F.lit(1).alias("a"), F.lit(0).alias("b"))
+    both = both.unionByName(stored.select("date", "event_type", F.lit(0).alias("a"), F.lit(1).alias("b")))
+    counts = both.groupBy("date", "event_type").agg(F.sum("a").alias("delivered_rows"), F.sum("b").alias("stored_rows"))
+    return counts.withColumn("complete", F.col("delivered_rows") == F.col("stored_rows"))

@@ -190,3 +190,93 @@ def city_changes(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
         *GEOCODED_COLUMNS,
         F.when(prev.isNull() | (prev != F.col("city")), F.lit(1)).otherwise(F.lit(0)).alias("city_change"),
     )
+
+
+def with_previous(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
+    """Geocoded rows with ``_previous``, the same user's row just before in event order (NULL for the first), and ``_bucket``.
+
+    Inside a bucket the row comes from a bucket-local ``lag``; a bucket's first row gets the last row of the user's
+    previous active bucket, taken from one summary row per bucket.
+    """
+    row = _order_struct("event_ts", "city")
+    b = _bucketed(geocoded, bucket).withColumn("_inner", F.lag(row).over(_in_bucket_window()))
+    last = b.groupBy("user_id", "_bucket").agg(F.max(row).alias("_last"))
+    carried = last.select(
+        "user_id", "_bucket", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_bucket")).alias("_carried")
+    )
+    joined = b.join(carried, ["user_id", "_bucket"])
+    return joined.withColumn("_previous", F.coalesce("_inner", "_carried")).drop("_inner", "_carried")
+
+
+def town_moves(geocoded: DataFrame) -> DataFrame:
+    """Each change of town in event order: user_id, from_city, to_city."""
+    return (
+        with_previous(geocoded)
+        .where(F.col("_previous.city") != F.col("city"))
+        .select("user_id", F.col("_previous.city").alias("from_city"), F.col("city").alias("to_city"))
+    )
+
+
+def impossible_travel(geocoded: DataFrame, max_kmh: float = 1000.0, min_km: float = 50.0) -> DataFrame:
+    """Consecutive timed messages of a user that lie farther apart than one can travel in the time between."""
+    timed = with_previous(geocoded.where(F.col("event_ts").isNotNull())).where(F.col("_previous").isNotNull())
+    km = haversine_km(F.col("_previous.lat"), F.col("_previous.lon"), F.col("lat"), F.col("lon"))
+    micros = F.expr("timestampdiff(MICROSECOND, _previous.event_ts, event_ts)")
+    return (
+        timed.withColumn("distance_km", km)
+        .where((F.col("distance_km") > min_km) & (F.col("distance_km") > max_kmh * micros / 3.6e9))
+        .select(
+            "user_id",
+            F.col("_previous.message_id").alias("prev_message_id"),
+            "message_id",
+            F.col("_previous.event_ts").alias("prev_event_ts"),
+            "event_ts",
+            F.col("_previous.city").alias("prev_city"),
+            "city",
+            "distance_km",
+        )
+    )
+
+
+def zone_visit_sessions(geocoded: DataFrame, gap_hours: float = 24.0) -> DataFrame:
+    """Runs of a user's messages from one town with less than ``gap_hours`` between neighbours.
+
+    Sessions are numbered inside each bucket first; the number of sessions begun in earlier buckets is added
+    from one summary row per bucket.
+    """
+    gap = F.expr("timestampdiff(MICROSECOND, _previous.effective_ts, effective_ts)")
+    same = (F.col("_previous.city") == F.col("city")) & (gap < gap_hours * 3.6e9)
+    begun = with_previous(geocoded).withColumn("_new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
+    so_far = _in_bucket_window().rowsBetween(Window.unboundedPreceding, 0)
+    numbered = begun.withColumn("_inner", F.sum("_new").over(so_far))
+    totals = begun.groupBy("user_id", "_bucket").agg(F.sum("_new").alias("_total"))
+    before = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select("user_id", "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_earlier"))
+    session = (F.col("_earlier") + F.col("_inner")).cast("int").alias("session_no")
+    return (
+        numbered.join(earlier, ["user_id", "_bucket"])
+        .groupBy("user_id", session)
+        .agg(
+            F.min("city").alias("city"),
+            F.min("effective_ts").alias("start_ts"),
+            F.max("effective_ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("messages"),
+        )
+    )
+
+
+def home_city_history(streaks: DataFrame, min_days: int = 27) -> DataFrame:
+    """Every qualifying stay of each user in order of its end, with the home town before it.
+
+    A user's stays are few (each lasts ``min_days``), so they are ordered in one small window.
+    """
+    w = Window.partitionBy("user_id").orderBy("last_date", F.desc("city"))
+    return streaks.where(F.col("days") >= min_days).select(
+        "user_id",
+        F.row_number().over(w).alias("stay_no"),
+        F.col("city").alias("home_city"),
+        F.lag("city").over(w).alias("previous_home_city"),
+        "first_date",
+        "last_date",
+        "days",
+    )

@@ -142,3 +142,40 @@ def zone_attribution_asof(flat: DataFrame, geocoded: DataFrame, bucket: str = "d
         "channel_id",
         F.coalesce("_here", "_before").alias("zone_id"),
     )
+
+
+def reaction_latency(flat: DataFrame, geocoded: DataFrame) -> DataFrame:
+    """Per town the exact median time between a message and the reactions to it.
+
+    The median is found in two steps, so no task orders a whole town: latencies are counted by the minute, and only
+    the minutes that hold the middle ranks are ordered.
+    """
+    order = F.struct(*EVENT_ORDER, "user_id", "event_ts", "city")
+    sent = (
+        geocoded.where("message_id IS NOT NULL AND event_ts IS NOT NULL")
+        .groupBy("message_id")
+        .agg(F.min(order).alias("m"))
+        .select("message_id", F.col("m.event_ts").alias("sent"), F.col("m.city").alias("zone_id"))
+    )
+    reactions = flat.where("event_type = 'reaction' AND message_id IS NOT NULL AND event_ts IS NOT NULL")
+    late = reactions.select("message_id", "event_ts").join(sent, "message_id")
+    late = late.select("zone_id", F.expr("timestampdiff(MICROSECOND, sent, event_ts)").alias("micros"))
+    late = late.withColumn("minute", F.floor(F.col("micros") / 60_000_000))
+
+    counts = late.groupBy("zone_id", "minute").agg(F.count(F.lit(1)).alias("n"))
+    up_to = Window.partitionBy("zone_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(
+        "zone_id",
+        "minute",
+        (F.sum("n").over(up_to) - F.col("n")).alias("before"),
+        F.col("n"),
+        F.sum("n").over(Window.partitionBy("zone_id")).alias("reactions"),
+    )
+    low, high = F.expr("(reactions + 1) DIV 2"), F.expr("reactions DIV 2 + 1")
+    middle = ranked.where((F.col("before") < high) & (F.col("before") + F.col("n") >= low))
+    place = F.row_number().over(Window.partitionBy("zone_id", "minute").orderBy("micros")) + F.col("before")
+    near = late.join(middle.drop("n"), ["zone_id", "minute"]).withColumn("place", place)
+    chosen = near.where((F.col("place") == low) | (F.col("place") == high))
+    return chosen.groupBy("zone_id").agg(
+        F.max("reactions").alias("reactions"), (F.avg("micros") / 1e6).alias("median_seconds")
+    )

@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geomarts.functions.calendar import utc_stamp, week_start
 from geomarts.functions.geo import chord_for_km, haversine_km, local_time, unit_xyz
 from geomarts.operators.components import component_labels
 
@@ -250,7 +251,7 @@ def friend_recommendations(
     out = near.join(ll, "user_left").select(
         "user_left",
         "user_right",
-        F.lit(processed_at).cast("timestamp_ntz").alias("processed_dttm"),
+        utc_stamp(processed_at).alias("processed_dttm"),
         F.col("city_left").alias("zone_id"),
         local_time("_ts", "_tz").alias("local_time"),
         "distance_km",
@@ -317,3 +318,29 @@ def channel_zone_reach(members: DataFrame, user_mart: DataFrame) -> DataFrame:
         .groupBy("channel_id", F.col("act_city").alias("zone_id"))
         .agg(F.count(F.lit(1)).alias("subscribers"))
     )
+
+
+def channel_growth_weekly(flat: DataFrame) -> DataFrame:
+    """New distinct subscribers per channel and week, and the audience by the end of the week."""
+    joined = (
+        flat.where("event_type = 'subscription' AND user_id IS NOT NULL AND channel_id IS NOT NULL")
+        .groupBy("channel_id", "user_id")
+        .agg(F.min("date").alias("date"))
+    )
+    weekly = joined.groupBy("channel_id", week_start("date").alias("week")).agg(F.count(F.lit(1)).alias("new_subscribers"))
+    # One row per week and channel: the running sum is a small window.
+    w = Window.partitionBy("channel_id").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return weekly.withColumn("audience", F.sum("new_subscribers").over(w))
+
+
+def channel_recommendations(contacts: DataFrame, members: DataFrame, k: int = 5) -> DataFrame:
+    """For each user the ``k`` channels that most of their contacts follow and they do not."""
+    ends = contacts.selectExpr(
+        "inline(array(struct(user_left AS user_id, user_right AS contact), struct(user_right AS user_id, user_left AS contact)))"
+    )
+    follows = members.select(F.col("user_id").alias("contact"), "channel_id")
+    counted = ends.join(follows, "contact").groupBy("user_id", "channel_id").agg(F.count(F.lit(1)).alias("contacts"))
+    new = counted.join(members, ["user_id", "channel_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy(F.desc("contacts"), "channel_id")
+    ranked = new.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "channel_id", "contacts")

@@ -29,8 +29,8 @@ def csv_ready(df: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Replace ``path`` with the rows as one CSV file with a header line.
 
-    When ``order_by`` is given the rows are range-sorted in parallel first;
-    the single writer task then only concatenates the sorted partitions.
+    One task writes the file, and sorts it by ``order_by`` if given, so ``df`` should be a
+    written table rather than a plan with joins of its own.
     NULL is written as an empty field and reads back as NULL; empty text is
     written quoted (``""``), so the file keeps the two apart.
     """
@@ -43,6 +43,7 @@ def export_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> N
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -54,6 +55,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .csv(path)
     )
 

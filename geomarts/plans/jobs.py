@@ -2,8 +2,8 @@
 the job's result as a DataFrame with its published columns.
 
 These are thin compositions of the operators over a ``Lake``; the operators
-hold the logic.  Jobs that write (the event store, exports, refresh runs)
-write under a fresh folder inside the session's shared checkpoint folder.
+hold the logic.  The event store and the published marts have a fixed place per
+landing folder, which later runs find again.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import activity, events, mobility, reactions, social, zones
-from geomarts.plans import export, marts
+from geomarts.plans import export, marts, refresh
 from geomarts.plans.lake import Lake
 from geomarts.schemas import FLAT_COLUMNS, GEOCODED_COLUMNS
 from geomarts.session import checkpoint_root, work_dir
 from geomarts.sources.raw import scan_day
-from geomarts.sources.store import EventStore
+from geomarts.sources.store import EventStore, distinct_days
 
 NEAREST_COLUMNS = FLAT_COLUMNS + ["city", "distance_km"]
 
@@ -46,18 +46,18 @@ def raw_day_scan(spark: SparkSession, folder: str, day: str | dt.date | None = N
 
 
 def ods_daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every delivered day into a fresh event store and read it back."""
+    """Load every delivered day into the lasting event store and read it back; days already written in full are kept."""
     lake = _lake(spark, folder)
-    store = EventStore(spark, work_dir(spark, "ods"))
-    store.load(lake.raw)
+    store = lake.store("first-deliveries")
+    store.load(lake.raw, resume=True)
     return store.read()
 
 
 def ods_day_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Load first deliveries, then apply re-sent days as whole-day replacements."""
     lake = _lake(spark, folder)
-    store = EventStore(spark, work_dir(spark, "ods"))
-    store.load(lake.raw)
+    store = lake.store("replaced-days")
+    store.load(lake.raw, resume=True)
     store.load(lake.resent)
     return store.read()
 
@@ -78,10 +78,26 @@ def raw_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def ods_type_scan(spark: SparkSession, folder: str, event_type: str = "reaction") -> DataFrame:
     """Store the current events, then read back one event type's partitions."""
+    return _current_store(_lake(spark, folder)).read(event_type)
+
+
+def _current_store(lake: Lake) -> EventStore:
+    """The lasting store of the current events, loaded as far as it is not yet."""
+    store = lake.store("current-events")
+    store.load(lake.current, resume=True)
+    return store
+
+
+def event_store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the lasting event store holds every delivered day in full."""
     lake = _lake(spark, folder)
-    store = EventStore(spark, work_dir(spark, "ods"))
-    store.load(lake.current)
-    return store.read(event_type)
+    return events.store_audit(lake.current, _current_store(lake).read())
+
+
+def resent_day_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each re-delivered day changes against its first delivery."""
+    lake = _lake(spark, folder)
+    return events.resent_day_changes(lake.raw, lake.resent)
 
 
 def events_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +185,9 @@ def user_travel_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_geo_mart(spark: SparkSession, folder: str, min_days: int = 27) -> DataFrame:
-    return marts.user_geo_mart(_lake(spark, folder).geocoded, min_days)
+    """Rebuild and publish the user mart."""
+    lake = _lake(spark, folder)
+    return refresh.publish(marts.user_geo_mart(lake.geocoded, min_days), lake.marts_root, "user_geo_mart")
 
 
 def user_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,14 +205,16 @@ def activity_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_geo_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.zone_geo_mart(_lake(spark, folder).nearest)
+    """Rebuild and publish the zone mart."""
+    lake = _lake(spark, folder)
+    order = ["month", "week", "zone_id"]
+    return refresh.publish(marts.zone_geo_mart(lake.nearest), lake.marts_root, "zone_geo_mart", order)
 
 
 def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the user mart as one CSV file and read the file back."""
-    mart = marts.user_geo_mart(_lake(spark, folder).geocoded)
-    path = work_dir(spark, "csv") + "/user_geo_mart"
-    export.export_csv(mart, path)
+    """Publish the user mart and read its CSV copy back."""
+    mart = user_geo_mart(spark, folder)
+    path = f"{_lake(spark, folder).marts_root}/dml/user_geo_mart"
     return export.read_csv_export(spark, path, export.csv_schema(mart))
 
 
@@ -264,14 +284,12 @@ def zone_attribution_asof(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def travel_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    mart = marts.user_geo_mart(_lake(spark, folder).geocoded)
-    arrivals = mart.select("user_id", F.posexplode("travel_array").alias("pos", "city")).where(
-        F.col("pos") > 0
-    )
-    per_city = arrivals.groupBy("city").agg(
+    """How often users arrive in each town, and the share of all travellers who do."""
+    moves = mobility.town_moves(_lake(spark, folder).geocoded)
+    per_city = moves.groupBy(F.col("to_city").alias("city")).agg(
         F.count(F.lit(1)).alias("arrivals"), F.count_distinct("user_id").alias("travellers")
     )
-    movers = mart.agg(F.count_if(F.col("travel_count") > 1).alias("_movers"))
+    movers = moves.agg(F.count_distinct("user_id").alias("_movers"))
     # One-row side: broadcasting it is bounded by construction.
     return per_city.crossJoin(F.broadcast(movers)).select(
         "city",
@@ -282,24 +300,17 @@ def travel_destinations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    route = mobility.travel_route(_lake(spark, folder).geocoded)
-    a = F.col("travel_array")
-    n = F.size(a) - 1
-    moves = route.where(F.size("travel_array") > 1).select(
-        "user_id",
-        F.explode(
-            F.transform(F.slice(a, 1, n), lambda x, i: F.struct(x.alias("f"), F.get(a, i + 1).alias("t")))
-        ).alias("m"),
-    )
-    return moves.groupBy(F.col("m.f").alias("from_city"), F.col("m.t").alias("to_city")).agg(
+    """Moves from town to town, and the users who made them."""
+    return mobility.town_moves(_lake(spark, folder).geocoded).groupBy("from_city", "to_city").agg(
         F.count(F.lit(1)).alias("moves"), F.count_distinct("user_id").alias("users")
     )
 
 
 def zone_current_users(spark: SparkSession, folder: str) -> DataFrame:
-    mart = marts.user_geo_mart(_lake(spark, folder).geocoded)
+    """Users per town now: locals, visitors and users without a known home."""
+    towns = marts.user_towns(_lake(spark, folder).geocoded)
     h, a = F.col("home_city"), F.col("act_city")
-    return mart.groupBy(a.alias("zone_id")).agg(
+    return towns.groupBy(a.alias("zone_id")).agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(h == a).alias("locals"),
         F.count_if(h.isNotNull() & (h != a)).alias("visitors"),
@@ -308,9 +319,10 @@ def zone_current_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_away_from_home(spark: SparkSession, folder: str) -> DataFrame:
-    mart = marts.user_geo_mart(_lake(spark, folder).geocoded)
+    """Residents per home town, and how many of them are elsewhere now."""
     return (
-        mart.where(F.col("home_city").isNotNull())
+        marts.user_towns(_lake(spark, folder).geocoded)
+        .where(F.col("home_city").isNotNull())
         .groupBy("home_city")
         .agg(
             F.count(F.lit(1)).alias("residents"),
@@ -320,6 +332,30 @@ def users_away_from_home(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def home_city_history(spark: SparkSession, folder: str, min_days: int = 27) -> DataFrame:
+    """Each user's home towns over time, from the archived and the current events."""
+    lake = _lake(spark, folder)
+    archived = zones.geocode_messages(events.flatten(events.dedupe(lake.archived)), lake.zones)
+    days = mobility.presence_days(lake.geocoded.select(*GEOCODED_COLUMNS).unionByName(archived.select(*GEOCODED_COLUMNS)))
+    return mobility.home_city_history(mobility.presence_streaks(days), min_days)
+
+
+def zone_visit_sessions(spark: SparkSession, folder: str, gap_hours: float = 24.0) -> DataFrame:
+    """Each user's visits to towns: runs of messages with short gaps."""
+    return mobility.zone_visit_sessions(_lake(spark, folder).geocoded, gap_hours)
+
+
+def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose positions cannot both be right."""
+    return mobility.impossible_travel(_lake(spark, folder).geocoded)
+
+
+def reaction_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per town the median time from a message to the reactions to it."""
+    lake = _lake(spark, folder)
+    return reactions.reaction_latency(lake.flat, lake.geocoded)
+
+
 # --- social ---------------------------------------------------------------------
 
 
@@ -360,7 +396,9 @@ def _friends(spark, folder, same_zone: bool, with_distance: bool = False, radius
 
 
 def friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return _friends(spark, folder, same_zone=True)
+    """Rebuild and publish the friend mart."""
+    root = _lake(spark, folder).marts_root
+    return refresh.publish(_friends(spark, folder, same_zone=True), root, "friend_recommendation_mart")
 
 
 def friend_recommendations_any_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,8 +424,18 @@ def channel_audience(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_zone_reach(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder)
-    return social.channel_zone_reach(lake.members, marts.user_geo_mart(lake.geocoded))
+    return social.channel_zone_reach(lake.members, marts.user_towns(lake.geocoded))
+
 
+def channel_growth_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """New subscribers and audience per channel and week."""
+    return social.channel_growth_weekly(_lake(spark, folder).flat)
+
+
+def channel_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Channels that a user's contacts follow and they do not."""
+    lake = _lake(spark, folder)
+    return social.channel_recommendations(lake.contacts, lake.members, k)
 
 
 # --- runs that maintain the store and the marts ----------------------------------
@@ -397,8 +445,6 @@ def _deliveries(lake: Lake):
     """Each delivered day in date order as (day, rows); a re-sent day follows its
     first delivery as a second run.  Both deliveries include the day's JSON
     feed rows, so after the last run each day holds its current events."""
-    from geomarts.sources.store import distinct_days
-
     days = distinct_days(lake.raw.select("date").unionByName(lake.feed.select("date")))
     resent = set(distinct_days(lake.resent))
     day = F.col("date")
@@ -410,26 +456,23 @@ def _deliveries(lake: Lake):
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the store with every day but the last, then run the daily
-    refresh for the last delivered day and report what was published."""
-    from geomarts.plans import refresh
-    from geomarts.sources.store import distinct_days
+    """Run the daily refresh for the last delivered day and report what was published.
 
+    The store keeps the days loaded by earlier runs; the marts are published where the previous run put them.
+    """
     lake = _lake(spark, folder)
-    root = work_dir(spark, "refresh")
     current = lake.current
     days = distinct_days(current)
-    store = EventStore(spark, f"{root}/store")
-    store.load(current, days[:-1])
+    store = lake.store("daily-run")
+    store.load(current, days[:-1], resume=True)
+    work = work_dir(spark, "refresh")
     return refresh.daily_refresh(
-        spark, current, days[-1], f"{root}/store", lake.zones, f"{root}/marts", run_stamp(lake), f"{root}/work"
+        spark, current, days[-1], store.root, lake.zones, lake.marts_root, run_stamp(lake), work
     )
 
 
 def user_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Feed every delivery day by day into the incremental user mart."""
-    from geomarts.plans import refresh
-
     lake = _lake(spark, folder, materialize=False)
     mart = refresh.IncrementalUserMart(spark, work_dir(spark, "user-inc"), lake.zones)
     run = -1
@@ -440,8 +483,6 @@ def user_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Feed every delivery day by day into the incremental zone mart."""
-    from geomarts.plans import refresh
-
     lake = _lake(spark, folder, materialize=False)
     mart = refresh.IncrementalZoneMart(spark, work_dir(spark, "zone-inc"), lake.zones)
     run = -1

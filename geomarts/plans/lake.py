@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from geomarts.operators import events as ev
 from geomarts.operators import mobility, social, zones
 from geomarts.schemas import EVENT_LINES_SCHEMA, FLAT_COLUMNS
-from geomarts.session import work_dir
+from geomarts.session import lasting_dir, work_dir
 from geomarts.sources import cities as city_src
 from geomarts.sources import json_lines
 from geomarts.sources.raw import read_raw_events, unnest_payload
+from geomarts.sources.store import EventStore
 
 
 TABLES = ("raw_events", "resent_events", "event_lines", "cities")
@@ -67,6 +68,11 @@ class Lake:
         """Full re-deliveries of some days, in event-store shape."""
         return unnest_payload(read_raw_events(self.spark, self.path("resent_events")))
 
+    @cached_property
+    def archived(self) -> DataFrame:
+        """Messages from before the first delivery, in event-store shape."""
+        return unnest_payload(read_raw_events(self.spark, self.path("archived_events")))
+
     @cached_property
     def lines(self) -> DataFrame:
         return self.spark.read.schema(EVENT_LINES_SCHEMA).parquet(self.path("event_lines"))
@@ -101,6 +107,15 @@ class Lake:
         )
         return dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
 
+    def store(self, name: str) -> EventStore:
+        """The lasting event store of this folder's deliveries under a name; changed input files get a new one."""
+        return EventStore(self.spark, lasting_dir(self.spark, name, self.folder, _fingerprint(self.spark, self.folder)))
+
+    @cached_property
+    def marts_root(self) -> str:
+        """Where the marts of this folder are published, run after run."""
+        return lasting_dir(self.spark, "marts", self.folder)
+
     # --- the shared chain --------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
@@ -162,9 +177,10 @@ def _fingerprint(spark: SparkSession, folder: str) -> tuple:
         if not fs.exists(p):
             out.append((t, None))
             continue
-        total, newest = 0, 0
-        for st in fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]:
-            total += st.getLen()
-            newest = max(newest, st.getModificationTime())
-        out.append((t, total, newest))
+        files = fs.listFiles(p, True)
+        found = []
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        out.append((t, tuple(sorted(found))))
     return tuple(out)

@@ -60,6 +60,16 @@ def user_geo_mart(geocoded: DataFrame, min_days: int = 27) -> DataFrame:
     )
 
 
+def user_towns(geocoded: DataFrame, min_days: int = 27) -> DataFrame:
+    """Current and home town of each user, without the route."""
+    home = mobility.home_city(mobility.presence_streaks(mobility.presence_days(geocoded)), min_days)
+    return (
+        mobility.current_city(geocoded)
+        .join(home, "user_id", "left")
+        .select("user_id", "act_city", "home_city")
+    )
+
+
 def user_timeline(geocoded: DataFrame, user_mart: DataFrame) -> DataFrame:
     """Every geocoded message with its local time and its sender's mart facts."""
     return geocoded.join(

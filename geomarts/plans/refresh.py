@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.functions.calendar import month_start
+from geomarts.functions.calendar import month_start, utc_stamp
 from geomarts.operators import activity, events as ev, mobility, social, zones as zn
 from geomarts.plans import export, marts
 from geomarts.schemas import GEOCODED_COLUMNS
@@ -37,11 +37,12 @@ def geocoded_base(events: DataFrame, zone_table: DataFrame) -> DataFrame:
     return zn.nearest_zone(ev.flatten(ev.dedupe(events)), zone_table)
 
 
-def publish(df: DataFrame, root: str, name: str, order_by: list[str] | None = None) -> None:
-    """Write a mart as Parquet under analytics/ and as one CSV under dml/."""
+def publish(df: DataFrame, root: str, name: str, order_by: list[str] | None = None) -> DataFrame:
+    """Replace a mart's Parquet copy under analytics/ and its single CSV under dml/; returns the published rows."""
     export.write_parquet(df, f"{root}/analytics/{name}")
     written = df.sparkSession.read.parquet(f"{root}/analytics/{name}")
     export.export_csv(written, f"{root}/dml/{name}", order_by)
+    return written
 
 
 def daily_refresh(
@@ -58,7 +59,7 @@ def daily_refresh(
 
     Returns one row per published copy: mart, layer, rows, processed_dttm.
     """
-    processed_at = processed_at or dt.datetime.now().replace(microsecond=0)
+    processed_at = processed_at or dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
     store = EventStore(spark, store_root)
     store.write_day(day_rows, _as_date(day))
     base_path = f"{work_root or marts_root + '/_work'}/base"
@@ -73,9 +74,9 @@ def daily_refresh(
     )
     publish(user, marts_root, "user_geo_mart")
     publish(zone, marts_root, "zone_geo_mart", ["month", "week", "zone_id"])
-    publish(friends, marts_root, "friend_recommendations")
+    publish(friends, marts_root, "friend_recommendation_mart")
     summary = None
-    for name in ("user_geo_mart", "zone_geo_mart", "friend_recommendations"):
+    for name in ("user_geo_mart", "zone_geo_mart", "friend_recommendation_mart"):
         for layer in ("analytics", "dml"):
             path = f"{marts_root}/{layer}/{name}"
             df = spark.read.parquet(path) if layer == "analytics" else spark.read.option("header", True).csv(path)
@@ -83,7 +84,7 @@ def daily_refresh(
                 F.lit(name).alias("mart"), F.lit(layer).alias("layer"), "rows"
             )
             summary = part if summary is None else summary.unionByName(part)
-    return summary.withColumn("processed_dttm", F.lit(processed_at).cast("timestamp_ntz"))
+    return summary.withColumn("processed_dttm", utc_stamp(processed_at))
 
 
 class _Versions:

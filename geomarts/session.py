@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables, under the shared folder."""
     return f"{checkpoint_root(spark)}/geomarts-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, name: str, *key: object) -> str:
+    """A folder that outlasts the session, the same for every run with this name and key.
+
+    It lies under ``spark.checkpoint.dir`` (or the folder above the session's own checkpoints), next to the written
+    intermediates of single runs.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark).rpartition("/")[0]
+    digest = hashlib.sha256(repr(key).encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/geomarts-{name}-{digest}"

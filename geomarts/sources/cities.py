@@ -18,9 +18,11 @@ def read_cities_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
     """The town list as ``;``-separated text with a header line.
 
-    Records may end in a bare CR; Spark's line reader accepts that as is.
+    Records end in a bare carriage return; a field that holds a separator, quote or line break is quoted, with quotes
+    doubled.
     """
-    return spark.read.schema(CITIES_SCHEMA).csv(path, sep=";", header=True)
+    options = {"sep": ";", "header": True, "quote": '"', "escape": '"', "lineSep": "\r", "multiLine": True}
+    return spark.read.schema(CITIES_SCHEMA).options(**options).csv(path)
 
 
 def zones_from_cities(cities: DataFrame) -> DataFrame:

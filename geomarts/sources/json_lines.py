@@ -21,7 +21,7 @@ from geomarts.schemas import INT_PAYLOAD_NAMES, PAYLOAD_NAMES, STORE_COLUMNS
 
 _INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
-_DECIMAL_NUMERAL = r"^-?[0-9]+$"
+_DECIMAL_NUMERAL = r"^-?[0-9]+\z"
 _EVENT_AS_VARIANTS = "struct<" + ", ".join(f"`{n}`: variant" for n in PAYLOAD_NAMES) + ">"
 _TOP_AS_VARIANTS = "struct<event: variant, event_type: variant, lat: variant, lon: variant>"
 

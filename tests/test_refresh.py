@@ -20,15 +20,15 @@ def test_daily_refresh_publishes_with_one_stamp(spark, data_dir, tmp_path):
         spark, lake.raw, days[-1], store_root, lake.zones, str(tmp_path / "marts"), stamp, str(tmp_path / "work")
     ).collect()
     assert {(r["mart"], r["layer"]) for r in summary} == {
-        (m, layer) for m in ("user_geo_mart", "zone_geo_mart", "friend_recommendations") for layer in ("analytics", "dml")
+        (m, layer) for m in ("user_geo_mart", "zone_geo_mart", "friend_recommendation_mart") for layer in ("analytics", "dml")
     }
     rows = {(r["mart"], r["layer"]): r["rows"] for r in summary}
-    for m in ("user_geo_mart", "zone_geo_mart", "friend_recommendations"):
+    for m in ("user_geo_mart", "zone_geo_mart", "friend_recommendation_mart"):
         assert rows[(m, "analytics")] == rows[(m, "dml")]
         csvs = list((tmp_path / "marts" / "dml" / m).glob("*.csv"))
         assert len(csvs) == 1
     assert {r["processed_dttm"] for r in summary} == {stamp}
-    friends = spark.read.parquet(str(tmp_path / "marts" / "analytics" / "friend_recommendations"))
+    friends = spark.read.parquet(str(tmp_path / "marts" / "analytics" / "friend_recommendation_mart"))
     assert friends.where(F.col("processed_dttm") != F.lit(stamp)).count() == 0
     stored_days = sorted(p.name for p in Path(store_root).glob("date=*"))
     assert stored_days == [f"date={d.isoformat()}" for d in days]
