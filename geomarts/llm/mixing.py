@@ -13,7 +13,11 @@ from geomarts.session import checkpoint_root
 BUCKETS = 4096
 EVIDENCE_WORDS = 60
 TOLERANCE = 2e-3
-_WORDS = r"filter(split(lower(text), '[\\s\\p{Punct}]+'), w -> w != '')"
+# Words, and runs of punctuation next to them: odd punctuation tells poor text apart.
+_WORDS = (
+    r"filter(split(lower(text), '\\s+|(?<=[\\p{L}\\p{N}])(?=\\p{Punct})|(?<=\\p{Punct})(?=[\\p{L}\\p{N}])'),"
+    " w -> w != '')"
+)
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:

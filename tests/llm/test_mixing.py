@@ -18,7 +18,7 @@ def test_expected_totals_match_targets(spark):
     kinds = ["news"] * 60 + ["code"] * 10 + ["junk"] * 30
     rows = [(i, text(rnd, d, rnd.randrange(5, 90)), d, 0.0) for i, d in enumerate(kinds)]
     rows += [(200 + i, text(rnd, "news", 20) + " " + text(rnd, "code", 20), "both", 0.0) for i in range(10)]
-    rows += [(300, None, "odd", 0.0), (301, " .", "odd", 0.0), (1, rows[1][1], "news", 0.0), (None, rows[2][1], "news", 0.0)]
+    rows += [(300, None, "odd", 0.0), (301, " \n", "odd", 0.0), (1, rows[1][1], "news", 0.0), (None, rows[2][1], "news", 0.0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, kind string, rate double")
     targets = {"news": 0.6, "code": 0.35, "junk": 0.05, "absent": 0.2}
     got = mix_to_targets(docs, spark.createDataFrame(labelled, "text string, domain string"), targets).collect()
