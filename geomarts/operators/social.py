@@ -3,16 +3,16 @@
 Two joins here explode quadratically within one key: members of one channel,
 and users standing in one grid cell (a busy venue).  Their output is wanted in
 full, so the work is spread instead of capped: ``blocked_join`` splits every
-key whose rows exceed ``block_rows`` into hash blocks on both sides and joins
-block against block, so no task sees more than ``block_rows`` squared
-candidate pairs however large the channel or crowd.
+crowded key into hash blocks and joins block against block, so no task sees more than
+``block_rows`` squared candidate pairs of a key however large the channel or crowd.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.calendar import utc_stamp, week_start
@@ -20,56 +20,48 @@ from geomarts.functions.geo import chord_for_km, haversine_km, local_time, unit_
 from geomarts.operators.components import component_labels
 
 BLOCK_ROWS = 1024
+PAIRS_PER_TASK = 4_000_000
 
 
 def blocked_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    block_rows: int = BLOCK_ROWS,
-    tasks: int | None = None,
+    left: DataFrame, right: DataFrame, keys: list[str], block_rows: int = BLOCK_ROWS, symmetric: bool = False
 ) -> DataFrame:
-    """Inner equi-join on ``keys`` whose per-key work is bounded.
-
-    For each key with ``nl`` left and ``nr`` right rows, left rows are hashed
-    into ``ceil(nl / block_rows)`` blocks and right rows into
-    ``ceil(nr / block_rows)``; each left row is copied once per right block
-    and each right row once per left block, and the join runs on (key, left
-    block, right block).  Every matching pair meets in exactly one task.
-    Small keys get one block per side, which is a plain join.  Column names
-    of the two sides must differ except for ``keys``.
+    """Inner equi-join on ``keys`` whose work per key and task is bounded.
+
+    A key with more than ``block_rows`` rows on a side is hashed into blocks by the side's first column, and
+    each block meets each block of the other side in one task.  Rows are dealt out by key and block before they are
+    copied, so no task copies a whole crowd.  The number of tasks follows the number of candidate pairs.  With
+    ``symmetric`` both sides are the same rows, and each unordered pair of different first columns comes once, in either
+    order.  Column names of the two sides must differ except for ``keys``.
     """
-    lcols, rcols = left.columns, right.columns
+    first, second = left.columns[0], right.columns[0]
     nl = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
     nr = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
-    sizes = nl.join(nr, keys).select(
-        *keys,
-        F.ceil(F.col("_nl") / F.lit(block_rows)).cast("int").alias("_bl"),
-        F.ceil(F.col("_nr") / F.lit(block_rows)).cast("int").alias("_br"),
-    )
-    lx = left.join(sizes, keys).select(
-        *lcols,
-        F.pmod(F.xxhash64(*lcols), F.col("_bl")).cast("int").alias("_lb"),
-        F.explode(F.sequence(F.lit(0), F.col("_br") - 1)).alias("_rb"),
-    )
-    rx = right.join(sizes, keys).select(
-        *[c for c in rcols if c not in keys],
-        *[F.col(k).alias(f"_rk_{k}") for k in keys],
-        F.pmod(F.xxhash64(*rcols), F.col("_br")).cast("int").alias("_rb2"),
-        F.explode(F.sequence(F.lit(0), F.col("_bl") - 1)).alias("_lb2"),
+    sizes = nl.join(nr, keys)
+    pairs = sizes.agg(F.sum(F.col("_nl").cast("double") * F.col("_nr"))).first()[0] or 0
+    least = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(pairs / PAIRS_PER_TASK))
+    crowded = sizes.where((F.col("_nl") > block_rows) | (F.col("_nr") > block_rows)).select(
+        *keys, F.ceil(F.col("_nl") / block_rows).alias("_bl"), F.ceil(F.col("_nr") / block_rows).alias("_br")
     )
-    # Both sides are hash-partitioned on (key, blocks) to an explicit task
-    # count.  The inputs are often tiny next to the pairs they produce, and
-    # adaptive execution would otherwise coalesce them into one task.
-    n = tasks if tasks is not None else int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lx = lx.repartition(n, *[F.col(k) for k in keys], F.col("_lb"), F.col("_rb"))
-    rx = rx.repartition(n, *[F.col(f"_rk_{k}") for k in keys], F.col("_lb2"), F.col("_rb2"))
-    cond = [F.col(k) == F.col(f"_rk_{k}") for k in keys] + [
-        F.col("_lb") == F.col("_lb2"),
-        F.col("_rb") == F.col("_rb2"),
-    ]
-    joined = lx.join(rx, cond)
-    return joined.select(*lcols, *[c for c in rcols if c not in keys])
+
+    def dealt(side: DataFrame, own: str, blocks: str, others: str, partners: str) -> DataFrame:
+        count = lambda c: F.coalesce(F.col(c), F.lit(1))
+        placed = side.join(crowded, keys, "left").select(
+            *side.columns, F.pmod(F.xxhash64(side.columns[0]), count(blocks)).alias(own), count(others).alias("_n")
+        )
+        placed = placed.repartition(tasks, *keys, own)
+        low = F.col("_i") if symmetric and own == "_i" else F.lit(0).cast("long")
+        high = F.col("_j") if symmetric and own == "_j" else F.col("_n") - 1
+        return placed.withColumn(partners, F.explode(F.sequence(low, high))).drop("_n")
+
+    on = [*keys, "_i", "_j"]
+    lx = dealt(left, "_i", "_bl", "_br", "_j").repartition(tasks, *on)
+    rx = dealt(right, "_j", "_br", "_bl", "_i").repartition(tasks, *on)
+    joined = lx.join(rx, on)
+    if symmetric:
+        joined = joined.where((F.col("_i") != F.col("_j")) | (F.col(first) < F.col(second)))
+    return joined.select(*left.columns, *[c for c in right.columns if c not in keys])
 
 
 def contact_pairs(flat: DataFrame) -> DataFrame:
@@ -95,9 +87,14 @@ def co_subscriber_pairs(members: DataFrame, block_rows: int = BLOCK_ROWS) -> Dat
     """
     l = members.select(F.col("user_id").alias("user_left"), "channel_id")
     r = members.select(F.col("user_id").alias("user_right"), "channel_id")
-    pairs = blocked_join(l, r, ["channel_id"], block_rows).where(F.col("user_left") < F.col("user_right"))
-    return pairs.groupBy("user_left", "user_right").agg(
-        F.count(F.lit(1)).cast("bigint").alias("shared_channels")
+    pairs = blocked_join(l, r, ["channel_id"], block_rows, symmetric=True)
+    return pairs.groupBy(*_ordered_pair()).agg(F.count(F.lit(1)).cast("bigint").alias("shared_channels"))
+
+
+def _ordered_pair() -> tuple[Column, Column]:
+    return (
+        F.least("user_left", "user_right").alias("user_left"),
+        F.greatest("user_left", "user_right").alias("user_right"),
     )
 
 
@@ -116,103 +113,55 @@ def _cells(df: DataFrame, side: float) -> DataFrame:
     )
 
 
+# A cube and half of its 26 neighbours: every pair of adjacent cubes is met from one side only.
+_FORWARD = [o for o in product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
+
+
 def nearby_pairs(
     points: DataFrame,
     radius_km: float = 1.0,
     same_zone: bool = True,
     block_rows: int = BLOCK_ROWS,
+    sharing: str | None = None,
 ) -> DataFrame:
-    """Unordered pairs of points at most ``radius_km`` apart (great circle).
+    """Unordered pairs of users at most ``radius_km`` apart (great circle).
 
     ``points`` has user_id, lat, lon, city (one row per user).  Points are
     mapped to the unit sphere and bucketed into cubes whose side is the chord
     of the radius; two points within the radius are in the same or adjacent
-    cubes, so one side is copied to its 27 surrounding cubes and joined on the
+    cubes, so one side is copied to its own cube and the 13 forward neighbours and joined on the
     cube (and the town, with ``same_zone``), then the exact distance decides.
-    A chord is never longer than its arc, so no pair is lost.
+    A chord is never longer than its arc, so no pair is lost.  With ``sharing``, a column of ``points`` that may give a
+    user several rows, only users with a common value meet, once for each.
     Output: user_left < user_right, city_left, city_right, distance_km.
     """
     side = chord_for_km(radius_km) * (1.0 + 1e-9)
     if not math.isfinite(side) or side <= 0:
         raise ValueError("radius_km must be positive")
-    pts = _cells(points.select("user_id", "lat", "lon", "city"), side)
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    left = pts.select(
-        F.col("user_id").alias("user_left"),
-        F.col("lat").alias("lat_left"),
-        F.col("lon").alias("lon_left"),
-        F.col("city").alias("city_left"),
-        F.explode(offsets).alias("_dx"),
-        "_cx",
-        "_cy",
-        "_cz",
-    )
-    left = (
-        left.select("*", F.explode(offsets).alias("_dy"))
-        .select("*", F.explode(offsets).alias("_dz"))
-        .select(
-            "user_left",
-            "lat_left",
-            "lon_left",
-            "city_left",
-            (F.col("_cx") + F.col("_dx")).alias("_kx"),
-            (F.col("_cy") + F.col("_dy")).alias("_ky"),
-            (F.col("_cz") + F.col("_dz")).alias("_kz"),
-            F.col("city_left").alias("_kc") if same_zone else F.lit("").alias("_kc"),
-        )
-    )
-    right = pts.select(
-        F.col("user_id").alias("user_right"),
-        F.col("lat").alias("lat_right"),
-        F.col("lon").alias("lon_right"),
-        F.col("city").alias("city_right"),
-        F.col("_cx").alias("_kx"),
-        F.col("_cy").alias("_ky"),
-        F.col("_cz").alias("_kz"),
-        F.col("city").alias("_kc") if same_zone else F.lit("").alias("_kc"),
-    )
-    keys = ["_kx", "_ky", "_kz", "_kc"]
-    cand = blocked_join(left, right, keys, block_rows).where(F.col("user_left") < F.col("user_right"))
-    dist = haversine_km("lat_left", "lon_left", "lat_right", "lon_right")
-    return (
-        cand.select("user_left", "user_right", "city_left", "city_right", dist.alias("distance_km"))
-        .where(F.col("distance_km") <= F.lit(radius_km))
-    )
-
-
-def located_pairs(pairs: DataFrame, last_loc: DataFrame, radius_km: float, same_zone: bool) -> DataFrame:
-    """Pairs (user_left, user_right) with both users' last positions attached,
-    kept when within ``radius_km`` (and in the same town with ``same_zone``)."""
-    l = last_loc.select(
-        F.col("user_id").alias("user_left"), F.col("lat").alias("lat_left"), F.col("lon").alias("lon_left"),
-        F.col("city").alias("city_left"),
-    )
-    r = last_loc.select(
-        F.col("user_id").alias("user_right"), F.col("lat").alias("lat_right"), F.col("lon").alias("lon_right"),
-        F.col("city").alias("city_right"),
-    )
-    both = pairs.select("user_left", "user_right").join(l, "user_left").join(r, "user_right")
-    if same_zone:
-        both = both.where(F.col("city_left") == F.col("city_right"))
+    extra = [sharing] if sharing else []
+    pts = _cells(points.select("user_id", "lat", "lon", "city", *extra), side)
+    town = F.col("city") if same_zone else F.lit("")
+    cubes = F.array(*[F.struct(*[(F.col(c) + d).alias(c) for c, d in zip(("_cx", "_cy", "_cz"), o)]) for o in _FORWARD])
+
+    def named(which: str) -> list[Column]:
+        return [F.col(c).alias(f"{c.removesuffix('_id')}_{which}") for c in ("user_id", "lat", "lon", "city")]
+
+    own = F.struct("_cx", "_cy", "_cz")
+    left = pts.select(*named("left"), *extra, town.alias("_town"), own.alias("_own"), F.explode(cubes).alias("_cube"))
+    right = pts.select(*named("right"), *extra, town.alias("_town"), own.alias("_cube"))
+    cand = blocked_join(left, right, ["_cube", "_town", *extra], block_rows)
+    cand = cand.where((F.col("_own") != F.col("_cube")) | (F.col("user_left") < F.col("user_right")))
     dist = haversine_km("lat_left", "lon_left", "lat_right", "lon_right")
-    return both.select("user_left", "user_right", "city_left", "city_right", dist.alias("distance_km")).where(
-        F.col("distance_km") <= F.lit(radius_km)
+    near = cand.withColumn("distance_km", dist).where(F.col("distance_km") <= F.lit(radius_km))
+    turned = F.col("user_left") > F.col("user_right")
+    return near.select(
+        *_ordered_pair(),
+        F.when(turned, F.col("city_right")).otherwise(F.col("city_left")).alias("city_left"),
+        F.when(turned, F.col("city_left")).otherwise(F.col("city_right")).alias("city_right"),
+        "distance_km",
     )
 
 
-def shared_channel_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs (user_left, user_right, ...) whose users share a channel.
-
-    Each pair is joined to the left user's channels and kept if the right user
-    is a member of one of them: no per-user channel set is ever collected.
-    """
-    lm = members.select(F.col("user_id").alias("user_left"), F.col("channel_id").alias("_ch"))
-    rm = members.select(F.col("user_id").alias("user_right"), F.col("channel_id").alias("_ch"))
-    keys = ["user_left", "user_right"]
-    hits = pairs.select(*keys).join(lm, "user_left").join(rm, ["user_right", "_ch"], "left_semi")
-    return pairs.join(hits.select(*keys).distinct(), keys, "left_semi")
-
-
 def friend_recommendations(
     last_loc: DataFrame,
     contacts: DataFrame,
@@ -222,29 +171,18 @@ def friend_recommendations(
     same_zone: bool = True,
     block_rows: int = BLOCK_ROWS,
     with_distance: bool = False,
-    order: str = "nearby_first",
 ) -> DataFrame:
     """Pairs last seen within ``radius_km`` who share a channel and never wrote
     to each other.
 
-    By default the spatial join runs first (it is the most selective when
-    channels are large), then the shared channel test, then the anti-join
-    with contacts.  ``order="channel_first"`` starts from co-subscriber pairs
-    instead, which is cheaper when channels are small and crowds dense.  The
-    conditions are a conjunction, so both orders give the same answer.  ``zone_id`` is
+    Users meet by place and channel in one join, so neither a crowd nor a large channel is paired up on its own;
+    pairs with several common channels are merged before the anti-join with contacts.  ``zone_id`` is
     the left user's town; ``local_time`` is the left user's last event time
     in that town's zone.  ``last_loc`` must carry ``timezone``.
     """
-    if order == "nearby_first":
-        near = nearby_pairs(last_loc, radius_km, same_zone, block_rows)
-        near = shared_channel_pairs(near, members)
-        near = near.join(contacts, ["user_left", "user_right"], "left_anti")
-    elif order == "channel_first":
-        near = located_pairs(
-            uncontacted_pairs(co_subscriber_pairs(members, block_rows), contacts), last_loc, radius_km, same_zone
-        )
-    else:
-        raise ValueError(f"unknown order {order!r}")
+    placed = last_loc.join(members.select("user_id", "channel_id"), "user_id")
+    near = nearby_pairs(placed, radius_km, same_zone, block_rows, sharing="channel_id")
+    near = near.dropDuplicates(["user_left", "user_right"]).join(contacts, ["user_left", "user_right"], "left_anti")
     ll = last_loc.select(
         F.col("user_id").alias("user_left"), F.col("event_ts").alias("_ts"), F.col("timezone").alias("_tz")
     )

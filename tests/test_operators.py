@@ -256,15 +256,15 @@ def test_friend_recommendations_respect_every_condition(spark):
 
 
 @pytest.mark.parametrize("same_zone", [True, False])
-def test_friend_orders_agree(spark, data_dir, same_zone):
+def test_friends_are_nearby_co_subscribers_without_contact(spark, data_dir, same_zone):
     from geomarts.plans.lake import Lake
 
     lake = Lake(spark, f"{data_dir}/sf0.001")
-    stamp = dt.datetime(2022, 7, 1)
-    args = (lake.last_location, lake.contacts, lake.members, stamp)
-    a = {tuple(r) for r in social.friend_recommendations(*args, same_zone=same_zone).collect()}
-    b = {tuple(r) for r in social.friend_recommendations(*args, same_zone=same_zone, order="channel_first").collect()}
-    assert a == b and len(a) > 0
+    args = (lake.last_location, lake.contacts, lake.members, dt.datetime(2022, 7, 1))
+    got = [tuple(r)[:2] for r in social.friend_recommendations(*args, same_zone=same_zone, block_rows=7).collect()]
+    near = {tuple(r)[:2] for r in social.nearby_pairs(lake.last_location, same_zone=same_zone).collect()}
+    strangers = social.uncontacted_pairs(social.co_subscriber_pairs(lake.members), lake.contacts)
+    assert sorted(got) == sorted(near & {tuple(r)[:2] for r in strangers.collect()}) and got
 
 
 @pytest.mark.parametrize("hours_apart", [0, 1, 5, 30])

@@ -54,3 +54,13 @@ def test_no_python_evaluation(spark, data_dir, name):
     p = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in p
+
+
+def test_crowds_are_dealt_out_before_they_are_copied(spark):
+    members = spark.range(5000).selectExpr("id AS user_id", "id % 2 AS channel_id")
+    nodes = plan(social.co_subscriber_pairs(members, block_rows=100)).split("\n")
+    copies = [i for i, line in enumerate(nodes) if "Generate" in line and "explode" in line]
+    assert copies
+    for i in copies:
+        exchange = next(line for line in nodes[i:] if "hashpartitioning" in line)
+        assert "_i#" in exchange or "_j#" in exchange
