@@ -212,13 +212,20 @@ def _senders(df: DataFrame) -> DataFrame:
     return df.where((F.col("event_type") == "message") & F.col("user_id").isNotNull()).select("user_id")
 
 
-class IncrementalZoneMart:
-    """The zone mart kept current by recomputing only the months a day touches.
+def touched_months(day: dt.date, before: DataFrame, after: DataFrame) -> set[dt.date]:
+    """The day's own month, and the months of registrations that it moved, added or removed.
 
-    A day touches its own month, plus the months of the old and new first
-    messages of every user who wrote that day (a late message can move a
-    registration to another month, and a re-sent day can remove one).
+    A late message can move a registration to another month, and a re-sent day can remove one; a user who
+    registered earlier and writes again touches nothing else.
     """
+    old, new = (regs.select("user_id", "date", "zone_id") for regs in (before, after))
+    changed = old.subtract(new).unionByName(new.subtract(old)).select(month_start("date")).distinct()
+    # Months are bounded by the calendar, so they come to the driver.
+    return {r[0] for r in changed.collect() if r[0] is not None} | {day.replace(day=1)}
+
+
+class IncrementalZoneMart:
+    """The zone mart kept current by recomputing only the months a day touches."""
 
     def __init__(self, spark: SparkSession, root: str, zone_table: DataFrame):
         self.spark = spark
@@ -248,12 +255,7 @@ class IncrementalZoneMart:
                 fresh_regs = activity.registrations(history.join(affected, "user_id", "left_semi"))
                 self.regs.write(prev_regs.join(affected, "user_id", "left_anti").unionByName(fresh_regs), run)
             regs = self.regs.read(run, _REG_SCHEMA)
-            moved = prev_regs.join(affected, "user_id", "left_semi").select("date").unionByName(
-                regs.join(affected, "user_id", "left_semi").select("date")
-            )
-            # Touched months are bounded by the calendar, so they come to the driver.
-            months = {r[0] for r in moved.select(month_start("date")).distinct().collect() if r[0] is not None}
-            months.add(day.replace(day=1))
+            months = touched_months(day, prev_regs, regs)
             month_list = sorted(months)
             in_months = month_start("date").isin(*month_list)
             feed = activity.activity_feed(history.where(in_months), regs.where(in_months))

@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming state on disk, since some streams keep a row per event.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # PySpark records a Python call site for every Column call by default;
     # plans here build thousands of expressions, so skip that bookkeeping.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

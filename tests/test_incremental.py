@@ -71,3 +71,15 @@ def test_incremental_marts_equal_a_rebuild(spark, tmp_path):
     assert 3 not in {r["user_id"] for r in user.read(last).collect()}
     regs = {r["month"]: r["n"] for r in zone.read(last).groupBy("month").agg(F.sum("week_user").alias("n")).collect()}
     assert regs == {dt.date(2022, 5, 1): 1, dt.date(2022, 6, 1): 2}
+
+
+def test_only_months_with_changed_registrations_are_touched(spark):
+    from geomarts.plans.refresh import touched_months
+
+    schema = "user_id bigint, message_id bigint, registration_ts timestamp_ntz, date date, zone_id string"
+    april, may, june = (dt.date(2022, m, 5) for m in (4, 5, 6))
+    before = spark.createDataFrame([(1, 1, None, april, "A"), (2, 2, None, may, None)], schema)
+    after = spark.createDataFrame([(1, 1, None, april, "A"), (2, 2, None, may, None), (3, 3, None, june, "B")], schema)
+    assert touched_months(june, before, after) == {june.replace(day=1)}
+    moved = spark.createDataFrame([(1, 9, None, april, "A"), (2, 8, None, april, None)], schema)
+    assert touched_months(june, before, moved) == {d.replace(day=1) for d in (april, may, june)}
