@@ -33,7 +33,6 @@ ZONE_MART_COLUMNS = [
     "month_user",
 ]
 
-FRIEND_MART_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
 
 
 def user_geo_mart(geocoded: DataFrame, min_days: int = 27) -> DataFrame:

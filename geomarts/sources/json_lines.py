@@ -50,12 +50,6 @@ def _accepted() -> Column:
     return F.coalesce((F.size("_a") == 1) & F.col("_a")[0].isNotNull(), F.lit(False))
 
 
-def is_readable(line="line") -> Column:
-    """True when the line is exactly one complete JSON object."""
-    arr = F.try_variant_get(_wrapped(F.col(line) if isinstance(line, str) else line), "$", _LINE_AS_ARRAY)
-    return F.coalesce((F.size(arr) == 1) & arr[0].isNotNull(), F.lit(False))
-
-
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
