@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,15 +90,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            other = pa.array([counterfactual(t or "") for t in texts.to_pylist()], pa.string())
+            swapped = [(t, counterfactual(t or "")) for t in texts.to_pylist()]
+            changed = pa.array([(t or "") != other for t, other in swapped], pa.bool_())
+            other = pa.compute.if_else(changed, _packed(pa.array([o for _, o in swapped], pa.string())), None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic").cast(pa.int32()), _packed(texts), _packed(other)], names=["toxic", "own", "other"]
+                [batch.column("toxic").cast(pa.int32()), _packed(texts), other], names=["toxic", "own", "other"]
             )
 
     found = rows.mapInArrow(extract, "toxic int, own binary, other binary").toArrow()
     target = found["toxic"].to_numpy().astype(np.float64)
-    own = [np.frombuffer(x, np.int32) for x in found["own"].to_pylist()]
-    other = [np.frombuffer(x, np.int32) for x in found["other"].to_pylist()]
+    own = [np.frombuffer(x.as_buffer(), np.int32) for x in found["own"]]
+    other = [np.frombuffer(x.as_buffer(), np.int32) if x.is_valid else None for x in found["other"]]
     return _fit(target, own, other)
 
 
@@ -143,9 +146,11 @@ def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *parts]) + model.bias, -500, 500)))
 
 
-def _fit(target: np.ndarray, own: list[np.ndarray], other: list[np.ndarray]) -> ToxicityModel:
+def _fit(target: np.ndarray, own: list[np.ndarray], other: list[np.ndarray | None]) -> ToxicityModel:
     """Logistic regression with the fairness term, by gradient steps scaled per feature (Adam).
 
+    ``own`` holds the features of each text, ``other`` those of its counterfactual, if it has one.
+
     Each feature enters with its log ratio of frequency in toxic and other
     texts, and only if that ratio tells them apart; so the many words that say nothing add no noise
     to long texts.
@@ -153,13 +158,14 @@ def _fit(target: np.ndarray, own: list[np.ndarray], other: list[np.ndarray]) ->
     toxic = target > 0
     if not toxic.any():
         return ToxicityModel(np.zeros(1 << FEATURE_BITS), -500.0)
-    column, row = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
+    column, row = np.concatenate(own), np.repeat(np.arange(len(own), dtype=np.int32), [len(x) for x in own])
     with_, without = (np.bincount(column[flag[row]], minlength=1 << FEATURE_BITS) for flag in (toxic, ~toxic))
     ratio = np.log((with_ + 0.5) / (toxic.sum() + 1)) - np.log((without + 0.5) / ((~toxic).sum() + 1))
     ratio[(np.abs(ratio) < LEAST_RATIO) | (with_ + without < 3)] = 0
-    column, row = column[ratio[column] != 0], row[ratio[column] != 0]
+    telling = ratio[column] != 0
+    column, row = column[telling], row[telling]
 
-    sides = [(np.setdiff1d(a, b), np.setdiff1d(b, a)) for a, b in zip(own, other, strict=True) if not np.array_equal(a, b)]
+    sides = [(np.setdiff1d(a, b), np.setdiff1d(b, a)) for a, b in zip(own, other, strict=True) if b is not None]
     moved = np.concatenate([np.zeros(0, int), *(np.concatenate(s) for s in sides)]).astype(int)
     sign = np.concatenate([np.zeros(0), *(np.repeat([1.0, -1.0], [len(a), len(b)]) for a, b in sides)])
     pair = np.repeat(np.arange(len(sides)), [len(a) + len(b) for a, b in sides])
