@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.calendar import utc_stamp, week_start
 from geomarts.functions.geo import chord_for_km, haversine_km, local_time, unit_xyz
 from geomarts.operators.components import component_labels
+from geomarts.session import checkpoint_root
 
 BLOCK_ROWS = 1024
 PAIRS_PER_TASK = 4_000_000
@@ -37,7 +38,8 @@ def blocked_join(
     first, second = left.columns[0], right.columns[0]
     nl = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
     nr = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
-    sizes = nl.join(nr, keys)
+    checkpoint_root(left.sparkSession)
+    sizes = nl.join(nr, keys).checkpoint()
     pairs = sizes.agg(F.sum(F.col("_nl").cast("double") * F.col("_nr"))).first()[0] or 0
     least = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(least, math.ceil(pairs / PAIRS_PER_TASK))

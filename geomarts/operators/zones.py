@@ -79,15 +79,13 @@ def nearest_zone(flat: DataFrame, zones: DataFrame | TownList) -> DataFrame:
     towns = zones if isinstance(zones, TownList) else TownList(zones)
     cols = flat.columns
     placed = flat.withColumn("_cell", F.when(is_located(), _cell("lat", "lon")))
-    distance = lambda z: haversine_km("lat", "lon", z["lat"], z["lon"])
-    best = F.array_min(
-        F.transform(
-            "_towns",
-            lambda z: F.struct(
-                F.round(distance(z), 9).alias("rank"), z["city"].alias("city"), distance(z).alias("km"), z["timezone"].alias("timezone")
-            ),
-        )
+    measured = F.transform(
+        "_towns", lambda z: F.struct(haversine_km("lat", "lon", z["lat"], z["lon"]).alias("km"), z["city"], z["timezone"])
+    )
+    ranked = F.transform(
+        measured, lambda z: F.struct(F.round(z["km"], 9).alias("rank"), z["city"], z["km"], z["timezone"])
     )
+    best = F.array_min(ranked)
     found = placed.join(towns.cells, "_cell", "left").select(*cols, best.alias("_best"))
     return found.select(
         *cols,

@@ -129,10 +129,14 @@ class Lake:
     def base(self) -> DataFrame:
         """Flat events (plus reaction_type) with city, distance_km and timezone."""
         near = zones.nearest_zone(ev.flatten(self.deduped, keep=("reaction_type",)), self.zones)
+        return self._written(near, "base")
+
+    def _written(self, table: DataFrame, name: str) -> DataFrame:
+        """A table that several jobs or several sides of a join read, written once if the lake materializes."""
         if not self.materialize:
-            return near
-        path = work_dir(self.spark, "base")
-        near.write.mode("overwrite").parquet(path)
+            return table
+        path = work_dir(self.spark, name)
+        table.write.parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -156,15 +160,15 @@ class Lake:
     @cached_property
     def last_location(self) -> DataFrame:
         """Each user's latest geocoded row, with timezone."""
-        return mobility.last_location(self.geocoded)
+        return self._written(mobility.last_location(self.geocoded), "last-location")
 
     @cached_property
     def members(self) -> DataFrame:
-        return ev.memberships(self.flat)
+        return self._written(ev.memberships(self.flat), "members")
 
     @cached_property
     def contacts(self) -> DataFrame:
-        return social.contact_pairs(self.flat)
+        return self._written(social.contact_pairs(self.flat), "contacts")
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> tuple:
