@@ -164,3 +164,25 @@ def test_shared_base_is_rebuilt_when_inputs_change(spark, data_dir, tmp_path):
     time.sleep(1.1)
     shutil.copyfile(f"{data_dir}/sf0.01/cities.parquet", folder / "cities.parquet")
     assert Lake.shared(spark, str(folder)) is not first
+
+
+def test_town_file_with_quoted_fields_and_bare_carriage_returns(spark, tmp_path):
+    from geomarts.sources import cities
+
+    text = 'id;city;geo_lat;geo_lon;timezone\r1;" The ""X""; é ";-33,5;151,25;Australia/Sydney\r2;Plain;1;2;UTC\r'
+    (tmp_path / "towns.csv").write_bytes(text.encode())
+    got = cities.zones_from_cities(cities.read_cities_csv(spark, str(tmp_path / "towns.csv"))).collect()
+    assert [tuple(r) for r in got] == [(1, 'The "X"; é', -33.5, 151.25, "Australia/Sydney"), (2, "Plain", 1.0, 2.0, "UTC")]
+
+
+def test_exported_route_reads_as_json_in_standard_csv(spark, tmp_path):
+    import csv
+    import json
+
+    from geomarts.plans import export
+
+    export.export_csv(spark.createDataFrame([(1, ["A \"q\"", "B, c"], None)], "u int, r array<string>, n string"), str(tmp_path / "m"))
+    (part,) = (tmp_path / "m").glob("part-*")
+    with part.open(newline="") as file:
+        (row,) = csv.DictReader(file)
+    assert json.loads(row["r"]) == ['A "q"', "B, c"] and row["n"] == ""
