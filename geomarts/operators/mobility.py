@@ -100,9 +100,9 @@ def travel_route(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
     """Towns in event order with consecutive repeats merged, and their count.
 
     Inside each (user, bucket) only the rows whose town differs from the
-    previous row's are kept; the first row of every bucket is kept too.  The
-    kept rows of a user (route changes plus one per active bucket) are sorted
-    by event order and repeats at bucket joins are merged.
+    previous row's are kept; the first row of every bucket is kept too.  Each
+    bucket's towns are put in order first, so a user's route meets as one small entry per active
+    bucket; repeats at bucket joins are merged.
     """
     w = _in_bucket_window()
     starts = (
@@ -110,10 +110,10 @@ def travel_route(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
         .withColumn("_prev", F.lag("city").over(w))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("city")))
     )
-    seq = starts.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(_order_struct("city"))).alias("_runs")
-    )
-    cities = F.transform("_runs", lambda r: r["city"])
+    ordered = F.sort_array(F.collect_list(_order_struct("city")))
+    per_bucket = starts.groupBy("user_id", "_bucket").agg(F.transform(ordered, lambda r: r["city"]).alias("_towns"))
+    seq = per_bucket.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("_bucket", "_towns"))).alias("_runs"))
+    cities = F.flatten(F.transform("_runs", lambda r: r["_towns"]))
     return (
         seq.select("user_id", cities.alias("_c"))
         .select(

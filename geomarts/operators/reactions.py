@@ -66,12 +66,12 @@ def message_reaction_zones(flat: DataFrame, geocoded: DataFrame) -> DataFrame:
     )
 
 
-def zone_attribution_asof(flat: DataFrame, geocoded: DataFrame, bucket: str = "day") -> DataFrame:
+def zone_attribution_asof(flat: DataFrame, geocoded: DataFrame, bucket: str = "hour") -> DataFrame:
     """Each timed reaction or subscription placed in the town its author last
     wrote a located message from, at or before the event (an as-of join).
 
     Events and timed geocoded messages of a user are merged in time order
-    inside (user, day) buckets, where a running ``last`` carries the latest
+    inside (user, hour) buckets, where a running ``last`` carries the latest
     town forward; the town a bucket starts with comes from the previous
     buckets' last messages, a window over one summary row per active bucket.
     No window ever spans a user's whole history.
