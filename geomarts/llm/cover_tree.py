@@ -109,7 +109,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     checkpoint_root(vectors.sparkSession)
     values = F.col("embedding").cast("array<double>")
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & F.exists(values, lambda x: x != 0)
-    rows = vectors.select("vec_id", "label", F.when(F.expr("vec_id IS NOT NULL AND label IS NOT NULL") & sound, values).alias("vector"))
+    sound = F.expr("vec_id IS NOT NULL AND label IS NOT NULL") & sound
+    rows = vectors.select("vec_id", "label", F.when(sound, values).alias("vector"))
     distinct = rows.where("vector IS NOT NULL").groupBy("label", "vector")
     distinct = distinct.agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
     distinct = distinct.withColumn("node", F.monotonically_increasing_id()).checkpoint()

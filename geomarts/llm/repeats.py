@@ -153,7 +153,10 @@ def _repeated_texts(windows: Windows, text: np.ndarray, doc: np.ndarray) -> np.n
 
 
 def _ask(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per run; those that repeat a text of their own chunk are settled and travel, marked by text 0, under a key that spreads them."""
+    """One row per run.
+
+    Runs that repeat a text of their own chunk are settled; they travel, marked by text 0, under a key that spreads them.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
