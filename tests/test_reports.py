@@ -6,7 +6,7 @@ import statistics
 
 import pytest
 
-from geomarts.operators import events, mobility, reactions, social
+from geomarts.operators import activity, events, mobility, reactions, social
 from geomarts.schemas import STORE_SCHEMA
 from tests.test_operators import GEO_SCHEMA, hav
 
@@ -117,3 +117,34 @@ def test_resent_day_changes_counts_each_row_once(spark):
     resent = [row("a", 1.0), row("a", 5.0), row("b", 3.0), row("b", 3.0), row("d", None)]
     got = events.resent_day_changes(spark.createDataFrame(first, STORE_SCHEMA), spark.createDataFrame(resent, STORE_SCHEMA))
     assert sorted(map(tuple, got.collect()), key=str) == [(day, "message", 4, 5, 1, 2, 1, 2), (day, None, 1, 0, 0, 0, 1, 0)]
+
+
+def test_late_arrivals_count_days_between_event_and_delivery(spark):
+    day = dt.date(2024, 1, 10)
+    times = [dt.datetime(2024, 1, 10, 23), dt.datetime(2024, 1, 9, 23, 59), dt.datetime(2024, 1, 3), None, dt.datetime(2024, 1, 11)]
+    flat = [("message", 1, None, None, t, day) for t in times] + [("reaction", 1, None, None, None, day)]
+    got = events.late_arrivals(spark.createDataFrame(flat, FLAT)).collect()
+    assert sorted(map(tuple, got)) == [(day, "message", 5, 2, 7), (day, "reaction", 1, 0, None)]
+
+
+def test_dormant_users_are_idle_for_more_than_the_limit(spark):
+    last = dt.date(2024, 3, 31)
+
+    def seen(user, days, timed=True):
+        day = last - dt.timedelta(days)
+        return ("message", user, None, None, dt.datetime.combine(day, dt.time(5)) if timed else None, day)
+
+    late = ("reaction", 4, None, None, dt.datetime(2024, 1, 1), last)  # delivered late: the event's own day counts
+    flat = [seen(1, 0), seen(2, 30), seen(3, 31, timed=False), seen(3, 80), late, seen(None, 90)]
+    got = events.dormant_users(spark.createDataFrame(flat, FLAT)).collect()
+    assert sorted(map(tuple, got)) == [(3, last - dt.timedelta(31), 31), (4, dt.date(2024, 1, 1), 90)]
+
+
+def test_group_chats_break_ties_by_name_and_keep_unlocated_groups(spark):
+    rows = [("message", 7, 1, "B", 1), ("message", 7, 1, "A", 3), ("message", 7, None, None, None), ("message", 8, 2, None, 2)]
+    rows += [("reaction", 7, 5, "B", 9), ("message", None, 5, "B", 9)]
+    near = [(t, g, u, c, None if m is None else START + dt.timedelta(minutes=m)) for t, g, u, c, m in rows]
+    schema = "event_type string, group_id bigint, user_id bigint, city string, event_ts timestamp_ntz"
+    got = activity.group_chat_activity(spark.createDataFrame(near, schema)).collect()
+    at = lambda m: START + dt.timedelta(minutes=m)
+    assert sorted(map(tuple, got)) == [(7, 3, 1, at(1), at(3), "A"), (8, 1, 1, at(2), at(2), None)]
