@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +34,92 @@ TEMPLATES = [
     ("Proprietary", "All rights reserved."),
 ]
 
+_GNU = [
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+]
+_GNU_TERMS = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published "
+    "by the Free Software Foundation, either version {2} of the License, or (at your option) any later version."
+)
+_GNU_REST = (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details. You should have "
+    "received a copy of the GNU {1} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+_APACHE_TERMS = (
+    'the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+)
+_APACHE_REST = (
+    ' Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an '
+    '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+    "specific language governing permissions and limitations under the License."
+)
+_APACHE_FOUNDATION = (
+    "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file "
+    "distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to you under "
+)
+
+# Standard file headers, whole and by paragraph, and the titles of licences that share their wording.
+HEADERS = [
+    *((gnu[0], f"GNU {gnu[1]} Version {gnu[2]}, {gnu[3]}") for gnu in _GNU),
+    *((gnu[0], _GNU_TERMS.format(*gnu)) for gnu in _GNU),
+    *((gnu[0], (_GNU_TERMS + _GNU_REST).format(*gnu)) for gnu in _GNU),
+    ("Apache-2.0", "Licensed under " + _APACHE_TERMS),
+    ("Apache-2.0", "Licensed under " + _APACHE_TERMS + _APACHE_REST),
+    ("Apache-2.0", _APACHE_FOUNDATION + _APACHE_TERMS),
+    ("Apache-2.0", _APACHE_FOUNDATION + _APACHE_TERMS + _APACHE_REST),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+]
+
 _TERM = "[a-z0-9]+"
+# The comment that a file opens with, in the usual comment styles.
+_HEADER = (
+    r"(?is)^\s*+(?:(?:#|//|--|;|%|\x22(?!\x22{2})|dnl\b|rem\b|<\?)[^\n]*+\s*+|/\*.*?\*/\s*+|<!--.*?-->\s*+|\(\*.*?\*\)\s*+"
+    r"|\x22{3}.*?\x22{3}\s*+|\x27{3}.*?\x27{3}\s*+)*+"
+)
+_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+_SPDX = r"(?i)SPDX-License-Identifier:[ \t(]*([a-z0-9][a-z0-9.-]*)"
+# Any of these stands in every paragraph that grants or names a licence.
+_LEGAL = r"(?i)licen[sc]|copyright|permi|redistribut|warrant|rights|public domain"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 
 
-def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = LEAST_SIMILARITY) -> DataFrame:
+def standard_texts() -> list[tuple[str, str]]:
+    """Identifiers with the standard headers and the full licence texts."""
+    files = sorted(resources.files("geomarts.llm").joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    return HEADERS + [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files if file.name.endswith(".txt")]
+
+
+def scan_licenses(
+    files: DataFrame,
+    templates: list[tuple[str, str]] | None = None,
+    least: float = LEAST_SIMILARITY,
+    texts: list[tuple[str, str]] | None = None,
+) -> DataFrame:
     """The licence that applies to each file of a tree.
 
-    Every line of every file is compared with the templates by the cosine of
-    their TF-IDF vectors (weights from the templates; other terms weigh as much as the rarest).  The
-    file's own licence is that of its most similar line, if it reaches ``least``.  Files without one inherit
+    Texts are compared by the cosine of their TF-IDF vectors (weights from the templates; other terms weigh
+    as much as the rarest).  The widest part of a file that reaches ``least`` names its licence, by the most similar template:
+
+    1. the whole of a licence file, or the comment that another file opens with, against ``texts`` (``standard_texts``);
+    2. each paragraph that speaks of rights, against the same;
+    3. the first SPDX line, by its first identifier, without ``-only`` or ``-or-later``;
+    4. each line, against the one-line ``templates``, for notices inside long texts.
+
+    Files without a licence of their own inherit
     from the nearest directory above them that holds a licence file (LICENSE, COPYING, ...).
 
     ``files`` has doc_id, path (with ``/``) and text.  Output, one row per row: doc_id, path, license, similarity,
@@ -55,8 +133,17 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     checkpoint_root(files.sparkSession)
     vectors = TemplateVectors(templates or TEMPLATES, least)
     notices = F.filter(vectors.best_matches("text"), lambda x: -x["distance"] >= least)
-    best = F.array_min(notices)
-    scanned = files.select("doc_id", "path", _directory("path").alias("directory"), best.alias("best")).checkpoint()
+    parts = files.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        "path",
+        _directory("path").alias("directory"),
+        F.coalesce(_spdx(), F.array_min(notices)).alias("line"),
+        _blocks().alias("blocks"),
+    ).checkpoint()
+    named = _named_blocks(parts, TemplateVectors(texts or standard_texts(), least), least)
+    scanned = parts.drop("blocks").join(named, "row", "left")
+    scanned = scanned.select("doc_id", "path", "directory", F.coalesce("block", "line").alias("best")).checkpoint()
 
     holders = scanned.where(F.col("path").rlike(LICENSE_FILE) & F.col("best").isNotNull())
     holders = holders.groupBy("directory").agg(F.min(F.struct("path", "best.license")).alias("holder"))
@@ -87,6 +174,41 @@ def _directory(path: str) -> Column:
     return F.when(F.col(path).contains("/"), F.regexp_replace(path, "/[^/]*$", "")).when(F.col(path).isNotNull(), "")
 
 
+def _spdx() -> Column:
+    """The licence that an SPDX line names, as (distance, license)."""
+    name = F.regexp_replace(F.regexp_extract("text", _SPDX, 1), r"(?i)(-only|-or-later)?\.?$", "")
+    return F.when(F.length(name) > 0, F.struct(F.lit(-1.0).alias("distance"), name.alias("license")))
+
+
+def _blocks() -> Column:
+    """The parts of a text that are compared as a whole, with their rank: 0 for the licence file or header, 1 for paragraphs."""
+    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.col("text")).otherwise(F.regexp_extract("text", _HEADER, 0))
+    paragraphs = F.filter(F.split("text", _BLANK_LINE), lambda part: part.rlike(_LEGAL))
+    ranked = F.transform(paragraphs, lambda part: F.struct(F.lit(1).alias("rank"), part.alias("part")))
+    blocks = F.concat(F.array(F.struct(F.lit(0).alias("rank"), whole.alias("part"))), ranked)
+    return F.when(F.col("text").rlike(_LEGAL), blocks)
+
+
+def _named_blocks(parts: DataFrame, vectors: TemplateVectors, least: float) -> DataFrame:
+    """For each row with a block that reaches ``least``: the widest block's distance and licence.
+
+    Terms are counted in rows of their own, so a long licence text costs its length and no task holds a crowd.
+    """
+    blocks = parts.select("row", F.posexplode("blocks").alias("at", "block"))
+    terms = F.explode(F.regexp_extract_all(F.lower("block.part"), F.lit(f"({_TERM})"), F.lit(1)))
+    counts = blocks.select("row", "at", "block.rank", terms.alias("term")).groupBy("row", "at", "rank", "term").count()
+    weighted = counts.join(F.broadcast(vectors.table(parts)), "term", "left")
+    weight = F.col("count") * F.coalesce("weight", F.lit(vectors.rarest))
+    products = [F.sum(weight * F.col("shares")[i]).alias(f"p{i}") for i in range(len(vectors.names))]
+    sums = weighted.groupBy("row", "at", "rank").agg(F.sqrt(F.sum(weight * weight)).alias("norm"), *products)
+    options = [
+        F.struct((-F.coalesce(f"p{i}", F.lit(0.0)) / F.col("norm")).alias("distance"), F.lit(name).alias("license"))
+        for i, name in enumerate(vectors.names)
+    ]
+    best = sums.select("row", "rank", F.array_min(F.array(*options)).alias("block")).where(F.col("block.distance") <= -least)
+    return best.groupBy("row").agg(F.min(F.struct("rank", "block")).alias("best")).select("row", "best.block")
+
+
 class TemplateVectors:
     """The TF-IDF vectors of the templates, and the expression that compares a text's lines with them."""
 
@@ -107,6 +229,16 @@ class TemplateVectors:
         vectors = F.transform(terms, self._vector)
         return F.transform(F.transform(vectors, _with_norm), self._best)
 
+    def table(self, like: DataFrame) -> DataFrame:
+        """One row per term: its weight, and its share in the unit vector of each template."""
+        norms = [math.sqrt(sum(w * w for w in vector.values())) for vector in self.vectors]
+        rows = [
+            {"term": t, "weight": w, "shares": [vector.get(t, 0.0) / n for vector, n in zip(self.vectors, norms, strict=True)]}
+            for t, w in self.weights.items()
+        ]
+        parsed = F.from_json(F.lit(json.dumps(rows)), "array<struct<term:string,weight:double,shares:array<double>>>")
+        return like.sparkSession.range(1).select(F.inline(parsed))
+
     def _vector(self, terms: Column) -> Column:
         weights = F.create_map(*(F.lit(x) for pair in self.weights.items() for x in pair))
 

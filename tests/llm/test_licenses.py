@@ -1,4 +1,4 @@
-from geomarts.llm.licenses import scan_licenses
+from geomarts.llm.licenses import scan_licenses, standard_texts
 
 ROWS = [
     (1, "repo/LICENSE", "Apache License\nVersion 2.0, January 2004\nApache License Version 2.0, January 2004"),
@@ -34,3 +34,52 @@ def test_notices_and_nearest_license_file(spark):
         (11, "other/w.c"): ("Proprietary", "notice", None),
     }
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+GPL_3_HEADER = """#!/usr/bin/env python
+# Tool that counts words
+# Copyright (C) 2020 Jane Doe
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+
+import sys
+"""
+FOUNDATION_HEADER = """/*
+ * Licensed to the Apache Software Foundation (ASF) under one or more
+ * contributor license agreements.  See the NOTICE file distributed with
+ * this work for additional information regarding copyright ownership.
+ * The ASF licenses this file to You under the Apache License, Version 2.0
+ * (the "License"); you may not use this file except in compliance with
+ * the License.  You may obtain a copy of the License at
+ *
+ *    http://www.apache.org/licenses/LICENSE-2.0
+ */
+package a;
+"""
+
+
+def test_headers_and_whole_license_texts(spark):
+    texts = {name: text for name, text in standard_texts() if len(text) > 600}
+    rows = [(name, f"{name}/LICENSE", f"Copyright (c) 2020 Jane Doe\nAll rights reserved.\n\n{text}") for name, text in texts.items()]
+    rows += [(name, f"{name}/below.txt", "no notice") for name in texts]
+    rows += [
+        ("GPL-3.0", "a.py", GPL_3_HEADER),
+        ("GPL-3.0", "plain.txt", "Some words first.\n\n" + GPL_3_HEADER.replace("# ", "").replace("#\n", "\n")),
+        ("Apache-2.0", "a.java", FOUNDATION_HEADER),
+        ("Apache-2.0", "b.c", "// SPDX-License-Identifier: Apache-2.0\nint main;"),
+        ("GPL-2.0", "c.c", "/* All rights reserved. */\n/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        ("GPL-2.0", "d/COPYING", "        GNU GENERAL PUBLIC LICENSE\n           Version 2, June 1991\n"),
+        ("LGPL-3.0", "e/COPYING", "     GNU LESSER GENERAL PUBLIC LICENSE\n         Version 3, 29 June 2007\n"),
+        ("BSD-2-Clause", "f.c", "/*\n * " + texts["BSD-2-Clause"].replace("\n", "\n * ") + "*/\nint x;"),
+    ]
+    files = spark.createDataFrame(rows, "doc_id string, path string, text string")
+    wrong = [(r.doc_id, r.path, r.license, r.similarity) for r in scan_licenses(files).collect() if r.license != r.doc_id]
+    assert not wrong
