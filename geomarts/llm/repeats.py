@@ -13,7 +13,9 @@ consecutive windows mostly share one, so a run of windows travels as one row:
 
 Frequent passages stay cheap: a task settles what its own texts decide and sends on
 one row per distinct text, so a passage that a third of the corpus holds gives each
-task one row, and no task a crowd.
+task one row, and no task a crowd.  Around such a passage every text differs, so its parts
+make no anchors: windows take one that is rare, and windows of frequent parts
+alone meet under their own hash.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from geomarts.llm.text import (
     Chunk,
     byte_codes,
     chunks,
+    member,
     mixed,
     rolling,
     sliding_minimum,
@@ -42,6 +45,9 @@ from geomarts.llm.text import (
 
 NO_ID = (1 << 63) - 1
 BLOCK_BYTES = 2 << 20
+# Parts that stand in more documents than this make no anchors; one document of SAMPLE is counted to find them.
+CROWD = 1 << 15
+SAMPLE = 256
 
 Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -84,7 +90,7 @@ def spans(docs: DataFrame, windows: Windows, compare: Compare) -> DataFrame:
     with the token where each run's anchor stands and the id of its document,
     and says for every window in turn whether it repeats an earlier one.
     """
-    asked = docs.mapInArrow(_ask(windows), "key bigint, text bigint, id bigint, tie int, place bigint")
+    asked = docs.mapInArrow(_ask(windows, frequent_parts(docs, windows)), "key bigint, text bigint, id bigint, tie int, place bigint")
     settled = asked.repartition("key").mapInArrow(_settle(windows), "id bigint, tie int, place bigint, known boolean")
     by_doc = settled.where("NOT known").groupBy("id", "tie").agg(F.collect_list("place").alias("places"))
     fetched = docs.join(by_doc, ["id", "tie"], "left").mapInArrow(
@@ -100,6 +106,29 @@ def spans(docs: DataFrame, windows: Windows, compare: Compare) -> DataFrame:
     return docs.join(ranges, ["id", "tie"], "left")
 
 
+def frequent_parts(docs: DataFrame, windows: Windows) -> np.ndarray:
+    """Ascending hashes of the seed-long parts that stand in about ``CROWD`` documents or more.
+
+    At most one part for every ``CROWD`` tokens of the corpus.  An error of the estimate changes how windows meet, not what is found.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                codes, starts, _, _ = windows.tokens(chunk)
+                at = window_rows(starts, windows.seed)
+                hashes = rolling(codes, windows.seed)[at]
+                row = np.searchsorted(starts, at, "right").astype(np.uint64)
+                once = np.unique(mixed(hashes + row * np.uint64(3)), return_index=True)[1]
+                part, docs_ = np.unique(hashes[once], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(docs_)], names=["part", "docs"])
+
+    sample = docs.where(F.pmod(F.xxhash64("id", "tie"), F.lit(SAMPLE)) == 0).select("text")
+    counts = sample.mapInArrow(count, "part bigint, docs bigint").groupBy("part").agg(F.sum("docs").alias("docs"))
+    found = counts.where(F.col("docs") >= max(CROWD // SAMPLE, 2)).select("part").collect()
+    return np.sort(np.array([row.part for row in found], np.int64).view(np.uint64))
+
+
 def _packed(start: np.ndarray, seed: np.ndarray, count: np.ndarray) -> np.ndarray:
     """A run's first token, its anchor's distance from there and its number of windows in one number."""
     return start * (1 << 24) + seed * (1 << 12) + count
@@ -128,21 +157,23 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
     return pa.Table.from_batches(found) if found else None
 
 
-def _anchors(codes: np.ndarray, starts: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share an anchor: first window, number of windows, anchor's place and hash.
+def _anchors(codes: np.ndarray, starts: np.ndarray, windows: Windows, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows that share an anchor: first window, number of windows, anchor's place and hash, and if it is frequent.
 
     The anchor is the part of the window with the smallest upper half of its hash, the leftmost of
-    equals; so equal windows have the same anchor at the same place.
+    equals; so equal windows have the same anchor at the same place.  Frequent parts come last; a window
+    of nothing else has its own first part as anchor and is a run by itself.
     """
     at = window_rows(starts, windows.length)
     if not len(at):
-        return at, at, at, np.zeros(0, np.uint64)
+        return at, at, at, np.zeros(0, np.uint64), np.zeros(0, bool)
     hashes = rolling(codes, windows.seed)
     low = np.uint64((1 << 32) - 1)
-    order = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    often = member(hashes, frequent)
+    order = np.where(often, ~low, hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
     place = (sliding_minimum(order, windows.length - windows.seed + 1)[at] & low).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1)]))
-    return at[first], np.diff(np.append(first, len(at))), place[first], hashes[place[first]]
+    return at[first], np.diff(np.append(first, len(at))), place[first], hashes[place[first]], often[place[first]]
 
 
 def _repeated_texts(windows: Windows, text: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -152,7 +183,17 @@ def _repeated_texts(windows: Windows, text: np.ndarray, doc: np.ndarray) -> np.n
     return first != np.arange(len(text)) if windows.within else doc[first] < doc
 
 
-def _ask(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _joined(known: np.ndarray, doc: np.ndarray, tie: np.ndarray, start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ordered runs with neighbouring known single windows as one: first entry and number of windows of each."""
+    single = known & (count == 1)
+    new = np.ones(len(known), bool)
+    same = (doc[1:] == doc[:-1]) & (tie[1:] == tie[:-1]) & (start[1:] == start[:-1] + 1) & (start[1:] % 2048 != 0)
+    new[1:] = ~(single[1:] & single[:-1] & same)
+    first = np.flatnonzero(new)
+    return first, np.add.reduceat(count, first) if len(first) else count
+
+
+def _ask(windows: Windows, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One row per run.
 
     Runs that repeat a text of their own chunk are settled; they travel, marked by text 0, under a key that spreads them.
@@ -163,20 +204,23 @@ def _ask(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             ids, ties = _rows(batch, "id", "tie")
             for chunk in chunks(batch.column("text")):
                 codes, starts, _, _ = windows.tokens(chunk)
-                at, count, place, anchor = _anchors(codes, starts, windows)
+                at, count, place, anchor, often = _anchors(codes, starts, windows, frequent)
                 row = np.searchsorted(starts, at, "right") - 1
                 doc, tie, start = ids[chunk.first + row], ties[chunk.first + row], at - starts[row]
                 text = span_hashes(codes, at, at + count - 1 + windows.length) | np.uint64(1)
+                anchor = np.where(often, text, anchor)
                 order = np.lexsort((start, tie, doc))
                 order = order[_distinct(doc[order], tie[order], start[order])]
                 known = _repeated_texts(windows, text[order], doc[order])
+                first, total = _joined(known, doc[order], tie[order], start[order], count[order])
+                order, known = order[first], known[first]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.where(known, (doc + start)[order], anchor[order].view(np.int64))),
                         pa.array(np.where(known, 0, text[order].view(np.int64))),
                         pa.array(doc[order]),
                         pa.array(tie[order]),
-                        pa.array(_packed(start, place - at, count)[order]),
+                        pa.array(_packed(start[order], (place - at)[order], total)),
                     ],
                     names=["key", "text", "id", "tie", "place"],
                 )

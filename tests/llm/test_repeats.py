@@ -78,3 +78,29 @@ def test_repeated_and_missing_ids(spark):
     got = sorted((str(r.doc_id), r.n_words, r.n_removed) for r in without_repeated_passages(docs).collect())
     assert got == [("2", 0, 0), ("2", 1, 0), ("4", 40, 0), ("4", 40, 0), ("None", 40, 40)]
     assert without_repeated_bytes(docs.limit(0)).count() == without_repeated_passages(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("of_words", [False, True])
+def test_no_crowd_meets_around_a_frequent_line(spark, monkeypatch, of_words):
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    rnd = random.Random(5)
+    line = " ".join(f"menu{i}" for i in range(9))
+
+    def own():
+        return " ".join(str(rnd.random()) for _ in range(6))
+
+    rows = [(i, f"{own()} {line} {own()}" + f" {line} {line}" * (i % 3)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(100)
+    windows = repeats.Windows(6, 4, True, False) if of_words else repeats.Windows(30, 24, False, True)
+    keyed = repeats.keyed(docs)
+    ask = repeats._ask(windows, repeats.frequent_parts(keyed, windows))
+    asked = keyed.mapInArrow(ask, "key bigint, text bigint, id bigint, tie int, place bigint").where("text != 0")
+    texts = asked.groupBy("key").agg({"text": "approx_count_distinct"}).toDF("key", "texts")
+    assert texts.agg({"texts": "max"}).first()[0] <= 25
+    if of_words:
+        got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in without_repeated_passages(docs, 6).collect()}
+        assert got == brute_words(rows, 6)
+    else:
+        got = without_repeated_bytes(docs, 30).collect()
+        assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == brute_bytes(rows, 30)
