@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import boilerplate, cover_tree, decontamination, language, mixing, simhash, toxicity
+from geomarts.llm import boilerplate, cover_tree, decontamination, language, mixing, simhash, toxicity, warc
+from geomarts.llm import collocations as phrases
 from geomarts.llm import repeated_bytes as byte_repeats
 from geomarts.llm import repeated_passages as passage_repeats
+from geomarts.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +105,31 @@ def target_mix(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding, its links to near-duplicates of the same label and the group it belongs to."""
     return cover_tree.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language, for tokenizers, glossaries and search."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the pages as WARC files, read the files back and report for each page how it is stored.
+
+    The size and digest of a repeated page are those of the page it refers to.
+    """
+    path = work_dir(spark, "warc")
+    warc.write_warc(_table(spark, folder, "pages"), path, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    page = lambda c: F.regexp_extract(c, r"(\d+)>$", 1).cast("long")
+    records = warc.read_warc(spark, path).select(
+        page("record_id").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+    records = records.checkpoint()
+    stored = records.where("refers_to IS NULL")
+    again = records.where("refers_to IS NOT NULL").select("page_id", "record_type", "refers_to")
+    originals = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    originals = originals.join(again.select("refers_to").distinct(), "refers_to", "left_semi")
+    return stored.unionByName(again.join(originals, "refers_to"))
