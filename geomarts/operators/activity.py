@@ -10,8 +10,8 @@ from geomarts.functions.calendar import effective_ts, month_start, week_start
 FEED_TYPES = ["message", "reaction", "subscription", "registration"]
 
 
-def registrations(nearest: DataFrame) -> DataFrame:
-    """Each sender's first message in event order, located or not.
+def first_messages(nearest: DataFrame) -> DataFrame:
+    """user_id and ``first``: each sender's first message in event order, located or not.
 
     A min over a struct led by the event-order keys (NULLs sort first), so
     the work is a partial aggregation per partition and a small final merge.
@@ -27,17 +27,18 @@ def registrations(nearest: DataFrame) -> DataFrame:
             "city",
         )
     )
-    return (
-        nearest.where((F.col("event_type") == "message") & F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(first.alias("_r"))
-        .select(
-            "user_id",
-            F.col("_r.message_id").alias("message_id"),
-            F.col("_r.event_ts").alias("registration_ts"),
-            F.col("_r.date").alias("date"),
-            F.col("_r.city").alias("zone_id"),
-        )
+    sent = nearest.where((F.col("event_type") == "message") & F.col("user_id").isNotNull())
+    return sent.groupBy("user_id").agg(first.alias("first"))
+
+
+def registrations(nearest: DataFrame) -> DataFrame:
+    """Each sender's first message, taken as their registration."""
+    return first_messages(nearest).select(
+        "user_id",
+        F.col("first.message_id").alias("message_id"),
+        F.col("first.event_ts").alias("registration_ts"),
+        F.col("first.date").alias("date"),
+        F.col("first.city").alias("zone_id"),
     )
 
 
@@ -63,6 +64,11 @@ def zone_week_counts(feed: DataFrame) -> DataFrame:
         .groupBy("month", "week", "zone_id")
         .agg(*[F.count_if(t == k).alias(f"week_{'user' if k == 'registration' else k}") for k in FEED_TYPES])
     )
+    return with_month_totals(weekly)
+
+
+def with_month_totals(weekly: DataFrame) -> DataFrame:
+    """Weekly counts per month and zone, with the totals of the month next to them."""
     w = Window.partitionBy("month", "zone_id")
     kinds = ["message", "reaction", "subscription", "user"]
     return weekly.select(

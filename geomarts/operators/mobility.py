@@ -96,34 +96,32 @@ def _in_bucket_window(bucket_cols=("user_id", "_bucket")):
     return Window.partitionBy(*bucket_cols).orderBy(*[F.asc_nulls_first(c) for c in EVENT_ORDER])
 
 
-def travel_route(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
-    """Towns in event order with consecutive repeats merged, and their count.
-
-    Inside each (user, bucket) only the rows whose town differs from the
-    previous row's are kept; the first row of every bucket is kept too.  Each
-    bucket's towns are put in order first, so a user's route meets as one small entry per active
-    bucket; repeats at bucket joins are merged.
-    """
-    w = _in_bucket_window()
+def towns_in_order(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
+    """user_id, ``_bucket`` and ``_towns``: the towns of each user and time bucket in event order, repeats merged."""
     starts = (
         _bucketed(geocoded, bucket)
-        .withColumn("_prev", F.lag("city").over(w))
+        .withColumn("_prev", F.lag("city").over(_in_bucket_window()))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("city")))
     )
     ordered = F.sort_array(F.collect_list(_order_struct("city")))
-    per_bucket = starts.groupBy("user_id", "_bucket").agg(F.transform(ordered, lambda r: r["city"]).alias("_towns"))
-    seq = per_bucket.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("_bucket", "_towns"))).alias("_runs"))
+    return starts.groupBy("user_id", "_bucket").agg(F.transform(ordered, lambda r: r["city"]).alias("_towns"))
+
+
+def joined_routes(buckets: DataFrame, *keys: str) -> DataFrame:
+    """``_towns`` of all buckets of a key in time order, with repeats merged where buckets meet."""
+    seq = buckets.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_bucket", "_towns"))).alias("_runs"))
     cities = F.flatten(F.transform("_runs", lambda r: r["_towns"]))
-    return (
-        seq.select("user_id", cities.alias("_c"))
-        .select(
-            "user_id",
-            F.filter(
-                "_c", lambda x, i: F.coalesce(x != F.get(F.col("_c"), i - 1), F.lit(True))
-            ).alias("travel_array"),
-        )
-        .select("user_id", F.size("travel_array").cast("bigint").alias("travel_count"), "travel_array")
-    )
+    merged = F.filter("_c", lambda x, i: F.coalesce(x != F.get(F.col("_c"), i - 1), F.lit(True)))
+    return seq.select(*keys, cities.alias("_c")).select(*keys, merged.alias("_towns"))
+
+
+def travel_route(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
+    """Towns in event order with consecutive repeats merged, and their count.
+
+    Each bucket's towns are put in order first, so a user's route meets as one small entry per active bucket.
+    """
+    route = joined_routes(towns_in_order(geocoded, bucket), "user_id")
+    return route.select("user_id", F.size("_towns").cast("bigint").alias("travel_count"), F.col("_towns").alias("travel_array"))
 
 
 def user_travel_distance(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:

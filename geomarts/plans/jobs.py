@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import activity, events, mobility, reactions, social, zones
-from geomarts.plans import export, marts, refresh
+from geomarts.plans import export, incremental, marts, refresh
 from geomarts.plans.lake import Lake
 from geomarts.schemas import FLAT_COLUMNS, GEOCODED_COLUMNS
-from geomarts.session import checkpoint_root, work_dir
+from geomarts.session import checkpoint_root, lasting_dir, work_dir
+from geomarts.sources.manifest import daily_deliveries
 from geomarts.sources.raw import scan_day
 from geomarts.sources.store import EventStore, distinct_days
 
@@ -441,18 +442,20 @@ def channel_recommendations(spark: SparkSession, folder: str, k: int = 5) -> Dat
 # --- runs that maintain the store and the marts ----------------------------------
 
 
-def _deliveries(lake: Lake):
-    """Each delivered day in date order as (day, rows); a re-sent day follows its
-    first delivery as a second run.  Both deliveries include the day's JSON
-    feed rows, so after the last run each day holds its current events."""
-    days = distinct_days(lake.raw.select("date").unionByName(lake.feed.select("date")))
-    resent = set(distinct_days(lake.resent))
-    day = F.col("date")
-    for d in sorted(set(days) | resent):
-        feed = lake.feed.where(day == F.lit(d))
-        yield d, lake.raw.where(day == F.lit(d)).unionByName(feed)
-        if d in resent:
-            yield d, lake.resent.where(day == F.lit(d)).unionByName(feed)
+def _feed_deliveries(lake: Lake, mart: incremental.IncrementalMart) -> None:
+    """Feed each delivered day to the mart in date order, a re-sent day as a second run after its first delivery.
+
+    Both deliveries of a day include its lines of the JSON feed.  Days that the mart already holds are not read again.
+    """
+    first, again, feed = (daily_deliveries(rows) for rows in (lake.raw, lake.resent, lake.feed))
+    for day in sorted({*first, *again, *feed}):
+        for names, rows in ((first, lake.raw), (again, lake.resent)):
+            if day not in names and (names is again or day not in feed):
+                continue
+            if day in feed:
+                rows = rows.unionByName(lake.feed)
+            delivery = "+".join([names.get(day, ""), feed.get(day, "")])
+            mart.apply_day(rows.where(F.col("date") == F.lit(day)), day, delivery)
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,20 +475,16 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed every delivery day by day into the incremental user mart."""
+    """The user mart, kept from run to run and brought up to date with the days delivered since."""
     lake = _lake(spark, folder, materialize=False)
-    mart = refresh.IncrementalUserMart(spark, work_dir(spark, "user-inc"), lake.zones)
-    run = -1
-    for run, (day, rows) in enumerate(_deliveries(lake)):
-        mart.apply_day(rows, day, run)
-    return mart.read(run)
+    mart = incremental.IncrementalUserMart(spark, lasting_dir(spark, "user-mart", lake.folder), lake.zones)
+    _feed_deliveries(lake, mart)
+    return mart.read()
 
 
 def zone_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed every delivery day by day into the incremental zone mart."""
+    """The zone mart, kept from run to run and brought up to date with the days delivered since."""
     lake = _lake(spark, folder, materialize=False)
-    mart = refresh.IncrementalZoneMart(spark, work_dir(spark, "zone-inc"), lake.zones)
-    run = -1
-    for run, (day, rows) in enumerate(_deliveries(lake)):
-        mart.apply_day(rows, day, run)
-    return mart.read(run)
+    mart = incremental.IncrementalZoneMart(spark, lasting_dir(spark, "zone-mart", lake.folder), lake.zones)
+    _feed_deliveries(lake, mart)
+    return mart.read()

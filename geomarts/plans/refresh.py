@@ -1,17 +1,9 @@
-"""The daily run and incremental upkeep of the marts.
+"""The daily run.
 
 ``daily_refresh`` loads one delivered day into the event store, rebuilds the
 three marts from the store's full history and publishes each as Parquet
 (layer ``analytics``) and as one CSV file (layer ``dml``).  One processing
 stamp is taken per run and written to every copy.
-
-``IncrementalUserMart`` and ``IncrementalZoneMart`` keep a mart current day
-by day instead of rebuilding it.  Deduplication keys include the delivery
-day, so a day's geocoded events depend on that day's rows alone and are
-stored per day; only per-user facts (route, home town, first message) need
-history, and only for users whose rows the day adds or removes.  Each run
-writes a new mart version computed from the previous one, so rerunning a
-day (or restarting after a stop) recomputes the same version.
 """
 
 from __future__ import annotations
@@ -21,10 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.functions.calendar import month_start, utc_stamp
-from geomarts.operators import activity, events as ev, mobility, social, zones as zn
+from geomarts.functions.calendar import utc_stamp
+from geomarts.operators import events as ev, mobility, social, zones as zn
 from geomarts.plans import export, marts
-from geomarts.schemas import GEOCODED_COLUMNS
 from geomarts.sources.store import EventStore
 
 
@@ -85,184 +76,3 @@ def daily_refresh(
             )
             summary = part if summary is None else summary.unionByName(part)
     return summary.withColumn("processed_dttm", utc_stamp(processed_at))
-
-
-class _Versions:
-    """Numbered versions of a table: ``<root>/run=<n>``; the newest committed wins."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def path(self, run: int) -> str:
-        return f"{self.root}/run={run:06d}"
-
-    def committed(self, run: int) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(run) + "/_SUCCESS")
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-    def read(self, run: int, schema: str) -> DataFrame:
-        if run < 0 or not self.committed(run):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(run))
-
-    def write(self, df: DataFrame, run: int, partition_by: list[str] | None = None) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(run))
-
-
-class _DayTable:
-    """A table stored one directory per delivery day, replaced a day at a time."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-
-    def day_path(self, day: dt.date) -> str:
-        return f"{self.root}/date={day.isoformat()}"
-
-    def exists(self, day: dt.date) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.day_path(day) + "/_SUCCESS")
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-    def read_day(self, day: dt.date) -> DataFrame:
-        if not self.exists(day):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.day_path(day)).withColumn("date", F.lit(day))
-
-    def write_day(self, df: DataFrame, day: dt.date) -> None:
-        df.drop("date").write.mode("overwrite").parquet(self.day_path(day))
-
-    def read(self) -> DataFrame:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-            return self.spark.createDataFrame([], self.schema + ", date date")
-        return self.spark.read.schema(self.schema + ", date date").option("basePath", self.root).parquet(self.root)
-
-
-_GEO_SCHEMA = (
-    "user_id bigint, message_id bigint, event_ts timestamp_ntz, effective_ts timestamp_ntz, "
-    "lat double, lon double, city string, timezone string"
-)
-_USER_MART_SCHEMA = (
-    "user_id bigint, act_city string, home_city string, travel_count bigint, travel_array array<string>, "
-    "local_time timestamp_ntz, time_utc timestamp_ntz, timezone string"
-)
-
-
-class IncrementalUserMart:
-    """The user mart kept current one delivered day at a time."""
-
-    def __init__(self, spark: SparkSession, root: str, zone_table: DataFrame, min_days: int = 27):
-        self.spark = spark
-        self.zones = zn.TownList(zone_table)
-        self.min_days = min_days
-        self.geocoded = _DayTable(spark, f"{root}/geocoded", _GEO_SCHEMA)
-        self.versions = _Versions(spark, f"{root}/mart")
-
-    def apply_day(self, day_rows: DataFrame, day, run: int) -> None:
-        """Replace ``day`` with ``day_rows`` (its complete current delivery) and
-        write mart version ``run`` from version ``run - 1``.
-
-        The version is written before the day is replaced, from the old and
-        new rows of the day; a rerun whose version is already committed only
-        replaces the day, so a stop between the two writes is harmless.
-        """
-        day = _as_date(day)
-        staging = f"{self.versions.root}/_staging/run={run:06d}"
-        if not self.versions.committed(run):
-            rows = zn.geocode_messages(ev.flatten(ev.dedupe(day_rows)), self.zones)
-            rows.write.mode("overwrite").parquet(staging)
-        new_geo = self.spark.read.schema(_GEO_SCHEMA + ", date date").parquet(staging).select(
-            *GEOCODED_COLUMNS, "timezone"
-        )
-        if not self.versions.committed(run):
-            old_users = self.geocoded.read_day(day).select("user_id")
-            affected = old_users.unionByName(new_geo.select("user_id")).distinct()
-            others = self.geocoded.read().where(F.col("date") != F.lit(day))
-            history = (
-                others.select(*GEOCODED_COLUMNS, "timezone")
-                .unionByName(new_geo)
-                .join(affected, "user_id", "left_semi")
-            )
-            fresh = marts.user_geo_mart(history, self.min_days)
-            kept = self.versions.read(run - 1, _USER_MART_SCHEMA).join(affected, "user_id", "left_anti")
-            self.versions.write(kept.unionByName(fresh), run)
-        self.geocoded.write_day(new_geo, day)
-
-    def read(self, run: int) -> DataFrame:
-        return self.versions.read(run, _USER_MART_SCHEMA)
-
-
-_NEAR_SCHEMA = (
-    "event_type string, user_id bigint, event_ts timestamp_ntz, message_id bigint, lat double, lon double, city string"
-)
-_REG_SCHEMA = "user_id bigint, message_id bigint, registration_ts timestamp_ntz, date date, zone_id string"
-_ZONE_MART_SCHEMA = (
-    "month date, week date, zone_id string, week_message bigint, week_reaction bigint, "
-    "week_subscription bigint, week_user bigint, month_message bigint, month_reaction bigint, "
-    "month_subscription bigint, month_user bigint"
-)
-
-
-def _senders(df: DataFrame) -> DataFrame:
-    return df.where((F.col("event_type") == "message") & F.col("user_id").isNotNull()).select("user_id")
-
-
-def touched_months(day: dt.date, before: DataFrame, after: DataFrame) -> set[dt.date]:
-    """The day's own month, and the months of registrations that it moved, added or removed.
-
-    A late message can move a registration to another month, and a re-sent day can remove one; a user who
-    registered earlier and writes again touches nothing else.
-    """
-    old, new = (regs.select("user_id", "date", "zone_id") for regs in (before, after))
-    changed = old.subtract(new).unionByName(new.subtract(old)).select(month_start("date")).distinct()
-    # Months are bounded by the calendar, so they come to the driver.
-    return {r[0] for r in changed.collect() if r[0] is not None} | {day.replace(day=1)}
-
-
-class IncrementalZoneMart:
-    """The zone mart kept current by recomputing only the months a day touches."""
-
-    def __init__(self, spark: SparkSession, root: str, zone_table: DataFrame):
-        self.spark = spark
-        self.zones = zn.TownList(zone_table)
-        self.events = _DayTable(spark, f"{root}/events", _NEAR_SCHEMA)
-        self.regs = _Versions(spark, f"{root}/registrations")
-        self.versions = _Versions(spark, f"{root}/mart")
-
-    def apply_day(self, day_rows: DataFrame, day, run: int) -> None:
-        """Replace ``day`` with ``day_rows`` and write version ``run``.
-
-        Registrations, then the mart, are written before the day is
-        replaced; a rerun skips versions already committed.
-        """
-        day = _as_date(day)
-        staging = f"{self.versions.root}/_staging/run={run:06d}"
-        if not self.versions.committed(run):
-            geocoded_base(day_rows, self.zones).select(
-                "event_type", "user_id", "event_ts", "message_id", "lat", "lon", "city", "date"
-            ).write.mode("overwrite").parquet(staging)
-        near = self.spark.read.schema(_NEAR_SCHEMA + ", date date").parquet(staging)
-        if not self.versions.committed(run):
-            affected = _senders(self.events.read_day(day)).unionByName(_senders(near)).distinct()
-            history = self.events.read().where(F.col("date") != F.lit(day)).unionByName(near)
-            prev_regs = self.regs.read(run - 1, _REG_SCHEMA)
-            if not self.regs.committed(run):
-                fresh_regs = activity.registrations(history.join(affected, "user_id", "left_semi"))
-                self.regs.write(prev_regs.join(affected, "user_id", "left_anti").unionByName(fresh_regs), run)
-            regs = self.regs.read(run, _REG_SCHEMA)
-            months = touched_months(day, prev_regs, regs)
-            month_list = sorted(months)
-            in_months = month_start("date").isin(*month_list)
-            feed = activity.activity_feed(history.where(in_months), regs.where(in_months))
-            fresh = activity.zone_week_counts(feed).select(*marts.ZONE_MART_COLUMNS)
-            kept = self.versions.read(run - 1, _ZONE_MART_SCHEMA).where(~F.col("month").isin(*month_list))
-            self.versions.write(kept.unionByName(fresh), run)
-        self.events.write_day(near, day)
-
-    def read(self, run: int) -> DataFrame:
-        return self.versions.read(run, _ZONE_MART_SCHEMA)

@@ -2,11 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from geomarts.operators import events as ev
 from geomarts.operators import zones as zn
-from geomarts.plans import marts, refresh
+from geomarts.plans import incremental, marts
 from geomarts.schemas import STORE_SCHEMA
 from tests.compare import assert_same
 
@@ -50,36 +50,44 @@ def deliveries():
     return runs, current
 
 
-def test_incremental_marts_equal_a_rebuild(spark, tmp_path):
+def test_incremental_marts_equal_a_rebuild_after_every_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "WHOLE_EVERY", 3)
     zones = spark.createDataFrame(ZONES, "zone_key int, city string, lat double, lon double, timezone string")
-    runs, current = deliveries()
-    user = refresh.IncrementalUserMart(spark, str(tmp_path / "user"), zones)
-    zone = refresh.IncrementalZoneMart(spark, str(tmp_path / "zone"), zones)
+    runs, _ = deliveries()
+    current = {}
+    kinds = {"user": incremental.IncrementalUserMart, "zone": incremental.IncrementalZoneMart}
     for run, (day, rows) in enumerate(runs):
+        current[day] = rows
         df = spark.createDataFrame(rows, STORE_SCHEMA)
-        user.apply_day(df, day, run)
-        zone.apply_day(df, day, run)
-        if run == 2:  # rerunning a day gives the same versions
-            user.apply_day(df, day, run)
-            zone.apply_day(df, day, run)
-    last = len(runs) - 1
-    near = zn.nearest_zone(ev.flatten(ev.dedupe(spark.createDataFrame(current, STORE_SCHEMA))), zones)
-    want_user = marts.user_geo_mart(zn.geocoded_messages(near)).collect()
-    want_zone = marts.zone_geo_mart(near).collect()
-    assert_same(user.read(last), want_user)
-    assert_same(zone.read(last), want_zone)
-    assert 3 not in {r["user_id"] for r in user.read(last).collect()}
-    regs = {r["month"]: r["n"] for r in zone.read(last).groupBy("month").agg(F.sum("week_user").alias("n")).collect()}
-    assert regs == {dt.date(2022, 5, 1): 1, dt.date(2022, 6, 1): 2}
+        held = spark.createDataFrame([r for day_rows in current.values() for r in day_rows], STORE_SCHEMA)
+        near = zn.nearest_zone(ev.flatten(ev.dedupe(held)), zones)
+        want = {"user": marts.user_geo_mart(zn.geocoded_messages(near), 2), "zone": marts.zone_geo_mart(near)}
+        for name, kind in kinds.items():
+            # Every day meets a new session's object, as in production.
+            args = [2] if name == "user" else []
+            mart = kind(spark, str(tmp_path / name), zones, *args)
+            assert mart.apply_day(df, day, f"delivery-{run}")
+            assert_same(mart.read(), want[name].collect())
+            assert not mart.apply_day(df.limit(0), day, f"delivery-{run}"), "applied before"
+            assert_same(mart.read(), want[name].collect())
 
 
-def test_only_months_with_changed_registrations_are_touched(spark):
-    from geomarts.plans.refresh import touched_months
-
-    schema = "user_id bigint, message_id bigint, registration_ts timestamp_ntz, date date, zone_id string"
-    april, may, june = (dt.date(2022, m, 5) for m in (4, 5, 6))
-    before = spark.createDataFrame([(1, 1, None, april, "A"), (2, 2, None, may, None)], schema)
-    after = spark.createDataFrame([(1, 1, None, april, "A"), (2, 2, None, may, None), (3, 3, None, june, "B")], schema)
-    assert touched_months(june, before, after) == {june.replace(day=1)}
-    moved = spark.createDataFrame([(1, 9, None, april, "A"), (2, 8, None, april, None)], schema)
-    assert touched_months(june, before, moved) == {d.replace(day=1) for d in (april, may, june)}
+def test_stopped_run_is_done_again(spark, tmp_path, monkeypatch):
+    zones = spark.createDataFrame(ZONES, "zone_key int, city string, lat double, lon double, timezone string")
+    runs, _ = deliveries()
+    (day, rows), (next_day, next_rows) = runs[:2]
+    for name, kind in (("user", incremental.IncrementalUserMart), ("zone", incremental.IncrementalZoneMart)):
+        mart = kind(spark, str(tmp_path / name), zones)
+        mart.apply_day(spark.createDataFrame(rows, STORE_SCHEMA), day, "a")
+        following = spark.createDataFrame(next_rows, STORE_SCHEMA)
+        with monkeypatch.context() as patch:
+            patch.setattr(mart.mart, "write", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                mart.apply_day(following, next_day, "b")
+        again = kind(spark, str(tmp_path / name), zones)
+        assert len(again.manifest.entries) == 1
+        again.apply_day(following, next_day, "b")
+        fresh = kind(spark, str(tmp_path / f"{name}-fresh"), zones)
+        fresh.apply_day(spark.createDataFrame(rows, STORE_SCHEMA), day, "a")
+        fresh.apply_day(following, next_day, "b")
+        assert_same(again.read(), fresh.read().collect())
