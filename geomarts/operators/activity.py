@@ -10,8 +10,8 @@ from geomarts.functions.calendar import effective_ts, month_start, week_start
 FEED_TYPES = ["message", "reaction", "subscription", "registration"]
 
 
-def first_messages(nearest: DataFrame) -> DataFrame:
-    """user_id and ``first``: each sender's first message in event order, located or not.
+def first_messages(nearest: DataFrame, *keys: str) -> DataFrame:
+    """user_id, keys and ``first``: each sender's first message in event order, located or not.
 
     A min over a struct led by the event-order keys (NULLs sort first), so
     the work is a partial aggregation per partition and a small final merge.
@@ -28,7 +28,7 @@ def first_messages(nearest: DataFrame) -> DataFrame:
         )
     )
     sent = nearest.where((F.col("event_type") == "message") & F.col("user_id").isNotNull())
-    return sent.groupBy("user_id").agg(first.alias("first"))
+    return sent.groupBy("user_id", *keys).agg(first.alias("first"))
 
 
 def registrations(nearest: DataFrame) -> DataFrame:

@@ -245,7 +245,9 @@ def zone_visit_sessions(geocoded: DataFrame, gap_hours: float = 24.0) -> DataFra
     gap = F.expr("timestampdiff(MICROSECOND, _previous.effective_ts, effective_ts)")
     same = (F.col("_previous.city") == F.col("city")) & (gap < gap_hours * 3.6e9)
     begun = with_previous(geocoded).withColumn("_new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1))
-    so_far = _in_bucket_window().rowsBetween(Window.unboundedPreceding, 0)
+    # Of rows that are equal in event order, the one that begins a session comes first.
+    order = [*[F.asc_nulls_first(c) for c in EVENT_ORDER], F.desc("_new")]
+    so_far = Window.partitionBy("user_id", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     numbered = begun.withColumn("_inner", F.sum("_new").over(so_far))
     totals = begun.groupBy("user_id", "_bucket").agg(F.sum("_new").alias("_total"))
     before = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ landing folder, which later runs find again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from geomarts.plans import export, incremental, marts, refresh
 from geomarts.plans.lake import Lake
 from geomarts.schemas import FLAT_COLUMNS, GEOCODED_COLUMNS
 from geomarts.session import checkpoint_root, lasting_dir, work_dir
-from geomarts.sources.manifest import daily_deliveries
 from geomarts.sources.raw import scan_day
 from geomarts.sources.store import EventStore, distinct_days
 
@@ -38,19 +38,20 @@ def run_stamp(lake: Lake) -> dt.datetime:
 # --- sources and the event store -------------------------------------------------
 
 
-def raw_day_scan(spark: SparkSession, folder: str, day: str | dt.date | None = None) -> DataFrame:
-    """One delivered day of raw events (default: the first delivered day)."""
-    lake = _lake(spark, folder)
-    if day is None:
-        day = lake.raw.agg(F.min("date")).first()[0]
-    return scan_day(spark, lake.path("raw_events"), day)
+# The first day that was ever delivered.
+FIRST_DAY = dt.date(2022, 4, 1)
+
+
+def raw_day_scan(spark: SparkSession, folder: str, day: str | dt.date = FIRST_DAY) -> DataFrame:
+    """One delivered day of raw events."""
+    return scan_day(spark, _lake(spark, folder).path("raw_events"), day)
 
 
 def ods_daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every delivered day into the lasting event store and read it back; days already written in full are kept."""
+    """Load every delivered day into a lasting event store and read it back; days that it holds in full are kept."""
     lake = _lake(spark, folder)
     store = lake.store("first-deliveries")
-    store.load(lake.raw, resume=True)
+    store.load(lake.raw, deliveries=lake.deliveries[0])
     return store.read()
 
 
@@ -58,11 +59,19 @@ def ods_day_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Load first deliveries, then apply re-sent days as whole-day replacements."""
     lake = _lake(spark, folder)
     store = lake.store("replaced-days")
-    store.load(lake.raw, resume=True)
-    store.load(lake.resent)
+    first, again, _ = lake.deliveries
+    _load_in_order(store, [(lake.raw, first), (lake.resent, again)])
     return store.read()
 
 
+def _load_in_order(store: EventStore, stages: list[tuple[DataFrame, dict[dt.date, str]]]) -> None:
+    """Load deliveries one after the other, each replacing whole days.  Days that hold their last delivery stay as they are."""
+    last = {day: name for _, names in stages for day, name in names.items()}
+    behind = {day for day, name in last.items() if not store.holds(day, name)}
+    for rows, names in stages:
+        store.load(rows, deliveries={day: name for day, name in names.items() if day in behind})
+
+
 def raw_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the JSON-lines feed into a store; unreadable lines go to quarantine."""
     lake = _lake(spark, folder)
@@ -82,10 +91,16 @@ def ods_type_scan(spark: SparkSession, folder: str, event_type: str = "reaction"
     return _current_store(_lake(spark, folder)).read(event_type)
 
 
-def _current_store(lake: Lake) -> EventStore:
-    """The lasting store of the current events, loaded as far as it is not yet."""
-    store = lake.store("current-events")
-    store.load(lake.current, resume=True)
+def _current_store(lake: Lake, before: dt.date = dt.date.max) -> EventStore:
+    """The lasting store of the current events, brought up to date for the days before a date.
+
+    Days are loaded as first delivered, then replaced where they were sent again; days of the JSON feed get its lines.
+    """
+    store = lake.store("events")
+    first, again, feed = lake.deliveries
+    with_feed = {day: f"{again.get(day) or first.get(day, '')}+{name}" for day, name in feed.items()}
+    stages = [(lake.raw, first), (lake.resent, again), (lake.current, with_feed)]
+    _load_in_order(store, [(rows, {d: n for d, n in names.items() if d < before}) for rows, names in stages])
     return store
 
 
@@ -443,19 +458,22 @@ def channel_recommendations(spark: SparkSession, folder: str, k: int = 5) -> Dat
 
 
 def _feed_deliveries(lake: Lake, mart: incremental.IncrementalMart) -> None:
-    """Feed each delivered day to the mart in date order, a re-sent day as a second run after its first delivery.
+    """Feed the delivered days to the mart in date order, a re-sent day after its first delivery.
 
-    Both deliveries of a day include its lines of the JSON feed.  Days that the mart already holds are not read again.
+    Days that wait together are taken in one run, up to a day that was sent again.  Both deliveries of a day include its
+    lines of the JSON feed.  Days that the mart already holds are not read again.
     """
-    first, again, feed = (daily_deliveries(rows) for rows in (lake.raw, lake.resent, lake.feed))
+    first, again, feed = lake.deliveries
+    runs: list[dict[dt.date, bool]] = [{}]
     for day in sorted({*first, *again, *feed}):
-        for names, rows in ((first, lake.raw), (again, lake.resent)):
-            if day not in names and (names is again or day not in feed):
-                continue
-            if day in feed:
-                rows = rows.unionByName(lake.feed)
-            delivery = "+".join([names.get(day, ""), feed.get(day, "")])
-            mart.apply_day(rows.where(F.col("date") == F.lit(day)), day, delivery)
+        for resent in [False] * (day in first or day not in again) + [True] * (day in again):
+            if day in runs[-1]:
+                runs.append({})
+            runs[-1][day] = resent
+    for run in runs:
+        sources = [(lake.raw, [d for d in run if not run[d]]), (lake.resent, [d for d in run if run[d]]), (lake.feed, list(run))]
+        rows = reduce(DataFrame.unionByName, [rows.where(F.col("date").isin(days)) for rows, days in sources if days])
+        mart.apply(rows, {d: "+".join([(again if run[d] else first).get(d, ""), feed.get(d, "")]) for d in run})
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -466,8 +484,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder)
     current = lake.current
     days = distinct_days(current)
-    store = lake.store("daily-run")
-    store.load(current, days[:-1], resume=True)
+    store = _current_store(lake, before=days[-1])
     work = work_dir(spark, "refresh")
     return refresh.daily_refresh(
         spark, current, days[-1], store.root, lake.zones, lake.marts_root, run_stamp(lake), work

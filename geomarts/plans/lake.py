@@ -13,9 +13,11 @@ geocoding) and keeps plans small.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geomarts.operators import events as ev
 from geomarts.operators import mobility, social, zones
@@ -24,10 +26,10 @@ from geomarts.session import lasting_dir, work_dir
 from geomarts.sources import cities as city_src
 from geomarts.sources import json_lines
 from geomarts.sources.raw import read_raw_events, unnest_payload
+from geomarts.sources.manifest import daily_deliveries
 from geomarts.sources.store import EventStore
 
-
-TABLES = ("raw_events", "resent_events", "event_lines", "cities")
+TABLES = ("raw_events", "resent_events", "event_lines", "archived_events", "cities")
 
 _SHARED: dict[tuple, "Lake"] = {}
 
@@ -94,10 +96,6 @@ class Lake:
     def run_stamp(self):
         """Midnight after the last delivered day: the logical time of a
         rebuild over these deliveries, the same for every rerun."""
-        import datetime as dt
-
-        from pyspark.sql import functions as F
-
         last = (
             self.raw.select("date")
             .unionByName(self.resent.select("date"))
@@ -108,8 +106,13 @@ class Lake:
         return dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
 
     def store(self, name: str) -> EventStore:
-        """The lasting event store of this folder's deliveries under a name; changed input files get a new one."""
-        return EventStore(self.spark, lasting_dir(self.spark, name, self.folder, _fingerprint(self.spark, self.folder)))
+        """The lasting event store of this folder's deliveries under a name."""
+        return EventStore(self.spark, lasting_dir(self.spark, name, self.folder))
+
+    @cached_property
+    def deliveries(self) -> tuple[dict[dt.date, str], dict[dt.date, str], dict[dt.date, str]]:
+        """Names of the daily deliveries of the raw events, the re-sent events and the JSON feed."""
+        return daily_deliveries(self.raw), daily_deliveries(self.resent), daily_deliveries(self.feed)
 
     @cached_property
     def marts_root(self) -> str:

@@ -11,42 +11,44 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Entry:
-    """One delivery applied to one part of the table, and a note of the table's own."""
+    """A delivery of a day, the run that applied it, and a note of the table's own."""
 
-    part: str
+    run: int
+    day: dt.date
     delivery: str
-    note: str = ""
+    note: str
 
 
 class Manifest:
-    """The deliveries applied to a table, in order: an empty file for each, named after it.
+    """The deliveries applied to a table, one entry per delivery of a day.
 
-    A file appears when its delivery has been written in full, so a stopped run leaves none.
+    A run adds its entries as one small file when all its tables are written, so a stopped run leaves none.
     """
 
+    SCHEMA = "run int, day date, delivery string, note string"
+
     def __init__(self, spark: SparkSession, folder: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm, self._folder = jvm, jvm.org.apache.hadoop.fs.Path(folder)
-        self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = [f.getPath().getName() for f in self._files.listStatus(self._folder)] if self._files.exists(self._folder) else []
-        self.entries = [Entry(*name.split("~")[1:]) for name in sorted(names) if "~" in name]
-
-    def add(self, entry: Entry) -> None:
-        name = f"{len(self.entries):08d}~{entry.part}~{entry.delivery}~{entry.note}"
-        self._files.create(self._jvm.org.apache.hadoop.fs.Path(self._folder, name), True).close()
-        self.entries.append(entry)
-
-    def current(self) -> dict[str, int]:
-        """The number of the newest entry of each part."""
-        return {entry.part: number for number, entry in enumerate(self.entries)}
-
-    def has(self, part: str, delivery: str) -> bool:
-        return any((e.part, e.delivery) == (part, delivery) for e in self.entries)
-
-    def holds(self, part: str, delivery: str) -> bool:
-        """Whether the part was last written from this delivery."""
-        number = self.current().get(part)
-        return number is not None and self.entries[number].delivery == delivery
+        self._spark, self._folder = spark, folder
+        spark.createDataFrame([], self.SCHEMA).write.mode("ignore").json(folder)
+        held = spark.read.schema(self.SCHEMA).json(folder).collect()
+        self.entries = sorted((Entry(*row) for row in held), key=lambda entry: entry.run)
+
+    @property
+    def runs(self) -> int:
+        """How many runs are complete."""
+        return self.entries[-1].run + 1 if self.entries else 0
+
+    def add(self, entries: list[Entry]) -> None:
+        rows = [(e.run, e.day, e.delivery, e.note) for e in entries]
+        self._spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").json(self._folder)
+        self.entries += entries
+
+    def held(self) -> dict[dt.date, Entry]:
+        """The newest entry of each day."""
+        return {entry.day: entry for entry in self.entries}
+
+    def has(self, day: dt.date, delivery: str) -> bool:
+        return any((e.day, e.delivery) == (day, delivery) for e in self.entries)
 
 
 def daily_deliveries(rows: DataFrame) -> dict[dt.date, str]:

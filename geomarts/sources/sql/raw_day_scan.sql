@@ -1 +1 @@
-SELECT * FROM raw_rows WHERE date = (SELECT min(date) FROM raw_rows)
+SELECT * FROM raw_rows WHERE date = DATE '2022-04-01'

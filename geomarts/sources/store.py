@@ -13,7 +13,9 @@ day and type (one scan of the source however many days it holds), and each
 gets a ``_SUCCESS`` marker once the job has committed; a day already in the
 store is rewritten on its own with overwrite mode, which also leaves the
 marker.  ``load`` with ``resume=True`` skips days with a marker, so a stopped
-backfill restarts at the first day that was not fully written.
+backfill restarts at the first day that was not fully written.  The marker can
+carry the name of the delivery that the day holds; ``load`` then rewrites only
+days of which another delivery has arrived.
 """
 
 from __future__ import annotations
@@ -69,11 +71,17 @@ class EventStore:
         fs, p = self._fs_path(self.day_path(day))
         return bool(fs.exists(p))
 
-    def _mark(self, day) -> None:
-        fs, p = self._fs_path(self.day_path(day) + "/_SUCCESS")
-        fs.create(p, True).close()
+    def _mark(self, day, delivery: str | None) -> None:
+        for name in ["_SUCCESS", *([f"_delivery-{delivery}"] if delivery else [])]:
+            fs, p = self._fs_path(f"{self.day_path(day)}/{name}")
+            fs.create(p, True).close()
+
+    def holds(self, day, delivery: str) -> bool:
+        """Whether the day was last written from this delivery."""
+        fs, p = self._fs_path(f"{self.day_path(day)}/_delivery-{delivery}")
+        return bool(fs.exists(p))
 
-    def write_new_days(self, rows: DataFrame, days: list[dt.date]) -> None:
+    def write_new_days(self, rows: DataFrame, days: list[dt.date], deliveries: dict[dt.date, str] | None = None) -> None:
         """Write days absent from the store in one partitioned job, then mark them."""
         # Rebalancing groups rows by partition (few files per day and type)
         # while adaptive execution splits any partition that is too large.
@@ -86,9 +94,9 @@ class EventStore:
             .parquet(self.root)
         )
         for d in days:
-            self._mark(d)
+            self._mark(d, (deliveries or {}).get(d))
 
-    def write_day(self, rows: DataFrame, day) -> None:
+    def write_day(self, rows: DataFrame, day, delivery: str | None = None) -> None:
         """Replace one day with the given rows' rows of that day."""
         day = _as_date(day)
         (
@@ -99,12 +107,14 @@ class EventStore:
             .mode("overwrite")
             .parquet(self.day_path(day))
         )
+        self._mark(day, delivery)
 
     def load(
         self,
         rows: DataFrame,
         days: Iterable | None = None,
         resume: bool = False,
+        deliveries: dict[dt.date, str] | None = None,
         parallelism: int = 4,
     ) -> list[dt.date]:
         """Load rows by day, each day replacing what the store held for it.
@@ -112,9 +122,12 @@ class EventStore:
         ``days`` defaults to every day present in rows.  New days go in one
         partitioned job; days already stored are rewritten one by one,
         several at a time (Spark runs concurrent jobs from separate
-        threads).  With ``resume=True`` committed days are skipped.  Returns
-        the days written.
+        threads).  With ``resume=True`` committed days are skipped.
+        ``deliveries`` names the delivery of each day instead of ``days``, and
+        days already held from it are skipped.  Returns the days written.
         """
+        if deliveries is not None:
+            days = [d for d, name in deliveries.items() if not self.holds(d, name)]
         todo = sorted(_as_date(d) for d in days) if days is not None else distinct_days(rows)
         if resume:
             todo = [d for d in todo if not self.is_committed(d)]
@@ -123,13 +136,13 @@ class EventStore:
         fresh = [d for d in todo if not self.has_day(d)]
         again = [d for d in todo if d not in set(fresh)]
         if fresh:
-            self.write_new_days(rows, fresh)
+            self.write_new_days(rows, fresh, deliveries)
         if parallelism <= 1 or len(again) <= 1:
             for d in again:
-                self.write_day(rows, d)
+                self.write_day(rows, d, (deliveries or {}).get(d))
         else:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                list(pool.map(lambda d: self.write_day(rows, d), again))
+                list(pool.map(lambda d: self.write_day(rows, d, (deliveries or {}).get(d)), again))
         return todo
 
     def read(self, event_type: str | None = None) -> DataFrame:

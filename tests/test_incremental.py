@@ -66,10 +66,9 @@ def test_incremental_marts_equal_a_rebuild_after_every_day(spark, tmp_path, monk
             # Every day meets a new session's object, as in production.
             args = [2] if name == "user" else []
             mart = kind(spark, str(tmp_path / name), zones, *args)
-            assert mart.apply_day(df, day, f"delivery-{run}")
-            assert_same(mart.read(), want[name].collect())
-            assert not mart.apply_day(df.limit(0), day, f"delivery-{run}"), "applied before"
+            assert mart.apply(df, {day: f"delivery-{run}"}) == [day]
             assert_same(mart.read(), want[name].collect())
+            assert mart.apply(df.limit(0), {day: f"delivery-{run}"}) == [], "applied before"
 
 
 def test_stopped_run_is_done_again(spark, tmp_path, monkeypatch):
@@ -78,16 +77,35 @@ def test_stopped_run_is_done_again(spark, tmp_path, monkeypatch):
     (day, rows), (next_day, next_rows) = runs[:2]
     for name, kind in (("user", incremental.IncrementalUserMart), ("zone", incremental.IncrementalZoneMart)):
         mart = kind(spark, str(tmp_path / name), zones)
-        mart.apply_day(spark.createDataFrame(rows, STORE_SCHEMA), day, "a")
+        mart.apply(spark.createDataFrame(rows, STORE_SCHEMA), {day: "a"})
         following = spark.createDataFrame(next_rows, STORE_SCHEMA)
         with monkeypatch.context() as patch:
             patch.setattr(mart.mart, "write", lambda *_: 1 / 0)
             with pytest.raises(ZeroDivisionError):
-                mart.apply_day(following, next_day, "b")
+                mart.apply(following, {next_day: "b"})
         again = kind(spark, str(tmp_path / name), zones)
         assert len(again.manifest.entries) == 1
-        again.apply_day(following, next_day, "b")
+        again.apply(following, {next_day: "b"})
         fresh = kind(spark, str(tmp_path / f"{name}-fresh"), zones)
-        fresh.apply_day(spark.createDataFrame(rows, STORE_SCHEMA), day, "a")
-        fresh.apply_day(following, next_day, "b")
+        fresh.apply(spark.createDataFrame(rows, STORE_SCHEMA), {day: "a"})
+        fresh.apply(following, {next_day: "b"})
         assert_same(again.read(), fresh.read().collect())
+
+
+def test_waiting_days_are_taken_in_one_run(spark, tmp_path):
+    zones = spark.createDataFrame(ZONES, "zone_key int, city string, lat double, lon double, timezone string")
+    runs, current = deliveries()
+    first = {day: rows for day, rows in reversed(runs)}
+    again = {day: rows for day, rows in runs if rows != first[day]}
+    near = zn.nearest_zone(ev.flatten(ev.dedupe(spark.createDataFrame(current, STORE_SCHEMA))), zones)
+    want = {"user": marts.user_geo_mart(zn.geocoded_messages(near), 2), "zone": marts.zone_geo_mart(near)}
+    marts_of = {
+        "user": incremental.IncrementalUserMart(spark, str(tmp_path / "user"), zones, 2),
+        "zone": incremental.IncrementalZoneMart(spark, str(tmp_path / "zone"), zones),
+    }
+    for name, mart in marts_of.items():
+        for delivered in (first, again):
+            rows = spark.createDataFrame([r for day_rows in delivered.values() for r in day_rows], STORE_SCHEMA)
+            assert mart.apply(rows, {day: str(len(day_rows)) for day, day_rows in delivered.items()}) == sorted(delivered)
+        assert mart.manifest.runs == 2
+        assert_same(mart.read(), want[name].collect())
