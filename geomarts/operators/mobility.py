@@ -190,13 +190,13 @@ def city_changes(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
     )
 
 
-def with_previous(geocoded: DataFrame, bucket: str = BUCKET) -> DataFrame:
+def with_previous(geocoded: DataFrame, *more: str, bucket: str = BUCKET) -> DataFrame:
     """Geocoded rows with ``_previous``, the same user's row just before in event order (NULL for the first), and ``_bucket``.
 
-    Inside a bucket the row comes from a bucket-local ``lag``; a bucket's first row gets the last row of the user's
+    ``_previous`` holds the event order, event_ts, city and the columns named in ``more``.  Inside a bucket the row comes from a bucket-local ``lag``; a bucket's first row gets the last row of the user's
     previous active bucket, taken from one summary row per bucket.
     """
-    row = _order_struct("event_ts", "city")
+    row = _order_struct("event_ts", "city", *more)
     b = _bucketed(geocoded, bucket).withColumn("_inner", F.lag(row).over(_in_bucket_window()))
     last = b.groupBy("user_id", "_bucket").agg(F.max(row).alias("_last"))
     carried = last.select(
@@ -215,6 +215,31 @@ def town_moves(geocoded: DataFrame) -> DataFrame:
     )
 
 
+def commuter_pairs(geocoded: DataFrame, days: float = 7) -> DataFrame:
+    """Pairs of towns between which users go there and back within ``days``, with the round trips and their users.
+
+    A visit is a run of a user's messages from one town.  A round trip is three visits in a row of which the first and
+    the third are in the same town, the third beginning at most ``days`` (to the microsecond, inclusive) after the
+    last message of the first.  Only the moves between towns are compared, each with the user's move before it.
+    """
+    moves = with_previous(geocoded).where(F.col("_previous.city") != F.col("city")).select(
+        "user_id",
+        *EVENT_ORDER,
+        "event_ts",
+        "city",
+        F.col("_previous.city").alias("from_city"),
+        F.col("_previous.effective_ts").alias("left_ts"),
+    )
+    away = F.expr("timestampdiff(MICROSECOND, _previous.left_ts, effective_ts)")
+    back = (F.col("_previous.from_city") == F.col("city")) & (away <= days * 86_400_000_000)
+    return (
+        with_previous(moves, "from_city", "left_ts")
+        .where(back)
+        .groupBy(F.least("city", "from_city").alias("city_left"), F.greatest("city", "from_city").alias("city_right"))
+        .agg(F.count(F.lit(1)).alias("round_trips"), F.count_distinct("user_id").alias("users"))
+    )
+
+
 def impossible_travel(geocoded: DataFrame, max_kmh: float = 1000.0, min_km: float = 50.0) -> DataFrame:
     """Consecutive timed messages of a user that lie farther apart than one can travel in the time between."""
     timed = with_previous(geocoded.where(F.col("event_ts").isNotNull())).where(F.col("_previous").isNotNull())

@@ -9,6 +9,7 @@ crowded key into hash blocks and joins block against block, so no task sees more
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from itertools import product
 
@@ -273,13 +274,33 @@ def channel_growth_weekly(flat: DataFrame) -> DataFrame:
     return weekly.withColumn("audience", F.sum("new_subscribers").over(w))
 
 
+def channel_churn(flat: DataFrame, since: dt.date) -> DataFrame:
+    """Per channel the followers without any event from ``since`` on, their last day, and both groups' sizes.
+
+    Everyone who ever subscribed to a channel follows it.  The day of an event is that of event_ts, or the delivery day
+    without one.  Channels without silent followers have no rows.
+    """
+    known = flat.where(F.col("user_id").isNotNull())
+    last = known.groupBy("user_id").agg(F.max(F.coalesce(F.to_date("event_ts"), "date")).alias("last_day"))
+    followers = known.where("event_type = 'subscription' AND channel_id IS NOT NULL").select("channel_id", "user_id").distinct()
+    followers = followers.join(last, "user_id")
+    silent = F.col("last_day") < F.lit(since)
+    sizes = followers.groupBy("channel_id").agg(
+        F.count(F.lit(1)).alias("followers"), F.count_if(silent).alias("silent_followers")
+    )
+    return followers.where(silent).join(sizes, "channel_id").select(
+        "channel_id", "user_id", "last_day", "followers", "silent_followers"
+    )
+
+
 def channel_recommendations(contacts: DataFrame, members: DataFrame, k: int = 5) -> DataFrame:
     """For each user the ``k`` channels that most of their contacts follow and they do not."""
     ends = contacts.selectExpr(
         "inline(array(struct(user_left AS user_id, user_right AS contact), struct(user_right AS user_id, user_left AS contact)))"
     )
-    follows = members.select(F.col("user_id").alias("contact"), "channel_id")
-    counted = ends.join(follows, "contact").groupBy("user_id", "channel_id").agg(F.count(F.lit(1)).alias("contacts"))
+    follows = members.select("channel_id", F.col("user_id").alias("contact"))
+    # An account in contact with everyone meets its many channels in blocks.
+    counted = blocked_join(ends, follows, ["contact"]).groupBy("user_id", "channel_id").agg(F.count(F.lit(1)).alias("contacts"))
     new = counted.join(members, ["user_id", "channel_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("contacts"), "channel_id")
     ranked = new.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

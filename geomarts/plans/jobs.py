@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import activity, events, mobility, reactions, social, zones
+from geomarts.operators import activity, events, influence, mobility, reactions, social, zones
 from geomarts.plans import export, incremental, marts, refresh
 from geomarts.plans.lake import Lake
 from geomarts.schemas import FLAT_COLUMNS, GEOCODED_COLUMNS
@@ -322,6 +322,11 @@ def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def commuter_pairs(spark: SparkSession, folder: str, days: float = 7) -> DataFrame:
+    """Pairs of towns between which users go back and forth within some days."""
+    return mobility.commuter_pairs(_lake(spark, folder).geocoded, days)
+
+
 def zone_current_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users per town now: locals, visitors and users without a known home."""
     towns = marts.user_towns(_lake(spark, folder).geocoded)
@@ -434,6 +439,21 @@ def contact_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     return social.connected_components(_lake(spark, folder).contacts)
 
 
+def contact_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed circles of three contacts per user, to tell circles of friends from broadcast accounts."""
+    return influence.contact_triangles(_lake(spark, folder).contacts)
+
+
+def contact_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by influence: who is written to by many users who are influential themselves."""
+    return influence.contact_influence(_lake(spark, folder).flat)
+
+
+def channel_churn(spark: SparkSession, folder: str, since: dt.date = dt.date(2022, 6, 15)) -> DataFrame:
+    """Per channel the followers who have been silent since a date."""
+    return social.channel_churn(_lake(spark, folder).flat, since)
+
+
 def channel_audience(spark: SparkSession, folder: str) -> DataFrame:
     return social.channel_audience(_lake(spark, folder).flat)
 
