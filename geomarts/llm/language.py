@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,6 @@ SAMPLE_CHARS = 600
 PIECE_BYTES = 4096
 NARROW_MARGIN = 0.01
 
-_LETTER = re.compile(r"[^\W\d_]")
 # A window that holds the whole sample text, and a search just deep enough to find its longer matches.
 _SETTINGS = zstandard.ZstdCompressionParameters(
     window_log=18, chain_log=17, hash_log=17, search_log=2, min_match=4, target_length=8, strategy=zstandard.STRATEGY_LAZY
@@ -26,12 +24,13 @@ _SETTINGS = zstandard.ZstdCompressionParameters(
 def language_samples(labelled: DataFrame, samples: int = SAMPLES, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """Sample text per language from rows with a text and a lang.
 
-    Per language at most ``samples`` excerpts of ``chars`` characters, one from
+    Per language at most ``samples`` excerpts of ``chars`` characters (short texts as a whole), one from
     each of as many hash classes of the texts, so the choice does not depend on
     order or partitioning and what reaches the driver is bounded by the number of languages.
     """
+    begin = f"greatest(0, least(length(text) DIV 3, length(text) - {chars})) + 1"
     rows = labelled.where("lang IS NOT NULL AND length(text) > 0").select(
-        "lang", F.expr(f"substring(text, length(text) DIV 3 + 1, {chars})").alias("excerpt"), F.xxhash64("text").alias("place")
+        "lang", F.expr(f"substring(text, {begin}, {chars})").alias("excerpt"), F.xxhash64("text").alias("place")
     )
     chosen = rows.groupBy("lang", F.pmod("place", F.lit(samples)).alias("slot")).agg(
         F.min(F.struct("place", "excerpt")).alias("best")
@@ -85,7 +84,7 @@ def _coder(sample: bytes) -> zstandard.ZstdCompressor:
 
 
 def _classify(text: str | None, names: list[str], coders: list[zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
-    if not text or not names or not _LETTER.search(text):
+    if not text or not names or not any(map(str.isalpha, text)):
         return "und", 0.0, False
     data = text.encode()
     pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]

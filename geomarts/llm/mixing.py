@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.llm.repeats import NO_ID
+from geomarts.llm.text import free_names
 from geomarts.session import checkpoint_root
 
 BUCKETS = 4096
@@ -39,9 +40,10 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         return docs.withColumn("rate", F.lit(1.0)).select(*[c for c in docs.columns if c != "rate"], "rate")
     evidence = _evidence(docs, model, domains).checkpoint()
     steps = _fit(evidence, [targets[d] for d in domains])
-    rates = evidence.select("_id", "_tie", _rate(steps).alias("_rate"))
-    rated = docs.drop("rate").withColumns(_key()).join(rates, ["_id", "_tie"], "left")
-    rated = rated.withColumn("rate", F.coalesce("_rate", F.lit(1.0))).where("rate > 0")
+    *key, found = free_names(docs, "_id", "_tie", "_rate")
+    rates = evidence.select("_id", "_tie", _rate(steps)).toDF(*key, found)
+    rated = docs.drop("rate").withColumns(dict(zip(key, _key().values(), strict=True))).join(rates, key, "left")
+    rated = rated.withColumn("rate", F.coalesce(found, F.lit(1.0))).where("rate > 0")
     return rated.select(*[c for c in docs.columns if c != "rate"], "rate")
 
 

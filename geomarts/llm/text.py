@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 2 << 20
 
@@ -186,3 +188,9 @@ def span_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[:-1], out=total[1:])
     return mixed((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
+
+
+def free_names(table: DataFrame, *names: str) -> list[str]:
+    """These names for columns to add for a while, with underscores behind those that the table has already."""
+    taken = {column.lower() for column in table.columns}
+    return [next(free for k in count() if (free := name + "_" * k).lower() not in taken) for name in names]

@@ -15,8 +15,10 @@ def test_held_out_texts_and_odd_rows(spark):
     train = [(i, prose(rnd, lang, 80), lang) for i, lang in enumerate(["aa", "bb"] * 40)] + [(98, None, "aa"), (99, "ka", None)]
     samples = language.language_samples(spark.createDataFrame(train, "doc_id bigint, text string, lang string"))
     assert sorted(samples) == ["aa", "bb"]
+    short = spark.createDataFrame([("short text", "cc")], "text string, lang string")
+    assert language.language_samples(short) == {"cc": b"short text"}
     test = [(i, prose(rnd, lang, n), lang) for i, (lang, n) in enumerate([("aa", 30), ("bb", 30), ("aa", 5000), ("bb", 20000)] * 5)]
-    odd = [(100, None, "aa"), (101, "", "aa"), (102, "123 _ !?", "aa"), (None, test[0][1], "aa"), (0, test[0][1], "aa")]
+    odd = [(100, None, "aa"), (101, "", "aa"), (102, "123 _ !? \u00bd \u00b2", "aa"), (None, test[0][1], "aa"), (0, test[0][1], "aa")]
     docs = spark.createDataFrame(test + odd, "doc_id bigint, text string, lang_pred string")
     got = language.identify_language(docs, samples).collect()
     assert len(got) == len(docs.collect())

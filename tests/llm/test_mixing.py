@@ -30,3 +30,12 @@ def test_expected_totals_match_targets(spark):
     empty = spark.createDataFrame([], "text string, domain string")
     assert {r.rate for r in mix_to_targets(docs, empty, targets).collect()} == {1.0}
     assert mix_to_targets(docs.limit(0), spark.createDataFrame(labelled, "text string, domain string"), targets).count() == 0
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    labelled = spark.createDataFrame([("a b", "x"), ("c d", "y")], "text string, domain string")
+    rows = [(1, "a b", "p", 7, "q"), (2, "c d", "r", 8, "s")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _id string, _tie int, _rate string")
+    got = mix_to_targets(docs, labelled, {"x": 0.5, "y": 0.5})
+    assert got.columns == [*docs.columns, "rate"]
+    assert sorted(tuple(r)[:-1] for r in got.collect()) == rows
