@@ -12,6 +12,7 @@ DAMPING = 0.85
 # Change of a user's influence in the last round, relative to it.  Later rounds add at most six times as much.
 TOLERANCE = 1e-4
 LINKS_PER_PART = 65_536
+ROUNDS_AT_ONCE = 4
 
 
 def contact_triangles(contacts: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -51,7 +52,7 @@ def contact_influence(flat: DataFrame, tolerance: float = TOLERANCE, links_per_p
     all alike only scales the solution, so rounds compute the flow on top of 1 for every user and the end divides by the sum.
 
     The links of a user with many recipients are dealt out in parts, each joined to its own copy of the user's share, and
-    what a user receives is added up before it is shuffled.  Each round is checkpointed to the shared folder.
+    what a user receives is added up before it is shuffled.  Every few rounds are checkpointed to the shared folder.
     """
     checkpoint_root(flat.sparkSession)
     sent = flat.where("event_type = 'message' AND user_id != peer_id")
@@ -66,16 +67,20 @@ def contact_influence(flat: DataFrame, tolerance: float = TOLERANCE, links_per_p
     part = F.coalesce(F.pmod(F.xxhash64("recipient"), F.col("parts")), F.lit(0)).alias("part")
     links = links.join(crowded, "sender", "left").select("sender", part, "recipient").checkpoint()
 
-    now = users.withColumn("flow", F.lit(1.0))
-    while True:
+    def heard(now: DataFrame) -> DataFrame:
         shares = now.where("recipients > 0").select(
             F.col("user_id").alias("sender"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
             (DAMPING * F.col("flow") / F.col("recipients")).alias("share"),
         )
-        heard = links.join(shares, ["sender", "part"]).groupBy(F.col("recipient").alias("user_id")).agg(F.sum("share").alias("heard"))
-        after = now.join(heard, "user_id", "left").withColumn("next", 1 + F.coalesce("heard", F.lit(0.0))).drop("heard").checkpoint()
-        change, total = after.agg(F.max((F.col("next") - F.col("flow")) / F.col("next")), F.sum("next")).first()
-        now = after.drop("flow").withColumnRenamed("next", "flow")
+        return links.join(shares, ["sender", "part"]).groupBy(F.col("recipient").alias("user_id")).agg(F.sum("share").alias("heard"))
+
+    now = users.withColumn("flow", F.lit(1.0)).withColumn("before", F.lit(0.0))
+    while True:
+        for _ in range(ROUNDS_AT_ONCE):
+            flow = (1 + F.coalesce("heard", F.lit(0.0))).alias("flow")
+            now = now.join(heard(now), "user_id", "left").select(*users.columns, flow, F.col("flow").alias("before"))
+        now = now.checkpoint()
+        change, total = now.agg(F.max((F.col("flow") - F.col("before")) / F.col("flow")), F.sum("flow")).first()
         if (change or 0) <= tolerance:
             return now.select("user_id", "senders", (F.col("flow") / F.lit(total)).alias("influence"))
