@@ -64,6 +64,17 @@ def test_store_reload_replaces_the_whole_day_only(spark, tmp_path):
     assert store.is_committed(d1) and store.load(again, resume=True) == []
 
 
+def test_store_takes_only_deliveries_it_does_not_hold(spark, tmp_path):
+    d1, d2 = D, D + dt.timedelta(days=1)
+    rows = store_rows(spark, [(d1, "message", 1), (d2, "message", 2)])
+    store = EventStore(spark, str(tmp_path / "store"))
+    assert store.load(rows, deliveries={d1: "a", d2: "b"}) == [d1, d2]
+    assert store.load(rows, deliveries={d1: "a", d2: "b"}) == []
+    assert store.load(store_rows(spark, [(d1, "message", 3)]), deliveries={d1: "c", d2: "b"}) == [d1]
+    assert sorted(r["message_id"] for r in store.read().collect()) == [2, 3]
+    assert store.holds(d1, "c") and not store.holds(d1, "a")
+
+
 def test_store_keeps_null_types_and_repeats(spark, tmp_path):
     rows = store_rows(spark, [(D, None, 1), (D, None, 1), (D, "message", 2)])
     store = EventStore(spark, str(tmp_path / "store"))
