@@ -71,8 +71,11 @@ def collocations(
     ]
     three = three.select("lang", F.concat_ws(" ", "x", "y", "z").alias("phrase"), "a", F.least(*cuts).alias("cut"))
     found = two.unionByName(three.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each part of a language first, so that no task ranks all its phrases.
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    best = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_PARTS)))
+    for place in (["lang", "part"], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*place).orderBy(*order))).where(F.col("rank") <= top)
     return best.join(F.broadcast(sizes), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
