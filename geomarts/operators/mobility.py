@@ -305,3 +305,34 @@ def home_city_history(streaks: DataFrame, min_days: int = 27) -> DataFrame:
         "last_date",
         "days",
     )
+
+
+def town_history(geocoded: DataFrame, min_days: int = 27) -> DataFrame:
+    """Current and home town of each user as they were known on any day.
+
+    A day's state comes from events delivered up to that day, so a late event counts from its delivery on.  Output, one row
+    per user and longest run of days with the same state: user_id, valid_from, valid_to (NULL for the latest), act_city, home_city.
+
+    Events are reduced to one row per user and day first; the windows hold at most one row per calendar day and town.
+    """
+    latest = geocoded.groupBy("user_id", "date").agg(F.max(_order_struct("city")).alias("_latest"))
+    in_town = Window.partitionBy("user_id", "city").orderBy("date")
+    stayed = F.lag("date", min_days - 1).over(in_town) == F.date_sub("date", min_days - 1)
+    homes = presence_days(geocoded).withColumn("_stayed", stayed).where("_stayed").groupBy("user_id", "date").agg(F.min("city").alias("_home"))
+    by_day = Window.partitionBy("user_id").orderBy("date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    known = latest.join(homes, ["user_id", "date"], "left").select(
+        "user_id",
+        "date",
+        F.max("_latest").over(so_far)["city"].alias("act_city"),
+        F.last("_home", ignorenulls=True).over(so_far).alias("home_city"),
+    )
+    state = F.struct("act_city", "home_city")
+    changes = known.withColumn("_same", F.lag(state).over(by_day).eqNullSafe(state)).where("NOT _same")
+    return changes.select(
+        "user_id",
+        F.col("date").alias("valid_from"),
+        F.date_sub(F.lead("date").over(by_day), 1).alias("valid_to"),
+        "act_city",
+        "home_city",
+    )

@@ -9,13 +9,14 @@ landing folder, which later runs find again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators import activity, events, influence, mobility, reactions, social, zones
-from geomarts.plans import export, incremental, marts, refresh
+from geomarts.operators import activity, events, gatherings, influence, mobility, reactions, social, zones
+from geomarts.plans import erasure, export, incremental, marts, refresh
 from geomarts.plans.lake import Lake
 from geomarts.schemas import FLAT_COLUMNS, GEOCODED_COLUMNS
 from geomarts.session import checkpoint_root, lasting_dir, work_dir
@@ -91,12 +92,12 @@ def ods_type_scan(spark: SparkSession, folder: str, event_type: str = "reaction"
     return _current_store(_lake(spark, folder)).read(event_type)
 
 
-def _current_store(lake: Lake, before: dt.date = dt.date.max) -> EventStore:
-    """The lasting store of the current events, brought up to date for the days before a date.
+def _current_store(lake: Lake, before: dt.date = dt.date.max, name: str = "events") -> EventStore:
+    """A lasting store of the current events, brought up to date for the days before a date.
 
     Days are loaded as first delivered, then replaced where they were sent again; days of the JSON feed get its lines.
     """
-    store = lake.store("events")
+    store = lake.store(name)
     first, again, feed = lake.deliveries
     with_feed = {day: f"{again.get(day) or first.get(day, '')}+{name}" for day, name in feed.items()}
     stages = [(lake.raw, first), (lake.resent, again), (lake.current, with_feed)]
@@ -206,6 +207,11 @@ def user_geo_mart(spark: SparkSession, folder: str, min_days: int = 27) -> DataF
     return refresh.publish(marts.user_geo_mart(lake.geocoded, min_days), lake.marts_root, "user_geo_mart")
 
 
+def user_mart_history(spark: SparkSession, folder: str, min_days: int = 27) -> DataFrame:
+    """Which current and home town the user mart gave each user on any day, to reproduce old reports and audiences."""
+    return mobility.town_history(_lake(spark, folder).geocoded, min_days)
+
+
 def user_timeline(spark: SparkSession, folder: str) -> DataFrame:
     geo = _lake(spark, folder).geocoded
     return marts.user_timeline(geo, marts.user_geo_mart(geo))
@@ -273,6 +279,11 @@ def hotspot_points(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return activity.hotspot_points(_lake(spark, folder).geocoded, k)
 
 
+def gathering_places(spark: SparkSession, folder: str, radius_km: float = 0.1, min_users: int = 10) -> DataFrame:
+    """Venues, squares and stations: areas that many different users write from."""
+    return gatherings.gathering_places(_lake(spark, folder).geocoded, radius_km, min_users)
+
+
 def group_chat_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.group_chat_activity(_lake(spark, folder).nearest)
 
@@ -403,6 +414,11 @@ def nearby_pairs_any_zone(spark: SparkSession, folder: str, radius_km: float = 1
     return near.select("user_left", "user_right", "city_left", "city_right", "distance_km")
 
 
+def user_encounters(spark: SparkSession, folder: str, radius_km: float = 1.0, minutes: int = 15) -> DataFrame:
+    """Users who were near each other at the same time, and on how many days."""
+    return gatherings.user_encounters(_lake(spark, folder).geocoded, radius_km, minutes)
+
+
 def _friends(spark, folder, same_zone: bool, with_distance: bool = False, radius_km: float = 1.0):
     lake = _lake(spark, folder)
     return social.friend_recommendations(
@@ -511,6 +527,15 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def user_erasure(spark: SparkSession, folder: str, user_ids: Collection[int] = (4201,)) -> DataFrame:
+    """Forget users: a store of its own and the marts built from it, without them.  Returns the stored events."""
+    lake = _lake(spark, folder)
+    wanted = "-".join(["without", *map(str, sorted(user_ids))])
+    store = _current_store(lake, name=wanted)
+    root = lasting_dir(spark, f"marts-{wanted}", lake.folder)
+    return erasure.forget_users(store, user_ids, lake.zones, root, run_stamp(lake), work_dir(spark, "erasure"))
+
+
 def user_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The user mart, kept from run to run and brought up to date with the days delivered since."""
     lake = _lake(spark, folder, materialize=False)

@@ -36,6 +36,25 @@ def publish(df: DataFrame, root: str, name: str, order_by: list[str] | None = No
     return written
 
 
+def publish_marts(store: EventStore, zone_table: DataFrame, marts_root: str, processed_at: dt.datetime, base_path: str) -> None:
+    """Rebuild the three marts from the stored history and replace their published copies.
+
+    The geocoded events are written to ``base_path`` on the way.
+    """
+    geocoded_base(store.read(), zone_table).write.mode("overwrite").parquet(base_path)
+    near = store.spark.read.parquet(base_path)
+    geo = zn.geocoded_messages(near)
+    flat = near.select(*[c for c in near.columns if c not in ("city", "distance_km", "timezone")])
+    user = marts.user_geo_mart(geo)
+    zone = marts.zone_geo_mart(near)
+    friends = social.friend_recommendations(
+        mobility.last_location(geo), social.contact_pairs(flat), ev.memberships(flat), processed_at
+    )
+    publish(user, marts_root, "user_geo_mart")
+    publish(zone, marts_root, "zone_geo_mart", ["month", "week", "zone_id"])
+    publish(friends, marts_root, "friend_recommendation_mart")
+
+
 def daily_refresh(
     spark: SparkSession,
     day_rows: DataFrame,
@@ -54,18 +73,7 @@ def daily_refresh(
     store = EventStore(spark, store_root)
     store.write_day(day_rows, _as_date(day))
     base_path = f"{work_root or marts_root + '/_work'}/base"
-    geocoded_base(store.read(), zone_table).write.mode("overwrite").parquet(base_path)
-    near = spark.read.parquet(base_path)
-    geo = zn.geocoded_messages(near)
-    flat = near.select(*[c for c in near.columns if c not in ("city", "distance_km", "timezone")])
-    user = marts.user_geo_mart(geo)
-    zone = marts.zone_geo_mart(near)
-    friends = social.friend_recommendations(
-        mobility.last_location(geo), social.contact_pairs(flat), ev.memberships(flat), processed_at
-    )
-    publish(user, marts_root, "user_geo_mart")
-    publish(zone, marts_root, "zone_geo_mart", ["month", "week", "zone_id"])
-    publish(friends, marts_root, "friend_recommendation_mart")
+    publish_marts(store, zone_table, marts_root, processed_at, base_path)
     summary = None
     for name in ("user_geo_mart", "zone_geo_mart", "friend_recommendation_mart"):
         for layer in ("analytics", "dml"):

@@ -81,6 +81,12 @@ class EventStore:
         fs, p = self._fs_path(f"{self.day_path(day)}/_delivery-{delivery}")
         return bool(fs.exists(p))
 
+    def delivery(self, day) -> str | None:
+        """The name of the delivery that the day was last written from."""
+        fs, p = self._fs_path(f"{self.day_path(day)}/_delivery-*")
+        found = fs.globStatus(p)
+        return found[0].getPath().getName().removeprefix("_delivery-") if found else None
+
     def write_new_days(self, rows: DataFrame, days: list[dt.date], deliveries: dict[dt.date, str] | None = None) -> None:
         """Write days absent from the store in one partitioned job, then mark them."""
         # Rebalancing groups rows by partition (few files per day and type)
@@ -137,14 +143,16 @@ class EventStore:
         again = [d for d in todo if d not in set(fresh)]
         if fresh:
             self.write_new_days(rows, fresh, deliveries)
-        if parallelism <= 1 or len(again) <= 1:
-            for d in again:
-                self.write_day(rows, d, (deliveries or {}).get(d))
-        else:
-            with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                list(pool.map(lambda d: self.write_day(rows, d, (deliveries or {}).get(d)), again))
+        self.replace_days(rows, {d: (deliveries or {}).get(d) for d in again}, parallelism)
         return todo
 
+    def replace_days(self, rows: DataFrame, deliveries: dict[dt.date, str | None], parallelism: int = 4) -> None:
+        """Replace several days, each with the name of its delivery, some at a time."""
+        if not deliveries:
+            return
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(lambda day: self.write_day(rows, day, deliveries[day]), deliveries))
+
     def read(self, event_type: str | None = None) -> DataFrame:
         """All stored history, optionally of one event type only.
 
