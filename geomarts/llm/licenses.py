@@ -225,8 +225,8 @@ class TemplateVectors:
     def best_matches(self, text: str) -> Column:
         """For each line that can match, the most similar template as (distance, license); distance is the negative cosine."""
         lines = F.filter(F.split(text, "\n"), lambda line: F.lower(line).rlike(self.pattern))
-        terms = F.transform(lines, lambda line: F.regexp_extract_all(F.lower(line), F.lit(f"({_TERM})"), F.lit(1)))
-        vectors = F.transform(terms, self._vector)
+        terms = F.transform(lines, lambda line: F.sort_array(F.regexp_extract_all(F.lower(line), F.lit(f"({_TERM})"), F.lit(1))))
+        vectors = F.transform(F.transform(terms, _with_starts), self._vector)
         return F.transform(F.transform(vectors, _with_norm), self._best)
 
     def table(self, like: DataFrame) -> DataFrame:
@@ -239,14 +239,16 @@ class TemplateVectors:
         parsed = F.from_json(F.lit(json.dumps(rows)), "array<struct<term:string,weight:double,shares:array<double>>>")
         return like.sparkSession.range(1).select(F.inline(parsed))
 
-    def _vector(self, terms: Column) -> Column:
+    def _vector(self, line: Column) -> Column:
+        """Each term's weight times its number in the line; equal terms stand together, so a long line costs its length."""
         weights = F.create_map(*(F.lit(x) for pair in self.weights.items() for x in pair))
 
-        def entry(term: Column) -> Column:
-            times = F.size(F.filter(terms, lambda other: other == term))
+        def entry(start: Column, i: Column) -> Column:
+            term = F.get(line["terms"], start)
+            times = F.coalesce(F.get(line["starts"], i + 1), F.size(line["terms"])) - start
             return F.struct(term, times * F.coalesce(weights[term], F.lit(self.rarest)))
 
-        return F.map_from_entries(F.transform(F.array_distinct(terms), entry))
+        return F.map_from_entries(F.transform(line["starts"], entry))
 
     def _best(self, line: Column) -> Column:
         options = []
@@ -257,6 +259,12 @@ class TemplateVectors:
         return F.array_min(F.array(*options))
 
 
+def _with_starts(terms: Column) -> Column:
+    """Ordered terms and the places where another one begins."""
+    places = F.transform(terms, lambda term, i: F.when(~term.eqNullSafe(F.get(terms, i - 1)), i))
+    return F.struct(terms.alias("terms"), F.filter(places, lambda place: place.isNotNull()).alias("starts"))
+
+
 def _with_norm(vector: Column) -> Column:
     squares = F.aggregate(F.map_values(vector), F.lit(0.0), lambda total, w: total + w * w)
     return F.struct(vector.alias("vector"), F.sqrt(squares).alias("norm"))

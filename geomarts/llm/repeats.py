@@ -48,6 +48,8 @@ BLOCK_BYTES = 2 << 20
 # Parts that stand in more documents than this make no anchors; one document of SAMPLE is counted to find them.
 CROWD = 1 << 15
 SAMPLE = 256
+# The most frequent parts that tasks are told of: 8 MB, however large the corpus.
+MOST_PARTS = 1 << 20
 
 Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -107,9 +109,9 @@ def spans(docs: DataFrame, windows: Windows, compare: Compare) -> DataFrame:
 
 
 def frequent_parts(docs: DataFrame, windows: Windows) -> np.ndarray:
-    """Ascending hashes of the seed-long parts that stand in about ``CROWD`` documents or more.
+    """Ascending hashes of the seed-long parts that stand in about ``CROWD`` documents or more, at most the ``MOST_PARTS`` most frequent.
 
-    At most one part for every ``CROWD`` tokens of the corpus.  An error of the estimate changes how windows meet, not what is found.
+    Which parts these are changes how windows meet, not what is found.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +127,8 @@ def frequent_parts(docs: DataFrame, windows: Windows) -> np.ndarray:
 
     sample = docs.where(F.pmod(F.xxhash64("id", "tie"), F.lit(SAMPLE)) == 0).select("text")
     counts = sample.mapInArrow(count, "part bigint, docs bigint").groupBy("part").agg(F.sum("docs").alias("docs"))
-    found = counts.where(F.col("docs") >= max(CROWD // SAMPLE, 2)).select("part").collect()
+    often = counts.where(F.col("docs") >= max(CROWD // SAMPLE, 2)).orderBy(F.desc("docs"), "part").limit(MOST_PARTS)
+    found = often.select("part").collect()
     return np.sort(np.array([row.part for row in found], np.int64).view(np.uint64))
 
 

@@ -1,4 +1,12 @@
-from geomarts.llm.licenses import scan_licenses, standard_texts
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from geomarts.llm.licenses import TEMPLATES, TemplateVectors, scan_licenses, standard_texts
 
 ROWS = [
     (1, "repo/LICENSE", "Apache License\nVersion 2.0, January 2004\nApache License Version 2.0, January 2004"),
@@ -83,3 +91,25 @@ def test_headers_and_whole_license_texts(spark):
     files = spark.createDataFrame(rows, "doc_id string, path string, text string")
     wrong = [(r.doc_id, r.path, r.license, r.similarity) for r in scan_licenses(files).collect() if r.license != r.doc_id]
     assert not wrong
+
+
+def test_line_similarity_equals_brute_force(spark):
+    rnd = random.Random(3)
+    terms = [re.findall(r"[a-z0-9]+", text.lower()) for _, text in TEMPLATES]
+    weight = {t: 1 + math.log(len(terms) / sum(t in own for own in terms)) for own in terms for t in own}
+    vectors = [{t: n * weight[t] for t, n in Counter(own).items()} for own in terms]
+    known = sorted(weight)
+    lines = [" ".join(rnd.choices([*known, "other", "words"], k=rnd.randrange(1, 30))) for _ in range(60)]
+    # A long line costs its length.
+    lines += [" ".join(["license", *(f"word{i}" for i in range(100_000))]), *(text for _, text in TEMPLATES)]
+
+    def cosine(line, vector):
+        own = {t: n * weight.get(t, 1 + math.log(len(terms))) for t, n in Counter(line.lower().split()).items()}
+        return sum(own.get(t, 0) * w for t, w in vector.items()) / math.hypot(*own.values()) / math.hypot(*vector.values())
+
+    scanned = TemplateVectors(TEMPLATES, 0.7)
+    rows = spark.createDataFrame(list(enumerate(lines[:61])), "id int, text string")
+    found = rows.select("id", F.explode(scanned.best_matches("text")).alias("best")).collect()
+    assert len(found) > 30
+    for row in found:
+        assert -row.best.distance == pytest.approx(max(cosine(lines[row.id], v) for v in vectors), rel=1e-9)

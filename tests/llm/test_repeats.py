@@ -80,6 +80,17 @@ def test_repeated_and_missing_ids(spark):
     assert without_repeated_bytes(docs.limit(0)).count() == without_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_tasks_are_told_of_the_most_frequent_parts_only(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 2)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    monkeypatch.setattr(repeats, "MOST_PARTS", 5)
+    rows = [(i, f"a b c d e f g h i j {i}" + " k l m n o p" * (i % 2)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert len(repeats.frequent_parts(repeats.keyed(docs), repeats.Windows(6, 4, True, False))) == 5
+    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in without_repeated_passages(docs, 6).collect()}
+    assert got == brute_words(rows, 6)
+
+
 @pytest.mark.parametrize("of_words", [False, True])
 def test_no_crowd_meets_around_a_frequent_line(spark, monkeypatch, of_words):
     monkeypatch.setattr(repeats, "CROWD", 20)
