@@ -5,8 +5,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from geomarts.operators import gatherings
+from geomarts.operators.components import component_labels
 from tests.test_operators import GEO_SCHEMA
 
 DAY = dt.datetime(2024, 1, 1)
@@ -87,3 +89,10 @@ def test_encounters_equal_brute_force(spark, block_rows):
     got = gatherings.user_encounters(geocoded(spark, rows), block_rows=block_rows).collect()
     assert sorted(map(tuple, got)) == want
     assert (20, 21) in [x[:2] for x in want] and (21, 22) not in [x[:2] for x in want]
+
+
+def test_size_estimates_do_not_grow_with_the_rounds_of_a_long_chain(spark):
+    chain = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
+    labels = component_labels(chain)
+    assert len(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 40
+    assert labels.agg(F.count("id"), F.max("component_id")).first() == (3001, 0)
