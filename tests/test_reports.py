@@ -107,6 +107,19 @@ def test_channel_growth_and_recommendations(spark):
     assert [tuple(r) for r in got] == [(1, 1, 7, 2), (1, 2, 5, 1), (2, 1, 4, 1), (9, 1, 7, 1)]
 
 
+def test_channels_are_counted_without_shuffling_pairs_of_user_and_channel(spark):
+    contacts = spark.range(1, 200).selectExpr("0L AS user_left", "id AS user_right")
+    members = spark.range(300).selectExpr("0L AS user_id", "id AS channel_id").union(spark.sql("SELECT 7L, 0L"))
+    results = []
+    for told in (1, 256):
+        found = social.channel_recommendations(contacts, members, k=2, told=told)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.split("\n") if "hashpartitioning" in line and "channel_id" in line]
+        results.append({tuple(r) for r in found.collect()})
+    want = {(u, r, r - 1 + (u == 7), 1) for u in range(1, 200) for r in (1, 2)}
+    assert results == [want, want]
+
+
 def test_resent_day_changes_counts_each_row_once(spark):
     day = dt.date(2024, 1, 1)
 
