@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import is_located
 from geomarts.functions.parse import parse_event_ts, parse_user_id
 from geomarts.schemas import KNOWN_TYPES, STORE_COLUMNS
+from geomarts.session import settled
+
+# Digests that are broadcast at once: about 100 MB.
+MOST_REPEATED = 4_000_000
 
 
 def current_events(first: DataFrame, resent: DataFrame, feed: DataFrame | None = None) -> DataFrame:
@@ -37,6 +41,23 @@ def dedupe(events: DataFrame) -> DataFrame:
     return events.select(*STORE_COLUMNS).dropDuplicates()
 
 
+def dedupe_history(events: DataFrame, most_repeated: int = MOST_REPEATED) -> DataFrame:
+    """The rows of ``dedupe``, without shuffling a whole history.
+
+    Equal rows have equal digests, so only 8-byte digests are shuffled to find those that come more than once.  Rows with any
+    other digest are kept where they are; the few left are compared in full.  With more than ``most_repeated`` digests that
+    repeat, too many to tell every task, all rows are compared.
+    """
+    rows = events.select(*STORE_COLUMNS).withColumn("_digest", F.xxhash64(*STORE_COLUMNS))
+    repeated = rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_digest")
+    repeated = settled(repeated, "repeated")
+    if repeated.count() > most_repeated:
+        return dedupe(events)
+    repeated = F.broadcast(repeated)
+    once = rows.join(repeated, "_digest", "left_anti").select(*STORE_COLUMNS)
+    return once.unionByName(dedupe(rows.join(repeated, "_digest", "left_semi")))
+
+
 def _user_id() -> Column:
     t = F.col("event_type")
     return (

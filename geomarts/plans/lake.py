@@ -131,7 +131,8 @@ class Lake:
     @cached_property
     def base(self) -> DataFrame:
         """Flat events (plus reaction_type) with city, distance_km and timezone."""
-        near = zones.nearest_zone(ev.flatten(self.deduped, keep=("reaction_type",)), self.zones)
+        deduped = ev.dedupe_history(self.current) if self.materialize else self.deduped
+        near = zones.nearest_zone(ev.flatten(deduped, keep=("reaction_type",)), self.zones)
         return self._written(near, "base")
 
     def _written(self, table: DataFrame, name: str) -> DataFrame:

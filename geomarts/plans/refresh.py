@@ -25,7 +25,7 @@ def _as_date(day) -> dt.date:
 
 def geocoded_base(events: DataFrame, zone_table: DataFrame) -> DataFrame:
     """Current events -> deduplicated, flat, geocoded (with timezone)."""
-    return zn.nearest_zone(ev.flatten(ev.dedupe(events)), zone_table)
+    return zn.nearest_zone(ev.flatten(ev.dedupe_history(events)), zone_table)
 
 
 def publish(df: DataFrame, root: str, name: str, order_by: list[str] | None = None) -> DataFrame:

@@ -197,3 +197,36 @@ def test_exported_route_reads_as_json_in_standard_csv(spark, tmp_path):
     with part.open(newline="") as file:
         (row,) = csv.DictReader(file)
     assert json.loads(row["r"]) == ['A "q"', "B, c"] and row["n"] == ""
+
+
+def test_history_is_deduplicated_without_shuffling_whole_rows(spark):
+    day = dt.date(2024, 1, 1)
+
+    def row(message, lat, date=day):
+        return (None, message, *[None] * 9, "message", lat, None, date)
+
+    # Made-up messages; 0.0 and -0.0 are the same position.
+    rows = [row("a", 1.0), row("a", 1.0), row("b", 0.0), row("b", -0.0), row("c", None), row("c", None, None), row(None, 2.0)]
+    events = spark.createDataFrame(rows, STORE_SCHEMA)
+    want = sorted(map(str, ev.dedupe(events).collect()))
+    assert len(want) == 5
+    found = ev.dedupe_history(events)
+    assert sorted(str(r).replace("-0.0", "0.0") for r in found.collect()) == [w.replace("-0.0", "0.0") for w in want]
+    assert sorted(map(str, ev.dedupe_history(events, most_repeated=1).collect())) == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    distinct = spark.createDataFrame([row(str(i), 1.0) for i in range(50)], STORE_SCHEMA)
+    assert ev.dedupe_history(distinct).count() == 50
+
+
+def test_days_are_written_once_with_their_lines(spark, data_dir, monkeypatch):
+    from geomarts.plans import jobs
+    from geomarts.plans.lake import Lake
+
+    lake, written = Lake(spark, f"{data_dir}/sf0.001"), []
+    replaced = EventStore.write_day
+    monkeypatch.setattr(EventStore, "write_day", lambda self, rows, day, name=None: (written.append(day), replaced(self, rows, day, name)))
+    store = jobs._current_store(lake, name="written-once")
+    again = lake.deliveries[1]
+    assert sorted(written) == sorted(again)
+    assert store.read().exceptAll(lake.current).isEmpty() and lake.current.exceptAll(store.read()).isEmpty()
