@@ -95,13 +95,22 @@ def ods_type_scan(spark: SparkSession, folder: str, event_type: str = "reaction"
 def _current_store(lake: Lake, before: dt.date = dt.date.max, name: str = "events") -> EventStore:
     """A lasting store of the current events, brought up to date for the days before a date.
 
-    Days are loaded as first delivered, then replaced where they were sent again; days of the JSON feed get its lines.
+    Days are loaded as first delivered, then replaced where they were sent again.  Either delivery of a day is loaded together
+    with the day's lines of the JSON feed, so a day that was sent once is written once.
     """
     store = lake.store(name)
     first, again, feed = lake.deliveries
-    with_feed = {day: f"{again.get(day) or first.get(day, '')}+{name}" for day, name in feed.items()}
-    stages = [(lake.raw, first), (lake.resent, again), (lake.current, with_feed)]
-    _load_in_order(store, [(rows, {d: n for d, n in names.items() if d < before}) for rows, names in stages])
+
+    def with_feed(names: dict[dt.date, str], days: Collection[dt.date]) -> dict[dt.date, str]:
+        return {d: f"{names.get(d, '')}+{feed[d]}" if d in feed else names[d] for d in days if d < before}
+
+    _load_in_order(
+        store,
+        [
+            (lake.raw.unionByName(lake.feed), with_feed(first, first.keys() | (feed.keys() - again.keys()))),
+            (lake.resent.unionByName(lake.feed), with_feed(again, again.keys())),
+        ],
+    )
     return store
 
 
