@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from geomarts.session import settled
 BLOCK_ROWS = 1024
 PAIRS_PER_TASK = 4_000_000
 TOLD_ACCOUNTS = 256
+CUBE = ["_cx", "_cy", "_cz"]
 
 
 def blocked_join(
@@ -31,40 +31,48 @@ def blocked_join(
 ) -> DataFrame:
     """Inner equi-join on ``keys`` whose work per key and task is bounded.
 
-    A key with more than ``block_rows`` rows on a side is hashed into blocks by the side's first column, and
-    each block meets each block of the other side in one task.  Rows are dealt out by key and block before they are
-    copied, so no task copies a whole crowd.  The number of tasks follows the number of candidate pairs.  With
+    A key with more than ``block_rows`` rows on a side is hashed into blocks, and each block meets each block of the other
+    side in one task.  Only rows of such keys are dealt out by key and block before they are copied, so no task copies
+    a whole crowd; all others are shuffled once.  The number of tasks follows the number of candidate pairs.  With
     ``symmetric`` both sides are the same rows, and each unordered pair of different first columns comes once, in either
     order.  Column names of the two sides must differ except for ``keys``.
     """
     first, second = left.columns[0], right.columns[0]
-    nl = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
-    nr = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
-    sizes = settled(nl.join(nr, keys), "sizes")
-    pairs = sizes.agg(F.sum(F.col("_nl").cast("double") * F.col("_nr"))).first()[0] or 0
+    # Keys are counted by hash: a collision can only make a key look larger than it is.
+    key = F.xxhash64(*keys).alias("_key")
+    nl = left.groupBy(key).agg(F.count(F.lit(1)).alias("_nl"))
+    nr = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"))
+    sizes = settled(nl.join(nr, "_key"), "sizes")
+    large = (F.col("_nl") > block_rows) | (F.col("_nr") > block_rows)
+    pairs, crowds = sizes.agg(F.sum(F.col("_nl").cast("double") * F.col("_nr")), F.count_if(large)).first()
     least = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(least, math.ceil(pairs / PAIRS_PER_TASK))
-    crowded = sizes.where((F.col("_nl") > block_rows) | (F.col("_nr") > block_rows)).select(
-        *keys, F.ceil(F.col("_nl") / block_rows).alias("_bl"), F.ceil(F.col("_nr") / block_rows).alias("_br")
-    )
-
-    def dealt(side: DataFrame, own: str, blocks: str, others: str, partners: str) -> DataFrame:
-        count = lambda c: F.coalesce(F.col(c), F.lit(1))
-        placed = side.join(crowded, keys, "left").select(
-            *side.columns, F.pmod(F.xxhash64(side.columns[0]), count(blocks)).alias(own), count(others).alias("_n")
+    tasks = max(least, math.ceil((pairs or 0) / PAIRS_PER_TASK))
+    columns = [*left.columns, *[c for c in right.columns if c not in keys]]
+    if not crowds:
+        joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
+        return (joined.where(F.col(first) < F.col(second)) if symmetric else joined).select(*columns)
+    # Written on its own, so that its size is known and it is sent to the tasks instead of shuffling both sides.
+    blocks = [F.ceil(F.col(n) / block_rows).alias(b) for n, b in (("_nl", "_bl"), ("_nr", "_br"))]
+    crowded = settled(sizes.where(large).select("_key", *blocks), "crowded")
+
+    def dealt(side: DataFrame, own: str, count: str, others: str, partners: str) -> DataFrame:
+        by = side.columns[:1] if symmetric else [c for c in side.columns if c not in keys]
+        keyed = side.withColumn("_key", F.xxhash64(*keys))
+        alone = keyed.join(crowded, "_key", "left_anti").select(
+            *side.columns, F.lit(0).cast("long").alias(own), F.lit(0).cast("long").alias(partners)
+        )
+        crowd = keyed.join(crowded, "_key").select(
+            *side.columns, F.pmod(F.xxhash64(*by), F.col(count)).alias(own), F.col(others).alias("_n")
         )
-        placed = placed.repartition(tasks, *keys, own)
         low = F.col("_i") if symmetric and own == "_i" else F.lit(0).cast("long")
         high = F.col("_j") if symmetric and own == "_j" else F.col("_n") - 1
-        return placed.withColumn(partners, F.explode(F.sequence(low, high))).drop("_n")
+        crowd = crowd.repartition(tasks, *keys, own).withColumn(partners, F.explode(F.sequence(low, high))).drop("_n")
+        return alone.unionByName(crowd).repartition(tasks, *keys, "_i", "_j")
 
-    on = [*keys, "_i", "_j"]
-    lx = dealt(left, "_i", "_bl", "_br", "_j").repartition(tasks, *on)
-    rx = dealt(right, "_j", "_br", "_bl", "_i").repartition(tasks, *on)
-    joined = lx.join(rx, on)
+    joined = dealt(left, "_i", "_bl", "_br", "_j").join(dealt(right, "_j", "_br", "_bl", "_i"), [*keys, "_i", "_j"])
     if symmetric:
         joined = joined.where((F.col("_i") != F.col("_j")) | (F.col(first) < F.col(second)))
-    return joined.select(*left.columns, *[c for c in right.columns if c not in keys])
+    return joined.select(*columns)
 
 
 def contact_pairs(flat: DataFrame) -> DataFrame:
@@ -106,18 +114,16 @@ def uncontacted_pairs(co_pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     return co_pairs.join(contacts, ["user_left", "user_right"], "left_anti")
 
 
-def _cells(df: DataFrame, side: float) -> DataFrame:
-    x, y, z = unit_xyz("lat", "lon")
-    return df.select(
-        "*",
-        F.floor(x / side).alias("_cx"),
-        F.floor(y / side).alias("_cy"),
-        F.floor(z / side).alias("_cz"),
-    )
+def grid(side: float, names: list[str]) -> list[Column]:
+    """The cube of ``side`` (on the unit sphere) that a row's position lies in."""
+    return [F.floor(v / side).alias(name) for v, name in zip(unit_xyz("lat", "lon"), names, strict=True)]
 
 
-# A cube and half of its 26 neighbours: every pair of adjacent cubes is met from one side only.
-_FORWARD = [o for o in product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
+def copied(rows: DataFrame, reach: float) -> DataFrame:
+    """Each row in every cube of side ``4 * reach`` that lies within ``reach`` of it: two to four copies on average."""
+    for name, v in zip(CUBE, unit_xyz("lat", "lon"), strict=True):
+        rows = rows.withColumn(name, F.explode(F.sequence(F.floor((v - reach) / (4 * reach)), F.floor((v + reach) / (4 * reach)))))
+    return rows
 
 
 def nearby_pairs(
@@ -130,39 +136,28 @@ def nearby_pairs(
     """Unordered pairs of users at most ``radius_km`` apart (great circle).
 
     ``points`` has user_id, lat, lon, city (one row per user).  Points are
-    mapped to the unit sphere and bucketed into cubes whose side is the chord
-    of the radius; two points within the radius are in the same or adjacent
-    cubes, so one side is copied to its own cube and the 13 forward neighbours and joined on the
-    cube (and the town, with ``same_zone``), then the exact distance decides.
-    A chord is never longer than its arc, so no pair is lost.  With ``sharing``, a column of ``points`` that may give a
+    mapped to the unit sphere and meet by cube: one side is copied to the few
+    cubes within the chord of the radius, the other stays in its own, and the exact distance decides.
+    A chord is never longer than its arc, so no pair is lost.  With ``same_zone`` only users in the same town meet.
+    With ``sharing``, a column of ``points`` that may give a
     user several rows, only users with a common value meet, once for each.
     Output: user_left < user_right, city_left, city_right, distance_km.
     """
-    side = chord_for_km(radius_km) * (1.0 + 1e-9)
-    if not math.isfinite(side) or side <= 0:
+    reach = chord_for_km(radius_km) * (1.0 + 1e-9)
+    if not math.isfinite(reach) or reach <= 0:
         raise ValueError("radius_km must be positive")
-    extra = [sharing] if sharing else []
-    pts = _cells(points.select("user_id", "lat", "lon", "city", *extra), side)
-    town = F.col("city") if same_zone else F.lit("")
-    cubes = F.array(*[F.struct(*[(F.col(c) + d).alias(c) for c, d in zip(("_cx", "_cy", "_cz"), o)]) for o in _FORWARD])
-
-    def named(which: str) -> list[Column]:
-        return [F.col(c).alias(f"{c.removesuffix('_id')}_{which}") for c in ("user_id", "lat", "lon", "city")]
-
-    own = F.struct("_cx", "_cy", "_cz")
-    left = pts.select(*named("left"), *extra, town.alias("_town"), own.alias("_own"), F.explode(cubes).alias("_cube"))
-    right = pts.select(*named("right"), *extra, town.alias("_town"), own.alias("_cube"))
-    cand = blocked_join(left, right, ["_cube", "_town", *extra], block_rows)
-    cand = cand.where((F.col("_own") != F.col("_cube")) | (F.col("user_left") < F.col("user_right")))
-    dist = haversine_km("lat_left", "lon_left", "lat_right", "lon_right")
-    near = cand.withColumn("distance_km", dist).where(F.col("distance_km") <= F.lit(radius_km))
-    turned = F.col("user_left") > F.col("user_right")
-    return near.select(
-        *_ordered_pair(),
-        F.when(turned, F.col("city_right")).otherwise(F.col("city_left")).alias("city_left"),
-        F.when(turned, F.col("city_left")).otherwise(F.col("city_right")).alias("city_right"),
-        "distance_km",
-    )
+    shared = ["city"] * same_zone + [sharing] * bool(sharing)
+    pts = points.select("user_id", "lat", "lon", "city", *([sharing] if sharing else []))
+
+    def named(rows: DataFrame, which: str) -> DataFrame:
+        own = [c for c in ("user_id", "lat", "lon", "city") if c not in shared]
+        return rows.select(*[F.col(c).alias(f"{c.removesuffix('_id')}_{which}") for c in own], *shared, *CUBE)
+
+    left, right = named(copied(pts, reach), "left"), named(pts.select("*", *grid(4 * reach, CUBE)), "right")
+    met = blocked_join(left, right, [*CUBE, *shared], block_rows).where(F.col("user_left") < F.col("user_right"))
+    near = met.withColumn("distance_km", haversine_km("lat_left", "lon_left", "lat_right", "lon_right"))
+    towns = [F.col("city" if same_zone else c).alias(c) for c in ("city_left", "city_right")]
+    return near.where(F.col("distance_km") <= F.lit(radius_km)).select("user_left", "user_right", *towns, "distance_km")
 
 
 def friend_recommendations(

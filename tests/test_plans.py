@@ -64,3 +64,8 @@ def test_crowds_are_dealt_out_before_they_are_copied(spark):
     for i in copies:
         exchange = next(line for line in nodes[i:] if "hashpartitioning" in line)
         assert "_i#" in exchange or "_j#" in exchange
+
+
+def test_rows_of_small_groups_are_shuffled_once(spark):
+    pts = spark.range(50).selectExpr("id AS user_id", "id * 0.001D AS lat", "0.0D AS lon", "'A' AS city")
+    assert plan(social.nearby_pairs(pts)).count("Exchange hashpartitioning") == 2
