@@ -96,3 +96,9 @@ def test_size_estimates_do_not_grow_with_the_rounds_of_a_long_chain(spark):
     labels = component_labels(chain)
     assert len(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 40
     assert labels.agg(F.count("id"), F.max("component_id")).first() == (3001, 0)
+
+
+def test_messages_without_a_crowd_are_shuffled_once_to_meet(spark):
+    rows = spark.range(50).selectExpr("id AS user_id", "id * 0.001D AS lat", "0.0D AS lon", "TIMESTAMP_NTZ'2024-01-01 10:00:00' AS event_ts")
+    plan = gatherings.user_encounters(rows)._jdf.queryExecution().executedPlan().toString().split("\n")
+    assert len([line for line in plan if "Exchange hashpartitioning" in line and "_hour#" in line]) == 2
