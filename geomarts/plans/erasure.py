@@ -46,8 +46,8 @@ def erase_users(store: EventStore, user_ids: Collection[int], work_root: str) ->
     days = distinct_days(events.where(touched))
     if days:
         staged = EventStore(store.spark, f"{work_root}/without-users")
-        staged.write_new_days(without_users(events, user_ids), days)
-        store.replace_days(staged.read(), {day: store.delivery(day) for day in days})
+        staged.write_new_days(without_users(events, user_ids), days, arranged=True)
+        store.take_days(staged, {day: store.delivery(day) for day in days})
     return days
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from geomarts.operators import events as ev
 from geomarts.operators import mobility, social, zones
 from geomarts.schemas import EVENT_LINES_SCHEMA, FLAT_COLUMNS
-from geomarts.session import lasting_dir, work_dir
+from geomarts.session import COMPRESSION, lasting_dir, work_dir
 from geomarts.sources import cities as city_src
 from geomarts.sources import json_lines
 from geomarts.sources.raw import read_raw_events, unnest_payload
@@ -140,7 +140,7 @@ class Lake:
         if not self.materialize:
             return table
         path = work_dir(self.spark, name)
-        table.write.parquet(path)
+        table.write.parquet(path, compression=COMPRESSION)
         return self.spark.read.parquet(path)
 
     @cached_property

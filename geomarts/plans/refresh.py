@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.calendar import utc_stamp
 from geomarts.operators import events as ev, mobility, social, zones as zn
 from geomarts.plans import export, marts
+from geomarts.session import COMPRESSION
 from geomarts.sources.store import EventStore
 
 
@@ -41,7 +42,7 @@ def publish_marts(store: EventStore, zone_table: DataFrame, marts_root: str, pro
 
     The geocoded events are written to ``base_path`` on the way.
     """
-    geocoded_base(store.read(), zone_table).write.mode("overwrite").parquet(base_path)
+    geocoded_base(store.read(), zone_table).write.mode("overwrite").parquet(base_path, compression=COMPRESSION)
     near = store.spark.read.parquet(base_path)
     geo = zn.geocoded_messages(near)
     flat = near.select(*[c for c in near.columns if c not in ("city", "distance_km", "timezone")])

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.schemas import STORE_COLUMNS, STORE_SCHEMA
+from geomarts.session import COMPRESSION
 
 
 def _as_date(day) -> dt.date:
@@ -87,32 +88,31 @@ class EventStore:
         found = fs.globStatus(p)
         return found[0].getPath().getName().removeprefix("_delivery-") if found else None
 
-    def write_new_days(self, rows: DataFrame, days: list[dt.date], deliveries: dict[dt.date, str] | None = None) -> None:
-        """Write days absent from the store in one partitioned job, then mark them."""
-        # Rebalancing groups rows by partition (few files per day and type)
-        # while adaptive execution splits any partition that is too large.
-        (
-            rows.where(F.col("date").isin(*days))
-            .select(*STORE_COLUMNS)
-            .hint("rebalance", "date", "event_type")
-            .write.partitionBy("date", "event_type")
-            .mode("append")
-            .parquet(self.root)
-        )
+    def write_new_days(
+        self, rows: DataFrame, days: list[dt.date], deliveries: dict[dt.date, str] | None = None, arranged: bool = False
+    ) -> None:
+        """Write days absent from the store in one partitioned job, then mark them.
+
+        Rows that come from a store's own files are ``arranged`` by day and type already and are written without a shuffle.
+        """
+        rows = rows.where(F.col("date").isin(*days)).select(*STORE_COLUMNS)
+        if not arranged:
+            # Rebalancing groups rows by partition (few files per day and type)
+            # while adaptive execution splits any partition that is too large.
+            rows = rows.hint("rebalance", "date", "event_type")
+        rows.write.partitionBy("date", "event_type").mode("append").parquet(self.root, compression=COMPRESSION)
         for d in days:
             self._mark(d, (deliveries or {}).get(d))
 
     def write_day(self, rows: DataFrame, day, delivery: str | None = None) -> None:
         """Replace one day with the given rows' rows of that day."""
         day = _as_date(day)
-        (
-            rows.where(F.col("date") == F.lit(day))
-            .select(*[c for c in STORE_COLUMNS if c != "date"])
-            .hint("rebalance", "event_type")
-            .write.partitionBy("event_type")
-            .mode("overwrite")
-            .parquet(self.day_path(day))
-        )
+        rows = rows.where(F.col("date") == F.lit(day)).select(*STORE_COLUMNS)
+        self._put_day(rows.hint("rebalance", "event_type"), day, delivery)
+
+    def _put_day(self, rows: DataFrame, day: dt.date, delivery: str | None) -> None:
+        target = rows.drop("date").write.partitionBy("event_type").mode("overwrite")
+        target.parquet(self.day_path(day), compression=COMPRESSION)
         self._mark(day, delivery)
 
     def load(
@@ -153,6 +153,12 @@ class EventStore:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             list(pool.map(lambda day: self.write_day(rows, day, deliveries[day]), deliveries))
 
+    def take_days(self, source: EventStore, deliveries: dict[dt.date, str | None], parallelism: int = 4) -> None:
+        """Replace several days with those of another store, whose files are arranged already, so no row is shuffled."""
+        rows = source.read()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(lambda day: self._put_day(rows.where(F.col("date") == F.lit(day)), day, deliveries[day]), deliveries))
+
     def read(self, event_type: str | None = None) -> DataFrame:
         """All stored history, optionally of one event type only.
 

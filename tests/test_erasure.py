@@ -42,3 +42,13 @@ def test_a_day_of_one_user_is_left_empty(spark, tmp_path):
     erasure.erase_users(store, {7}, str(tmp_path / "work"))
     assert [tuple(r) for r in store.read().collect()] == rows[1:]
     assert store.is_committed(DAYS[0])
+
+
+def test_stored_days_are_rewritten_without_a_shuffle(spark, tmp_path, monkeypatch):
+    store = EventStore(spark, str(tmp_path / "store"))
+    rows = [event(day, event_type="message", message_from=user) for day in DAYS for user in (7, 8)]
+    store.load(spark.createDataFrame(rows, STORE_SCHEMA))
+    hinted, hint = [], type(store.read()).hint
+    monkeypatch.setattr(type(store.read()), "hint", lambda self, name, *by: (hinted.append(name), hint(self, name, *by))[1])
+    assert erasure.erase_users(store, [7], str(tmp_path / "work")) == DAYS
+    assert not hinted and {r["message_from"] for r in store.read().collect()} == {8}
