@@ -69,3 +69,12 @@ def test_crowds_are_dealt_out_before_they_are_copied(spark):
 def test_rows_of_small_groups_are_shuffled_once(spark):
     pts = spark.range(50).selectExpr("id AS user_id", "id * 0.001D AS lat", "0.0D AS lon", "'A' AS city")
     assert plan(social.nearby_pairs(pts)).count("Exchange hashpartitioning") == 2
+
+
+def test_pairs_of_subscribers_are_never_shuffled(spark):
+    members = spark.range(5000).selectExpr("id AS user_id", "id % 2 AS channel_id")
+    contacts = spark.range(100).selectExpr("id AS user_left", "id + 2 AS user_right")
+    for pairs in (social.co_subscriber_pairs(members, block_rows=100), social.uncontacted_pairs(members, contacts)):
+        nodes = plan(pairs).split("\n")
+        made = next(i for i, line in enumerate(nodes) if "Generate" in line)
+        assert not any("Exchange" in line for line in nodes[:made])
