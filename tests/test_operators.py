@@ -272,3 +272,22 @@ def test_city_change_flags_follow_event_order(spark, hours_apart):
     g = route_rows(spark, ["A", "A", "B", "B", "A", "C", "C"], hours_apart)
     flags = [r["city_change"] for r in mobility.city_changes(g).orderBy("effective_ts", "message_id").collect()]
     assert flags == [1, 0, 1, 0, 1, 1, 0]
+
+
+@pytest.mark.parametrize("block_rows", [3, 1024])
+def test_contacts_are_left_out_where_pairs_arise(spark, block_rows):
+    members = spark.range(120).selectExpr("id % 40 AS user_id", "id % 7 AS channel_id").distinct()
+    members = members.unionByName(spark.createDataFrame([(1, None), (2, None), (None, 3)], members.schema))
+    # Some contacts share no channel, and some subscribe to none.
+    contacts = spark.range(60).selectExpr("id % 11 AS user_left", "id % 11 + 1 + id % 5 * 9 AS user_right").distinct()
+    channels = {}
+    for user, channel in members.dropna().collect():
+        channels.setdefault(user, set()).add(channel)
+    wrote = {tuple(r) for r in contacts.collect()}
+    want = {(a, b, len(channels[a] & channels[b])) for a in channels for b in channels if a < b and channels[a] & channels[b]}
+    pairs = social.co_subscriber_pairs(members, block_rows)
+    assert sorted(map(tuple, pairs.collect())) == sorted(want)
+    want = sorted(r for r in want if r[:2] not in wrote)
+    assert sorted(map(tuple, social.co_subscriber_pairs(members, block_rows, contacts).collect())) == want
+    assert sorted(map(tuple, social.uncontacted_pairs(members, contacts).collect())) == want
+    assert sorted(map(tuple, social.uncontacted_pairs(pairs, contacts).collect())) == want
