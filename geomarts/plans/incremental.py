@@ -56,7 +56,10 @@ class _Deliveries:
 
 
 class _Log:
-    """A table of which every run writes the rows of some keys anew; the newest run counts for each key."""
+    """A table of which every run writes the rows of some keys anew; the newest run counts for each key.
+
+    Rows are brought together by the first key alone, so what is then merged by that key is not shuffled again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, *keys: str):
         self.spark, self.root, self.schema, self.keys = spark, root, f"{schema}, run int", keys
@@ -80,7 +83,7 @@ class _Log:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         newest = F.max("run").over(Window.partitionBy(*self.keys))
-        return rows.withColumn("_newest", newest).where("run = _newest").drop("_newest")
+        return rows.repartition(self.keys[0]).withColumn("_newest", newest).where("run = _newest").drop("_newest")
 
 
 class IncrementalMart:

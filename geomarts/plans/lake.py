@@ -111,8 +111,12 @@ class Lake:
 
     @cached_property
     def deliveries(self) -> tuple[dict[dt.date, str], dict[dt.date, str], dict[dt.date, str]]:
-        """Names of the daily deliveries of the raw events, the re-sent events and the JSON feed."""
-        return daily_deliveries(self.raw), daily_deliveries(self.resent), daily_deliveries(self.feed)
+        """Names of the daily deliveries of the raw events, the re-sent events and the JSON feed.
+
+        A day of the feed is named after its lines, whose fields need not be read for that.
+        """
+        feed = json_lines.accepted_lines(self.lines)
+        return daily_deliveries(self.raw), daily_deliveries(self.resent), daily_deliveries(feed)
 
     @cached_property
     def marts_root(self) -> str:

@@ -105,6 +105,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).select(*STORE_COLUMNS)
 
 
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are exactly one JSON object, with their date and text."""
+    return _parsed(lines).where(_accepted()).select("date", "line")
+
+
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, with their date and text."""
     return _parsed(lines).where(~_accepted()).select("date", "line")

@@ -109,3 +109,12 @@ def test_waiting_days_are_taken_in_one_run(spark, tmp_path):
             assert mart.apply(rows, {day: str(len(day_rows)) for day, day_rows in delivered.items()}) == sorted(delivered)
         assert mart.manifest.runs == 2
         assert_same(mart.read(), want[name].collect())
+
+
+def test_kept_rows_of_a_user_are_shuffled_once(spark, tmp_path):
+    log = incremental._Log(spark, str(tmp_path / "log"), "user_id bigint, day date", "user_id", "day")
+    for run in range(2):
+        log.write(spark.range(5).selectExpr("id AS user_id", "DATE'2022-04-01' AS day"), run)
+    users = log.latest(1).groupBy("user_id").count()
+    assert users._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, users.collect())) == [(user, 1) for user in range(5)]
