@@ -9,7 +9,7 @@ disappears from a re-delivery.)  Rows with a NULL type land in Hive's default
 partition and read back as NULL.
 
 Days not yet in the store are written together in one job partitioned by
-day and type (one scan of the source however many days it holds), and each
+day and type (however many days the source holds), and each
 gets a ``_SUCCESS`` marker once the job has committed; a day already in the
 store is rewritten on its own with overwrite mode, which also leaves the
 marker.  ``load`` with ``resume=True`` skips days with a marker, so a stopped
@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from geomarts.schemas import STORE_COLUMNS, STORE_SCHEMA
 from geomarts.session import COMPRESSION
 
+FILES_PER_KIND = 4
+
 
 def _as_date(day) -> dt.date:
     return dt.date.fromisoformat(day) if isinstance(day, str) else day
@@ -44,6 +46,16 @@ def distinct_days(rows: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in rows.select("date").distinct().collect() if r[0] is not None)
 
 
+def is_arranged(rows: DataFrame) -> bool:
+    """Whether tasks that write their rows by day and type where they are make few files.
+
+    Daily deliveries mostly follow one another in their files, so each task holds few days, or each day lies in few tasks.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("task"), F.struct("date", "event_type").alias("kind")).distinct()
+    files, tasks, kinds = pieces.agg(F.count(F.lit(1)), F.count_distinct("task"), F.count_distinct("kind")).first()
+    return files <= FILES_PER_KIND * (tasks + kinds)
+
+
 class EventStore:
     """A date/event_type partitioned Parquet store of raw events."""
 
@@ -93,10 +105,11 @@ class EventStore:
     ) -> None:
         """Write days absent from the store in one partitioned job, then mark them.
 
-        Rows that come from a store's own files are ``arranged`` by day and type already and are written without a shuffle.
+        Rows that are ``arranged`` by day and type already are written without a shuffle: those of a store's own files, and
+        deliveries of which each day lies in few tasks.
         """
         rows = rows.where(F.col("date").isin(*days)).select(*STORE_COLUMNS)
-        if not arranged:
+        if not (arranged or is_arranged(rows)):
             # Rebalancing groups rows by partition (few files per day and type)
             # while adaptive execution splits any partition that is too large.
             rows = rows.hint("rebalance", "date", "event_type")

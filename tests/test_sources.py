@@ -51,6 +51,23 @@ def store_rows(spark, rows):
     return spark.createDataFrame(full, STORE_SCHEMA)
 
 
+@pytest.mark.parametrize("in_order", [True, False])
+def test_days_that_lie_together_are_written_without_a_shuffle(spark, tmp_path, monkeypatch, in_order):
+    days = [dt.date(2022, 4, 1) + dt.timedelta(days=n) for n in range(40)]
+    cells = [(day, f"type {n % 3}", n) for day in days for n in range(30)]
+    if not in_order:
+        cells.sort(key=lambda cell: (cell[2], cell[0]))
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(cells, 10), "date date, event_type string, message_id bigint")
+    rows = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(STORE_SCHEMA[c].dataType).alias(c) for c in STORE_COLUMNS])
+    hints, hint = [], type(rows).hint
+    monkeypatch.setattr(type(rows), "hint", lambda self, name, *by: hints.append(name) or hint(self, name, *by))
+    store = EventStore(spark, str(tmp_path / "store"))
+    assert store.load(rows, days) == days
+    assert hints == ([] if in_order else ["rebalance"])
+    assert sorted((r["date"], r["event_type"], r["message_id"]) for r in store.read().collect()) == sorted(cells)
+    assert len(list((tmp_path / "store").glob("date=*/event_type=*/*.parquet"))) <= 4 * (10 + 40 * 3)
+
+
 def test_store_reload_replaces_the_whole_day_only(spark, tmp_path):
     d1, d2 = dt.date(2022, 4, 1), dt.date(2022, 4, 2)
     first = store_rows(spark, [(d1, "message", 1), (d1, "reaction", 2), (d1, None, 3), (d2, "message", 4), (d2, "reaction", 5)])
