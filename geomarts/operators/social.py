@@ -24,6 +24,8 @@ from geomarts.session import settled
 BLOCK_ROWS = 1024
 PAIRS_PER_TASK = 4_000_000
 TOLD_ACCOUNTS = 256
+# Positions that are broadcast at once: about 200 MB.
+TOLD_USERS = 4_000_000
 CUBE = ["_cx", "_cy", "_cz"]
 
 
@@ -76,8 +78,8 @@ def blocked_join(
     return joined.select(*columns)
 
 
-def contact_pairs(flat: DataFrame) -> DataFrame:
-    """Distinct unordered pairs of users who exchanged a message either way."""
+def messages_between(flat: DataFrame) -> DataFrame:
+    """The unordered pair of users of each message, (user_left, user_right)."""
     m = flat.where(
         (F.col("event_type") == "message")
         & F.col("user_id").isNotNull()
@@ -87,7 +89,12 @@ def contact_pairs(flat: DataFrame) -> DataFrame:
     return m.select(
         F.least("user_id", "peer_id").alias("user_left"),
         F.greatest("user_id", "peer_id").alias("user_right"),
-    ).distinct()
+    )
+
+
+def contact_pairs(flat: DataFrame) -> DataFrame:
+    """Distinct unordered pairs of users who exchanged a message either way."""
+    return messages_between(flat).distinct()
 
 
 def co_subscriber_pairs(members: DataFrame, block_rows: int = BLOCK_ROWS, contacts: DataFrame | None = None) -> DataFrame:
@@ -158,6 +165,14 @@ def uncontacted_pairs(subscribers: DataFrame, contacts: DataFrame) -> DataFrame:
     return subscribers.join(contacts, ["user_left", "user_right"], "left_anti")
 
 
+def reach_of(radius_km: float) -> float:
+    """The chord of a distance on the unit sphere, with room for rounding."""
+    reach = chord_for_km(radius_km) * (1.0 + 1e-9)
+    if not math.isfinite(reach) or reach <= 0:
+        raise ValueError("radius_km must be positive")
+    return reach
+
+
 def grid(side: float, names: list[str]) -> list[Column]:
     """The cube of ``side`` (on the unit sphere) that a row's position lies in."""
     return [F.floor(v / side).alias(name) for v, name in zip(unit_xyz("lat", "lon"), names, strict=True)]
@@ -175,7 +190,6 @@ def nearby_pairs(
     radius_km: float = 1.0,
     same_zone: bool = True,
     block_rows: int = BLOCK_ROWS,
-    sharing: str | None = None,
 ) -> DataFrame:
     """Unordered pairs of users at most ``radius_km`` apart (great circle).
 
@@ -183,15 +197,11 @@ def nearby_pairs(
     mapped to the unit sphere and meet by cube: one side is copied to the few
     cubes within the chord of the radius, the other stays in its own, and the exact distance decides.
     A chord is never longer than its arc, so no pair is lost.  With ``same_zone`` only users in the same town meet.
-    With ``sharing``, a column of ``points`` that may give a
-    user several rows, only users with a common value meet, once for each.
     Output: user_left < user_right, city_left, city_right, distance_km.
     """
-    reach = chord_for_km(radius_km) * (1.0 + 1e-9)
-    if not math.isfinite(reach) or reach <= 0:
-        raise ValueError("radius_km must be positive")
-    shared = ["city"] * same_zone + [sharing] * bool(sharing)
-    pts = points.select("user_id", "lat", "lon", "city", *([sharing] if sharing else []))
+    reach = reach_of(radius_km)
+    shared = ["city"] * same_zone
+    pts = points.select("user_id", "lat", "lon", "city")
 
     def named(rows: DataFrame, which: str) -> DataFrame:
         own = [c for c in ("user_id", "lat", "lon", "city") if c not in shared]
@@ -204,6 +214,71 @@ def nearby_pairs(
     return near.where(F.col("distance_km") <= F.lit(radius_km)).select("user_left", "user_right", *towns, "distance_km")
 
 
+def nearby_co_subscribers(
+    users: DataFrame, radius_km: float = 1.0, same_zone: bool = True, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Pairs of ``nearby_pairs`` who share a channel: the left user's columns, user_right and distance_km.
+
+    ``users`` has user_id, lat, lon, city and ``channels``, and is read more than once.  Users meet by place and channel, so
+    neither a crowd nor a large channel is paired up on its own.  All channels of a place meet in one task, where pairs
+    with several common ones are merged, so pairs are never shuffled.  A crowded place is split into blocks
+    of users, as many as let about ``block_rows`` squared pairs arise where two meet.
+    """
+    reach = reach_of(radius_km)
+    if same_zone:
+        users = users.where(F.col("city").isNotNull())
+    place = [*CUBE, *["city"] * same_zone]
+    own = [f"{c}_own" for c in CUBE]
+    at_home = F.array(*CUBE) == F.array(*own)
+    copies = copied(users.select("*", *grid(4 * reach, own)), reach).withColumn("_home", at_home).drop(*own)
+    # Places are counted by hash: a collision can only make a place look larger than it is.
+    copies = copies.withColumn("_key", F.xxhash64(*place))
+    met = copies.select("_key", "_home", F.explode("channels").alias("channel_id")).groupBy("_key", "channel_id")
+    met = met.agg(F.count(F.lit(1)).cast("double").alias("l"), F.count_if("_home").cast("double").alias("r"))
+    blocks = [F.ceil(F.sqrt(F.sum(F.col(n) * F.col(n))) / block_rows).alias(b) for n, b in (("l", "_bl"), ("r", "_br"))]
+    sizes = settled(met.groupBy("_key").agg(*blocks, F.sum(F.col("l") * F.col("r")).alias("pairs")), "sizes")
+    least = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil((sizes.agg(F.sum("pairs")).first()[0] or 0) / PAIRS_PER_TASK))
+
+    # A crowded place has about block_rows squared pairs at least, so there are few.
+    crowded = F.broadcast(sizes.where("_bl > 1 OR _br > 1").select("_key", "_bl", "_br"))
+    dealt = copies.join(crowded, "_key", "left").fillna(1, ["_bl", "_br"]).where("_br > 0")
+    dealt = dealt.withColumn("_l", F.expr("pmod(xxhash64(user_id), _bl)")).withColumn("_r", F.expr("pmod(xxhash64(user_id), _br)"))
+    as_left = F.expr("transform(sequence(0, _br - 1), j -> struct(_l AS _i, j AS _j))")
+    as_right = F.expr("transform(sequence(0, _bl - 1), i -> struct(i AS _i, _r AS _j))")
+    block = F.explode(F.when(F.col("_home"), F.array_union(as_left, as_right)).otherwise(as_left))
+    dealt = dealt.withColumn("_block", block).select("*", "_block.*")
+
+    user = F.struct(*[c for c in users.columns if c != "channels"])
+    where = [*place, "_i", "_j"]
+    meeting = dealt.select(
+        *where,
+        F.when(F.col("_i") == F.col("_l"), user).alias("a"),
+        F.when(F.col("_home") & (F.col("_j") == F.col("_r")), F.struct("user_id", "lat", "lon")).alias("b"),
+        "channels",
+    ).repartition(tasks, *where)
+    groups = meeting.select(*where, "a", "b", F.explode("channels").alias("channel_id")).groupBy(*where, "channel_id")
+    groups = groups.agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+    pairs = groups.select(*where, "b", F.explode("a").alias("a")).select(*where, "a", F.explode("b").alias("b"))
+    pairs = pairs.where("a.user_id < b.user_id").withColumn("distance_km", haversine_km("a.lat", "a.lon", "b.lat", "b.lon"))
+    pairs = pairs.where(F.col("distance_km") <= F.lit(radius_km)).select(*where, "a", F.col("b.user_id").alias("user_right"), "distance_km")
+    return pairs.distinct().select("a.*", "user_right", "distance_km").withColumnRenamed("user_id", "user_left")
+
+
+def nearby_contacts(contacts: DataFrame, users: DataFrame, radius_km: float) -> DataFrame:
+    """The distinct contacts that may lie within ``radius_km`` of each other; most lie much farther apart.
+
+    Up to ``TOLD_USERS`` positions are sent to each task, so that contacts need not be shuffled to find out.
+    """
+    spots = users.select("user_id", "lat", "lon")
+    if spots.count() <= TOLD_USERS:
+        spots = F.broadcast(spots)
+    for side in ("left", "right"):
+        contacts = contacts.join(spots.toDF(f"user_{side}", f"lat_{side}", f"lon_{side}"), f"user_{side}")
+    near = haversine_km("lat_left", "lon_left", "lat_right", "lon_right") <= F.lit(radius_km * 1.001)
+    return contacts.where(near).select("user_left", "user_right").distinct()
+
+
 def friend_recommendations(
     last_loc: DataFrame,
     contacts: DataFrame,
@@ -217,23 +292,23 @@ def friend_recommendations(
     """Pairs last seen within ``radius_km`` who share a channel and never wrote
     to each other.
 
-    Users meet by place and channel in one join, so neither a crowd nor a large channel is paired up on its own;
-    pairs with several common channels are merged before the anti-join with contacts.  ``zone_id`` is
+    There can be far more pairs than users, so they are made complete where they arise, and only contacts who are near each
+    other are sent there to be left out.  ``contacts`` may repeat.  ``zone_id`` is
     the left user's town; ``local_time`` is the left user's last event time
     in that town's zone.  ``last_loc`` must carry ``timezone``.
     """
-    placed = last_loc.join(members.select("user_id", "channel_id"), "user_id")
-    near = nearby_pairs(placed, radius_km, same_zone, block_rows, sharing="channel_id")
-    near = near.dropDuplicates(["user_left", "user_right"]).join(contacts, ["user_left", "user_right"], "left_anti")
-    ll = last_loc.select(
-        F.col("user_id").alias("user_left"), F.col("event_ts").alias("_ts"), F.col("timezone").alias("_tz")
-    )
-    out = near.join(ll, "user_left").select(
+    channels = members.groupBy("user_id").agg(F.collect_set("channel_id").alias("channels"))
+    placed = last_loc.select("user_id", "lat", "lon", "city", local_time("event_ts", "timezone").alias("local_time"))
+    users = settled(placed.join(channels, "user_id"), "subscribers")
+    # Written on its own, so that its size is known and a small one is sent to the pairs.
+    known = settled(nearby_contacts(contacts, users, radius_km), "nearby-contacts")
+    near = nearby_co_subscribers(users, radius_km, same_zone, block_rows)
+    out = near.join(known, ["user_left", "user_right"], "left_anti").select(
         "user_left",
         "user_right",
         utc_stamp(processed_at).alias("processed_dttm"),
-        F.col("city_left").alias("zone_id"),
-        local_time("_ts", "_tz").alias("local_time"),
+        F.col("city").alias("zone_id"),
+        "local_time",
         "distance_km",
     )
     return out if with_distance else out.drop("distance_km")

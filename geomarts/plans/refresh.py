@@ -49,7 +49,7 @@ def publish_marts(store: EventStore, zone_table: DataFrame, marts_root: str, pro
     user = marts.user_geo_mart(geo)
     zone = marts.zone_geo_mart(near)
     friends = social.friend_recommendations(
-        mobility.last_location(geo), social.contact_pairs(flat), ev.memberships(flat), processed_at
+        mobility.last_location(geo), social.messages_between(flat), ev.memberships(flat), processed_at
     )
     publish(user, marts_root, "user_geo_mart")
     publish(zone, marts_root, "zone_geo_mart", ["month", "week", "zone_id"])

@@ -267,6 +267,27 @@ def test_friends_are_nearby_co_subscribers_without_contact(spark, data_dir, same
     assert sorted(got) == sorted(near & {tuple(r)[:2] for r in strangers.collect()}) and got
 
 
+@pytest.mark.parametrize("block_rows", [2, 5, 1024])
+def test_friends_in_a_crowd_come_once_whatever_they_share(spark, block_rows):
+    # Users stand 0.2 km apart in a row across several grid cells, follow up to three channels, and some write repeatedly.
+    stamp = dt.datetime(2024, 2, 1)
+    last = spark.range(60).selectExpr(
+        "id AS user_id", "timestamp_ntz'2024-01-01 01:00:00' AS event_ts", "-30.0D + id * 0.0018D AS lat", "150.0D AS lon",
+        "if(id < 40, 'A', 'B') AS city", "'Australia/Sydney' AS timezone"
+    )
+    channels = {u: {u % 2, 2 + u % 3, 9} if u % 5 else {u % 2} for u in range(60)}
+    members = spark.createDataFrame([(u, c) for u in channels for c in channels[u]], "user_id bigint, channel_id bigint")
+    wrote = [(u, u + 3) for u in range(0, 50, 4)]
+    contacts = spark.createDataFrame(wrote * 2 + [(0, 59)], "user_left bigint, user_right bigint")
+    got = social.friend_recommendations(last, contacts, members, stamp, block_rows=block_rows).collect()
+    want = [
+        (a, b) for a in range(60) for b in range(a + 1, min(a + 5, 60))
+        if (a < 40) == (b < 40) and channels[a] & channels[b] and (a, b) not in wrote
+    ]
+    assert sorted((r["user_left"], r["user_right"]) for r in got) == want
+    assert all(r["zone_id"] == ("A" if r["user_left"] < 40 else "B") for r in got)
+
+
 @pytest.mark.parametrize("hours_apart", [0, 1, 5, 30])
 def test_city_change_flags_follow_event_order(spark, hours_apart):
     g = route_rows(spark, ["A", "A", "B", "B", "A", "C", "C"], hours_apart)

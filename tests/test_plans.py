@@ -78,3 +78,12 @@ def test_pairs_of_subscribers_are_never_shuffled(spark):
         nodes = plan(pairs).split("\n")
         made = next(i for i, line in enumerate(nodes) if "Generate" in line)
         assert not any("Exchange" in line for line in nodes[:made])
+
+
+def test_nearby_co_subscribers_are_never_shuffled_as_pairs(spark):
+    users = spark.range(500).selectExpr(
+        "id AS user_id", "id * 0.00001D AS lat", "0.0D AS lon", "if(id < 400, 'A', 'B') AS city", "array(id % 2, 7L) AS channels"
+    )
+    nodes = plan(social.nearby_co_subscribers(users, block_rows=100)).split("\n")
+    made = next(i for i, line in enumerate(nodes) if "Generate" in line)
+    assert not any("Exchange" in line for line in nodes[:made])
